@@ -97,11 +97,11 @@ def day_with_history(fact: DataFrame, day: date) -> DataFrame:
     )
 
 
-def ticket_analysis(ranked_fact: DataFrame, places: DataFrame, closes: DataFrame) -> DataFrame:
+def ticket_analysis(ranked_fact: DataFrame, places: DataFrame, close_spans: DataFrame) -> DataFrame:
     """Analyst rows, followed by their `created_date_key`, from fact rows with their investor's history."""
     calendar = {name: derive(F.col("created_date_key")) for name, derive in _CALENDAR_COLUMNS.items()}
     return (
-        with_geography(with_nearest_close(ranked_fact, closes), places)
+        with_geography(with_nearest_close(ranked_fact, close_spans), places)
         .withColumns(calendar | {"is_repeat_investor": F.col("investor_lifetime_ticket_count") > 1})
         .select(*ANALYSIS_COLUMNS, "created_date_key")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.models import analysis, enrichment, fact, geography, staging
-from deskmart.models.closes import with_nearest_close
+from deskmart.models.closes import nearest_spans, with_nearest_close
 from deskmart.models.identity import IDENTITY_COLUMNS, Directory
+from deskmart.models.labels import label_partners
 from deskmart.models.versions import current_tickets
 from deskmart.operators.joins import lookup
 from deskmart.session import run_together
@@ -40,8 +41,11 @@ class Models:
 
     @cached_property
     def current_raw_tickets(self) -> DataFrame:
-        """Raw tickets of the snapshot with the change feed applied."""
-        return current_tickets(self.sources["tickets"], self.sources["ticket_updates"])
+        """Raw tickets of the snapshot, with the change feed applied if the sources include one."""
+        snapshot = self.sources["tickets"]
+        if "ticket_updates" not in self.sources:
+            return snapshot
+        return current_tickets(snapshot, self.sources["ticket_updates"])
 
     @cached_property
     def status_changes(self) -> DataFrame:
@@ -105,6 +109,11 @@ class Models:
             *leading, *self.closes.drop(*leading).columns
         )
 
+    @cached_property
+    def close_spans(self) -> DataFrame:
+        """Each partner's closes with the days to which they are the nearest."""
+        return nearest_spans(self.closes)
+
     @cached_property
     def resolved_countries(self) -> DataFrame:
         """Each spelling of a country among the investors, with its code and how that was found."""
@@ -138,11 +147,18 @@ class Models:
         """What the fact shows of each investor."""
         return fact.investor_context(enrichment.with_partner(self.investor_entities, self.partners))
 
-    def pin_lookups(self) -> None:
-        """Compute the investor lookups of the fact once, for a job that loads several batches."""
-        self.directory, self.investor_context = run_together(
-            self.spark, self.directory.materialized, partial(materialize, self.investor_context)
-        )
+    def pin_lookups(self, *, for_analysis: bool = False) -> None:
+        """Compute the lookups of the fact, and of the analyst table if asked, side by side and only once.
+
+        Every later batch reuses them, and Spark knows their true size before it decides how to join them.
+        """
+
+        def pin(name: str) -> None:
+            model = getattr(self, name)
+            setattr(self, name, model.materialized() if name == "directory" else materialize(model))
+
+        names = ["directory", "investor_context", *(["places", "close_spans"] if for_analysis else [])]
+        run_together(self.spark, *(partial(pin, name) for name in names))
 
     # Marts
 
@@ -150,11 +166,16 @@ class Models:
         """Fact rows for any raw tickets. Columns that tickets don't have, such as `updated_at`, are kept."""
         extra = [name for name in raw_tickets.columns if name not in TICKET_COLUMNS]
         tickets = staging.tickets(raw_tickets)
-        return fact.ticket_fact(tickets, self.directory, self.investor_context, self.partners, extra)
+        labels, lookups = run_together(
+            self.spark,
+            lambda: materialize(label_partners(tickets, self.partners)),
+            lambda: (self.directory, self.investor_context),
+        )
+        return fact.ticket_fact(tickets, *lookups, labels, extra)
 
     def analysis_of(self, ranked_fact: DataFrame) -> DataFrame:
         """Analyst rows for fact rows that carry their investor's history."""
-        return analysis.ticket_analysis(ranked_fact, self.places, self.closes)
+        return analysis.ticket_analysis(ranked_fact, self.places, self.close_spans)
 
     def fact(self) -> DataFrame:
         """The ticket fact."""
@@ -205,4 +226,4 @@ class Models:
         """The ticket, partner and nearest-close columns of the analyst table."""
         if self.warehouse.analysis.exists():
             return self.warehouse.analysis.read()
-        return with_nearest_close(self.investor_fact(), self.closes)
+        return with_nearest_close(self.investor_fact(), self.close_spans)

@@ -35,13 +35,12 @@ def run_up_days() -> Column:
     return F.explode(F.transform(F.sequence(F.lit(1), F.lit(RUN_UP_DAYS)), lambda days: close_day - days))
 
 
-def with_nearest_close(tickets: DataFrame, closes: DataFrame, how: str = "left") -> DataFrame:
+def with_nearest_close(tickets: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
     """Add `close_id` and the close columns to rows with a `partner_id` and a `created_date_key`.
 
-    Each close is first given the days to which it is the nearest. These spans don't overlap, so a ticket
-    joins at most one row and needs no ranking, however many closes its partner has.
+    The result of `nearest_spans` gives each close the days to which it is the nearest. These spans don't
+    overlap, so a ticket joins at most one row and needs no ranking, however many closes its partner has.
     """
-    spans = _nearest_spans(closes)
     buckets = spans.withColumn("bucket", F.explode(F.sequence(_bucket("first_day"), _bucket("last_day"))))
     day = F.col("created_date_key")
     linked = lookup(
@@ -56,7 +55,7 @@ def with_nearest_close(tickets: DataFrame, closes: DataFrame, how: str = "left")
     )
 
 
-def _nearest_spans(closes: DataFrame) -> DataFrame:
+def nearest_spans(closes: DataFrame) -> DataFrame:
     """One close per partner and date, with the `first_day` and `last_day` that it is the nearest to."""
     details = (name for name in CLOSE_COLUMNS if name != "days_to_close")
     candidates = scheduled(closes).select("partner_id", "close_id", *details)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.clock import day_of
 from deskmart.models.identity import Directory
-from deskmart.models.labels import label_partners, with_label_partner
+from deskmart.models.labels import with_label_partner
 from deskmart.operators.joins import lookup
 
 FACT_COLUMNS = (
@@ -55,14 +55,14 @@ def investor_context(profiles: DataFrame) -> DataFrame:
 
 
 def ticket_fact(
-    tickets: DataFrame, directory: Directory, context: DataFrame, partners: DataFrame, keep: Sequence[str] = ()
+    tickets: DataFrame, directory: Directory, context: DataFrame, labels: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Fact rows for clean tickets, followed by the ticket columns named in `keep`.
 
     The partner is that of the investor's entity. The hand-typed label only counts where this gives none.
     The wide investor context is joined last, so that the earlier joins move narrow rows.
     """
-    labelled = with_label_partner(directory.identify(tickets), label_partners(tickets, partners))
+    labelled = with_label_partner(directory.identify(tickets), labels)
     by_entity = F.col("partner_id").isNotNull()
     return (
         lookup(labelled, context, "investor_id")

@@ -87,5 +87,5 @@ def ticket_geography(spark: SparkSession, source_dir: str, warehouse_dir: str |
 def nearest_fund_close(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The nearest close of each ticket's partner, for tickets with one within 30 days either way."""
     models = Models(spark, source_dir, warehouse_dir)
-    linked = with_nearest_close(models.fact(), models.closes, "inner")
+    linked = with_nearest_close(models.fact(), models.close_spans, "inner")
     return linked.select("ticket_id", "partner_id", "close_id", *CLOSE_COLUMNS)

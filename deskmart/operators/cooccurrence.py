@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.joins import lookup, sort_key, with_totals
+from deskmart.operators.joins import lookup, sort_key, spread, with_totals
 from deskmart.storage.scratch import materialize
 
 _TILE_ROWS = 500
@@ -25,8 +25,7 @@ def tiled_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFram
         "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     )
     key = [*by, "_tile"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt, copied = (side.drop("_tiles").repartition(tasks, *key) for side in (dealt, copied))
+    dealt, copied = (spread(side.drop("_tiles"), *key) for side in (dealt, copied))
     return dealt.join(copied, key).drop("_tile")
 
 

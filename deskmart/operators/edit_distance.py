@@ -15,6 +15,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.operators.joins import spread
+
 MAX_DISTANCE = 2
 
 _PARTS = 8
@@ -44,9 +46,7 @@ def _each_of(pairs: Sequence[tuple[int, int]], *names: str) -> Column:
 
 def _remainders(rows: DataFrame, text: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
     """Keys of each distinct text, taking it as an original whose two edited parts grew by `growths`."""
-    # An explicit number of partitions, as adaptive execution would size them before the keys multiply.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = rows.select(text).dropna().distinct().repartition(tasks, F.xxhash64(text))
+    texts = spread(rows.select(text).dropna().distinct(), text)
     choices = texts.select(
         text, F.length(text).alias("length"), _each_of(growths, "first_growth", "second_growth")
     ).select("*", _each_of(_EDITED_PARTS, "first", "second"))

@@ -32,14 +32,28 @@ def lookup(
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
-    renamed = {name: f"_lookup_{name}" for name in on}
-    ours = [column(value).cast(table.schema[name].dataType) for name, value in on.items()]
-    theirs = [F.col(name) for name in renamed.values()]
-    conditions = [a.eqNullSafe(b) if nulls_match else a == b for a, b in zip(ours, theirs)]
-    conditions.append(F.hash(*ours) == F.hash(*theirs))
-    if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    # A computed key becomes a column first, or a sort would compute it again for every comparison.
+    computed = {f"_our_{name}": value for name, value in on.items() if not isinstance(value, str)}
+    ours = {name: value if isinstance(value, str) else f"_our_{name}" for name, value in on.items()}
+    typed = ", ".join(f"cast({ours[name]} as {table.schema[name].dataType.simpleString()})" for name in on)
+    left = (rows.withColumns(computed) if computed else rows).selectExpr("*", f"hash({typed}) as _our_hash")
+
+    keys = ", ".join(on)
+    renamed = (f"{name} as _their_{name}" for name in on)
+    right = table.selectExpr(f"* except ({keys})", f"hash({keys}) as _their_hash", *renamed)
+
+    equals = "<=>" if nulls_match else "="
+    matches = F.expr(" and ".join(["_our_hash = _their_hash", *(f"{ours[n]} {equals} _their_{n}" for n in on)]))
+    joined = left.join(right, matches if where is None else matches & where, how)
+    return joined.drop("_our_hash", "_their_hash", *computed, *(f"_their_{name}" for name in on))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows over all shuffle partitions before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave the whole expansion to a few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def sort_key(order: Sequence[ColumnOrName]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.joins import lookup
+from deskmart.operators.joins import lookup, spread
 
 # A possibly empty run of letters and digits, with the one other character that ends it.
 _WORD = r"[\p{L}\p{Nd}]*+[^\p{L}\p{Nd}]"
@@ -22,7 +22,8 @@ def occurrences(texts: DataFrame, text: str, patterns: DataFrame, pattern: str)
     widths = patterns.agg(F.collect_set(F.length(pattern))).scalar()
     last_position = F.length(text) - F.col("_width") + 1
     pieces = (
-        texts.withColumn("_widths", widths)
+        spread(texts, text)
+        .withColumn("_widths", widths)
         .select(*texts.columns, F.explode("_widths").alias("_width"))
         .where(last_position >= 1)
         .withColumn("position", F.explode(F.sequence(F.lit(1), last_position)))

@@ -62,7 +62,7 @@ def daily_analysis_load(
 ) -> DataFrame:
     """Load one day into the fact and then the analyst table, and return the whole analyst table."""
     models = Models(spark, source_dir, warehouse_dir)
-    models.pin_lookups()
+    models.pin_lookups(for_analysis=True)
     ensure_marts(models)
     load_marts(models, models.current_raw_tickets, run_date)
     return models.warehouse.analysis.read().select(*ANALYSIS_COLUMNS)
@@ -80,7 +80,7 @@ def backfill_run_date(
     The load is repeated `replays` times, as a scheduler's retry would repeat it; that changes nothing.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    models.pin_lookups()
+    models.pin_lookups(for_analysis=True)
     _ensure_first_load(models)
     for _ in range(1 + replays):
         load_marts(models, models.current_raw_tickets, run_date)
@@ -106,7 +106,7 @@ def full_refresh_repair(spark: SparkSession, source_dir: str, warehouse_dir: str
     tables stay readable until the new ones are complete.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    models.pin_lookups()
+    models.pin_lookups(for_analysis=True)
     _ensure_first_load(models)
 
     def analysis_as(side: str) -> DataFrame:

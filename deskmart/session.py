@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,12 +14,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_settings_lock = threading.Lock()
+
 # No result depends on these settings; they only make the jobs faster or quieter.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,20 +36,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with as many shuffle partitions as cores and a heap tuned for throughput."""
+    local_settings = {
+        "spark.sql.shuffle.partitions": str(os.cpu_count() if cores == "*" else cores),
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions "
+        "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    }
+    return build_session(f"local[{cores}]", local_settings | dict(settings or {}))
+
+
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a `with` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a `with` block, use these values for those settings that the session leaves unset."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

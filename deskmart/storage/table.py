@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskmart.session import overridden
+from deskmart.session import defaulted
 from deskmart.storage.files import Folder
 from deskmart.storage.scratch import materialize
 
@@ -31,6 +31,8 @@ Dates = Collection[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A small load of many dates is bound by opening files, so it should use every core however small it is.
+_SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -60,6 +62,7 @@ class StoredTable:
         self.path = path
         self.date_column = date_column
         self._manifests = Folder(spark, f"{path}/_manifests")
+        self._whole: dict[int, DataFrame] = {}
 
     def manifest(self) -> Manifest:
         """The newest manifest; version 0 if nothing was published yet."""
@@ -75,8 +78,12 @@ class StoredTable:
         manifest = self.manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        folders = manifest.folders if dates is None else self._folders_on(manifest, dates)
-        return self._scan(folders, StructType.fromJson(manifest.schema))
+        schema = StructType.fromJson(manifest.schema)
+        if dates is not None:
+            return self._scan(self._folders_on(manifest, dates), schema)
+        if manifest.version not in self._whole:
+            self._whole = {manifest.version: self._scan(manifest.folders, schema)}
+        return self._whole[manifest.version]
 
     def dates(self) -> list[date]:
         """The dates that hold rows, oldest first, without the null date."""
@@ -97,6 +104,7 @@ class StoredTable:
         if expected_rows is not None and (written := stored.count()) != expected_rows:
             raise RowCountError(f"{self.path}: wrote {written} rows instead of {expected_rows}")
         self._publish(before, rows.schema, folders, built_from)
+        self._whole = {before.version + 1: stored}
         return stored
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
@@ -165,7 +173,8 @@ class StoredTable:
             return [load]
         # Rebalancing gives an ordinary date one file and spreads a huge one over many tasks.
         balanced = rows.hint("rebalance", self.date_column)
-        balanced.write.partitionBy(self.date_column).parquet(f"{self.path}/{load}")
+        with defaulted(self.spark, _SMALL_WRITE_TASKS):
+            balanced.write.partitionBy(self.date_column).parquet(f"{self.path}/{load}")
         return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").names("*=*")]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -173,7 +182,7 @@ class StoredTable:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         # By default Spark starts one listing task per folder, which costs more than the listing itself.
-        with overridden(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+        with defaulted(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
 
     def _publish(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,12 @@ class Warehouse:
         """The table of that name in a layer such as raw, analytics or quality."""
         return StoredTable(self.spark, f"{self.folder}/{layer}/{name}", date_column)
 
-    @property
+    @cached_property
     def fact(self) -> StoredTable:
         """One row per ticket, by creation date."""
         return self.table("analytics", "ticket_fact", "created_date_key")
 
-    @property
+    @cached_property
     def analysis(self) -> StoredTable:
         """The wide analyst table: one row per investor ticket, by creation date."""
         return self.table("analytics", "ticket_analysis", "created_date_key")

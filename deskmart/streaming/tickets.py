@@ -12,7 +12,7 @@ from deskmart.models.versions import latest_versions
 from deskmart.operators.joins import first_per_key
 from deskmart.quality.assertions import MIN_MATCHED_PERCENT
 from deskmart.quality.monitors import match_rates
-from deskmart.session import overridden
+from deskmart.session import defaulted
 from deskmart.storage.warehouse import NOTIFY
 from deskmart.streaming.feeds import read_feed, run_stream
 
@@ -54,7 +54,7 @@ def stream_topic_activity(spark: SparkSession, source_dir: str, warehouse_dir: s
         .withColumns({"span_start": F.col("window.start"), "span_date": day_of("window.start")})
         .select(*key, "updates", "urgent_updates")
     )
-    with overridden(spark, _STATE_ON_DISK):
+    with defaulted(spark, _STATE_ON_DISK):
         run_stream(models, "topic_activity", counts, lambda changed: activity.upsert(changed, key), "update")
     return activity.read().drop("span_date")
 
