@@ -4,35 +4,37 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.clock import day_of
-from deskmart.functions.text import folded
 from deskmart.functions.topics import OTHER
 from deskmart.learning.common import TRAINING_CUTOFF, store_model
 from deskmart.models.catalog import Models
-from deskmart.storage.scratch import materialize
 
 _VOCABULARY_SIZE = 50_000
 # Every subject is given this word, so that the vocabulary is never empty.
 _OPENING_WORD = "subject"
 
 
-def topic_classifier() -> Pipeline:
-    """Naive Bayes on the words of a `text` column; it trains in a fixed number of passes at any scale."""
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{Nd}]+", gaps=False),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-            StringIndexer(inputCol="primary_topic", outputCol="label"),
-            NaiveBayes(smoothing=0.5),
-        ]
-    )
+def train_topic_model(tickets: DataFrame) -> PipelineModel:
+    """Naive Bayes on the words of `subject`, which takes a fixed number of passes at any scale.
+
+    The model adds `predicted_topic` and `probability` to any frame with a `subject` column.
+    """
+    topics = StringIndexer(inputCol="primary_topic", outputCol="label").fit(tickets)
+    stages = [
+        SQLTransformer(statement=f"select *, concat_ws(' ', '{_OPENING_WORD}', lower(subject)) as text from __THIS__"),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{Nd}]+", gaps=False, toLowercase=False),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
+        NaiveBayes(smoothing=0.5),
+        IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels),
+    ]
+    return Pipeline(stages=stages).fit(topics.transform(tickets))
 
 
 def learned_ticket_topic(
@@ -40,19 +42,13 @@ def learned_ticket_topic(
 ) -> DataFrame:
     """Learn topics from the tagged tickets before `cutoff`, and predict that of every other ticket."""
     models = Models(spark, source_dir, warehouse_dir)
-    tickets = models.tickets.withColumn("text", F.concat_ws(" ", F.lit(_OPENING_WORD), folded("subject")))
     is_training = F.coalesce((F.col("primary_topic") != OTHER) & (day_of("created_at") < cutoff), F.lit(False))
-    training = materialize(tickets.where(is_training).select("text", "primary_topic"))
-    unseen = tickets.where(~is_training).select("ticket_id", "text")
+    training = models.tickets.where(is_training).select("subject", "primary_topic")
+    unseen = models.tickets.where(~is_training).select("ticket_id", "subject")
     if training.isEmpty():
-        nothing = F.lit(None)
-        return unseen.select(
-            "ticket_id", nothing.cast("string").alias("predicted_topic"), nothing.cast("double").alias("confidence")
-        )
-
-    model = topic_classifier().fit(training)
-    topics = model.stages.pop(2).labels
-    model.stages.append(IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics))
+        return unseen.selectExpr("ticket_id", "string(null) as predicted_topic", "double(null) as confidence")
+
+    model = train_topic_model(training)
     store_model(models.warehouse, "ticket_topic", model)
     confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
     return model.transform(unseen).select("ticket_id", "predicted_topic", confidence.alias("confidence"))

@@ -40,3 +40,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for row, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert all(map(_same, row, wanted)), f"{row} instead of {wanted}"
+
+
+def as_dict(rows: DataFrame, key: str, *values: str) -> dict:
+    """Each row's value, or tuple of values, by a key that must not repeat."""
+    records = rows.select(key, *values).collect()
+    found = {record[0]: record[1] if len(values) == 1 else tuple(record[1:]) for record in records}
+    assert len(found) == len(records), f"{key} repeats"
+    return found
+
+
+def as_tuples(rows: DataFrame) -> list[tuple]:
+    """All rows in a fixed order."""
+    return sorted(map(tuple, rows.collect()), key=repr)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which Spark actually computed the rows."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

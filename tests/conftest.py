@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from deskmart.operators.ordered import MAX_GROUP_ROWS_SETTING
 from deskmart.session import local_session
+from deskmart.storage.table import StoredTable
 from tests.made_up import awkward_tables, write_sources
 
 
@@ -52,3 +54,33 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="session")
+def skew_spark(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables as it would huge ones: no broadcasts, and a low bar for skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Arms a one-off failure just before a table's load, already written, would become visible."""
+
+    def arm(table: str, after_loads: int = 0) -> None:
+        publish, seen = StoredTable._publish, itertools.count()
+
+        def failing(self: StoredTable, *arguments) -> None:
+            if self.path.endswith(table) and next(seen) == after_loads:
+                raise InterruptedError("stopped for the test")
+            publish(self, *arguments)
+
+        monkeypatch.setattr(StoredTable, "_publish", failing)
+
+    return arm

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from deskmart.sources.schemas import SCHEMAS
 
@@ -37,7 +37,8 @@ def write_sources(folder: Path, **tables: Rows | None) -> str:
 
 def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
     """A frame from tuples and space-separated column names."""
-    return spark.createDataFrame(pa.table(dict(zip(columns.split(), map(list, zip(*rows))))))
+    table = pa.table(dict(zip(columns.split(), map(list, zip(*rows)))))
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 # Values chosen to tie, overlap and sit on boundaries. The text is deliberately untidy.
