@@ -9,7 +9,7 @@ from deskmart.functions.clock import day_of
 from deskmart.functions.numbers import one_if
 from deskmart.models.catalog import Models
 from deskmart.models.closes import run_up_days
-from deskmart.operators.joins import lookup, stacked
+from deskmart.operators.joins import SIEVE, lookup, stacked
 from deskmart.session import run_together
 from deskmart.storage.scratch import materialize
 
@@ -120,7 +120,7 @@ def managers_with_pre_close_tickets(
     dated = lookup(pledges, models.closes.select("close_id", "scheduled_close_date").dropna(), "close_id", "inner")
     run_ups = dated.select("investor_id", "close_id", run_up_days().alias("day"))
     return (
-        lookup(run_ups, ticket_days, ["investor_id", "day"], "inner")
+        lookup(run_ups, ticket_days, ["investor_id", "day"], SIEVE)
         .groupBy("rm_id", "close_id")
         .agg(
             F.sum("raised").alias("tickets"),

@@ -16,11 +16,10 @@ from deskmart.functions.numbers import added, or_zero
 from deskmart.functions.topics import ALL_TOPICS
 from deskmart.graph.co_investment import co_investments
 from deskmart.models.catalog import Models
-from deskmart.operators.cooccurrence import tiled_join
 from deskmart.operators.graphs import both_ways
-from deskmart.operators.joins import first_per_key, lookup, with_totals
+from deskmart.operators.joins import first_per_key, lookup, tiled_join, with_totals
 from deskmart.session import run_together
-from deskmart.storage.scratch import materialize
+from deskmart.storage.scratch import materialize, materialize_all
 
 MIN_TICKETS = 2
 PROPAGATION_ROUNDS = 10
@@ -100,8 +99,7 @@ def _neighbourhoods(members: DataFrame, pairs: DataFrame) -> Neighbourhoods:
         .where(_alike("pattern", "speaker.pattern"))
         .select("investor_id", "circle", "heard")
     )
-    stored = run_together(members.sparkSession, lambda: materialize(alike_circles), lambda: materialize(co_investors))
-    return Neighbourhoods(members.select("investor_id", "circle"), *stored)
+    return Neighbourhoods(members.select("investor_id", "circle"), *materialize_all(alike_circles, co_investors))
 
 
 def _neighbour_counts(network: Neighbourhoods) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deskmart.learning.common import feature_vector, store_model
 from deskmart.models.catalog import Models
 from deskmart.models.closes import scheduled
+from deskmart.operators.joins import spread
 from deskmart.storage.scratch import materialize
 
 FORECAST_FROM = date(2025, 5, 15)
@@ -73,7 +74,7 @@ def _partner_days(daily: DataFrame, closes: DataFrame, first_day: date, start: d
     )
     calendar = F.explode(F.sequence(F.lit(first_day), F.lit(start + timedelta(days=days - 1))))
     return materialize(
-        levels.join(past_closes, "partner_id", "left")
+        spread(levels.join(past_closes, "partner_id", "left"), "partner_id")
         .withColumn(_DAY, calendar)
         .join(daily, ["partner_id", _DAY], "left")
         .join(coming, ["partner_id", _DAY], "left")

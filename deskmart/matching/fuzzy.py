@@ -14,10 +14,9 @@ from deskmart.functions.text import blank_to_null, email_domain, plain_name, wit
 from deskmart.models.catalog import Models
 from deskmart.models.labels import label_partners, with_label_partner
 from deskmart.operators.edit_distance import similar_strings
-from deskmart.operators.joins import lookup
+from deskmart.operators.joins import lookup, tiled_join
 from deskmart.operators.ordered import OrderedGroups, as_of, following, previous
-from deskmart.session import run_together
-from deskmart.storage.scratch import materialize
+from deskmart.storage.scratch import materialize, materialize_all
 
 # Any two shorter names would be within two edits of each other too easily.
 MIN_NAME_LENGTH = 5
@@ -36,10 +35,8 @@ def _similar_names(models: Models) -> tuple[DataFrame, DataFrame, DataFrame]:
     typed = plain_name(without_title("requester_name")).alias("typed")
     tickets = unresolved.select("ticket_id", typed, "requester_email", "partner_label", "created_at")
     investors = models.investors.select("investor_id", plain_name("full_name").alias("name"))
-    tickets, investors = run_together(
-        models.spark,
-        lambda: materialize(tickets.where(F.length("typed") >= MIN_NAME_LENGTH)),
-        lambda: materialize(investors.where(F.length("name") >= MIN_NAME_LENGTH)),
+    tickets, investors = materialize_all(
+        tickets.where(F.length("typed") >= MIN_NAME_LENGTH), investors.where(F.length("name") >= MIN_NAME_LENGTH)
     )
     return tickets, investors, similar_strings(tickets, "typed", investors, "name")
 
@@ -47,8 +44,9 @@ def _similar_names(models: Models) -> tuple[DataFrame, DataFrame, DataFrame]:
 def similar_name_candidates(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every investor whose name is within two edits of an unresolved requester's, accents and hyphens aside."""
     tickets, investors, pairs = _similar_names(Models(spark, source_dir, warehouse_dir))
-    candidates = lookup(investors, pairs, "name", "inner")
-    return lookup(tickets, candidates, "typed", "inner").select("ticket_id", "investor_id", "distance")
+    candidates = materialize(lookup(investors, pairs, "name", "inner").drop("name"))
+    asking = tickets.select("ticket_id", "typed")
+    return tiled_join(candidates, asking, ["typed"]).select("ticket_id", "investor_id", "distance")
 
 
 def score_requester_matches(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

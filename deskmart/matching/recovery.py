@@ -11,7 +11,7 @@ from deskmart.models.identity import UNRESOLVED, key_rows
 from deskmart.operators.graphs import Graph, connected_components
 from deskmart.operators.joins import lookup, sort_key
 from deskmart.operators.substrings import phrase_occurrences
-from deskmart.storage.scratch import materialize
+from deskmart.storage.scratch import materialize_all
 
 # An address is taken for an investor's alias once this many tickets agree on it and none disagrees.
 MIN_ALIAS_TICKETS = 2
@@ -24,20 +24,17 @@ def manager_ticket_attribution(spark: SparkSession, source_dir: str, warehouse_d
     one of the manager's investors and that is another, the ticket is `reassigned`.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    tickets = materialize(
-        models.requesters()
-        .where(F.col("resolution_method") == "rm_email")
-        .select(
+    from_managers = models.requesters().where(F.col("resolution_method") == "rm_email")
+    tickets, clients = materialize_all(
+        from_managers.select(
             "ticket_id",
             F.col("investor_id").alias("default_investor_id"),
             F.col("requester_email").alias("rm_email"),
             F.lower("subject").alias("subject"),
-        )
-    )
-    clients = (
+        ),
         models.managed_investors.where(F.col("rm_email").isNotNull() & (F.col("full_name") != ""))
         .groupBy("rm_email", F.lower("full_name").alias("name"))
-        .agg(F.count("*").alias("namesakes"), F.min("investor_id").alias("investor_id"))
+        .agg(F.count("*").alias("namesakes"), F.min("investor_id").alias("investor_id")),
     )
     named = (
         phrase_occurrences(tickets.drop("default_investor_id"), "subject", clients, "name", ["rm_email"])

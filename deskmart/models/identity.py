@@ -8,7 +8,6 @@ plain lookups, and a manager's mailbox never pairs its tickets with its investor
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +16,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.clock import latest_first
 from deskmart.functions.text import without_title
 from deskmart.operators.joins import first_per_key, lookup
-from deskmart.session import run_together
-from deskmart.storage.scratch import materialize
+from deskmart.storage.scratch import materialize_all
 
 UNRESOLVED = "unresolved"
 RESOLUTION_METHODS = ("email", "rm_email", "name", UNRESOLVED)
@@ -70,8 +68,7 @@ class Directory(NamedTuple):
 
     def materialized(self) -> Directory:
         """The directory computed once, for a job that identifies several batches of tickets."""
-        steps = (partial(materialize, winners) for winners in self)
-        return Directory(*run_together(self.names.sparkSession, *steps))
+        return Directory(*materialize_all(*self))
 
     def identify(self, tickets: DataFrame) -> DataFrame:
         """Add `investor_id`, `requester_type`, `resolution_method` and the attributes to clean tickets."""

@@ -2,32 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.joins import lookup, sort_key, spread, with_totals
+from deskmart.operators.joins import lookup, tiled_join, with_totals
 from deskmart.storage.scratch import materialize
 
-_TILE_ROWS = 500
-
-
-def tiled_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """An inner join for keys with many rows on both sides.
-
-    Adaptive execution judges a task by its input and would leave a key's whole output to one task. Here
-    each key's left rows are dealt into tiles of bounded size, and its right rows go to every tile.
-    """
-    tiles = left.groupBy(*by).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles"))
-    dealt = lookup(left, tiles, by, "inner").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
-    copied = lookup(right, tiles, by, "inner").withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    )
-    key = [*by, "_tile"]
-    dealt, copied = (spread(side.drop("_tiles"), *key) for side in (dealt, copied))
-    return dealt.join(copied, key).drop("_tile")
-
 
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
     """The pairs `a` < `b` of a `member` column that share two or more values of a `group` column.
@@ -42,33 +22,39 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     links = materialize(memberships.select("member", "group").dropna().distinct())
     sized = with_totals(links, ["member"], groups=F.count("*")).where(F.col("groups") > 1)
     sizes = links.groupBy("group").agg(F.count("*").alias("members"))
-    # Corners compare by their number of links; the kind and the id only break ties.
     corners = materialize(
         lookup(sized, sizes.where(F.col("members") > 1), "group", "inner").select(
-            F.struct(F.col("groups").alias("links"), F.lit(0).alias("kind"), F.col("member").alias("id")).alias("member"),
-            F.struct(F.col("members").alias("links"), F.lit(1).alias("kind"), F.col("group").alias("id")).alias("group"),
+            _corner("member", links="groups"), _corner("group", links="members")
         )
     )
 
-    # Walks that start at a member end at its partner, once per shared group smaller than itself.
-    direct = _walks(corners, "member", "group").select("start", "end", F.lit(1).alias("walks"), F.lit(0).alias("cycles"))
-    # Walks that start at a group pass through members. Any two on the way to the same end are a true pair.
-    between_groups = materialize(_walks(corners, "group", "member"))
-    ends = (between_groups.withColumnRenamed("member", name) for name in ("one", "other"))
-    indirect = (
-        tiled_join(*ends, ["start", "end"])
-        .where(F.col("one") > F.col("other"))
-        .select(F.col("one").alias("start"), F.col("other").alias("end"), F.lit(0).alias("walks"), F.lit(1).alias("cycles"))
+    # A walk from a member ends at its partner, once for each shared group smaller than that member.
+    direct = _walks(corners, "member", "group").selectExpr("start as one", "end as other", "1 as walks")
+    # A walk from a group passes through a member. Any two on the way to the same end are a true pair.
+    crossings = materialize(
+        _walks(corners, "group", "member").selectExpr("start.id as start", "end.id as end", "member as one")
     )
+    meetings = tiled_join(crossings, crossings.withColumnRenamed("one", "other"), ["start", "end"])
+    indirect = meetings.where("one > other").selectExpr("one", "other", "0 as walks")
 
-    # A pair with n shared groups lies on n(n - 1)/2 cycles.
-    cycles = F.sum("cycles") + F.sum("walks") * (F.sum("walks") - 1) / 2
+    # Any two direct walks close a cycle, as does each meeting; n shared groups make n(n - 1)/2 cycles.
+    walks = F.sum("walks")
+    cycles = walks * (walks - 1) / 2 + F.count("*") - walks
     shared = F.round((1 + F.sqrt(1 + 8 * cycles)) / 2).cast("bigint")
-    pairs = direct.unionByName(indirect).groupBy("start", "end").agg(shared.alias("shared")).where("shared > 1")
-    by_id = [sort_key([f"{end}.id", f"{end}.links"]) for end in ("start", "end")]
-    return pairs.select(F.least(*by_id).alias("a"), F.greatest(*by_id).alias("b"), "shared").select(
-        "a.*", "b.*", "shared"
-    ).toDF("a", "a_groups", "b", "b_groups", "shared")
+    in_id_order = F.col("one.id") < F.col("other.id")
+    a, b = (F.when(in_id_order, F.col(x)).otherwise(F.col(y)) for x, y in (("one", "other"), ("other", "one")))
+    return (
+        direct.union(indirect)
+        .groupBy(a["id"].alias("a"), a["links"].alias("a_groups"), b["id"].alias("b"), b["links"].alias("b_groups"))
+        .agg(shared.alias("shared"))
+        .where("shared > 1")
+    )
+
+
+def _corner(kind: str, links: str) -> Column:
+    """Corners compare by their number of links; kind and id only break ties."""
+    is_group = F.lit(kind == "group")
+    return F.struct(F.col(links).alias("links"), is_group.alias("is_group"), F.col(kind).alias("id")).alias(kind)
 
 
 def _walks(corners: DataFrame, outer: str, middle: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """An exact join on Levenshtein distance of at most two.
 
-Cut a string into eight parts. Two edits touch at most two of them, so what lies before, between and after
+Cut a string into seven parts. Two edits touch at most two of them, so what lies before, between and after
 those two parts survives unchanged. Each string of the right side is filed under that remainder for every
 choice of two parts. Each string of the left side asks for the same remainders under every way in which two
-edits can stretch or shrink the two parts. A remainder holds three quarters of the string, so sharing a
+edits can stretch or shrink the two parts. A remainder holds five sevenths of the string, so sharing a
 first name is not enough to be compared, and the number of keys does not grow with a string's length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -19,37 +19,40 @@ from deskmart.operators.joins import spread
 
 MAX_DISTANCE = 2
 
-_PARTS = 8
+_PARTS = 7
 _EDITED_PARTS = list(combinations(range(_PARTS), 2))
-_GROWTHS = [
-    (first, second)
-    for first, second in product(range(-MAX_DISTANCE, MAX_DISTANCE + 1), repeat=2)
-    if abs(first) + abs(second) <= MAX_DISTANCE
-]
+
+
+def _growths(first: int, second: int) -> Iterable[tuple[int, int]]:
+    """How two edits can change the lengths of two parts. Edits in one part are covered by its neighbour."""
+    return product(range(-2, 3), [0]) if second == first + 1 else product(range(-1, 2), repeat=2)
+
+
+_AS_FILED = [(*parts, 0, 0) for parts in _EDITED_PARTS]
+_AS_EDITED = [(*parts, *growths) for parts in _EDITED_PARTS for growths in _growths(*parts)]
 
 
 def similar_strings(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
     """All distinct pairs of a left and a right text within two edits, with their `distance`.
 
-    The left side makes thirteen times as many keys per text, so it should be the smaller one.
+    The left side makes eight times as many keys per text, so it should be the smaller one.
     """
-    asked = _remainders(left, left_text, _GROWTHS)
-    filed = _remainders(right, right_text, [(0, 0)])
-    pairs = asked.join(filed, "remainder").select(left_text, right_text)
+    asked = _remainders(left, left_text, _AS_EDITED)
+    filed = _remainders(right, right_text, _AS_FILED)
+    # Both sides are far larger than Spark estimates, so neither may be broadcast.
+    pairs = asked.join(filed.hint("merge"), "remainder").select(left_text, right_text)
     measured = pairs.withColumn("distance", F.levenshtein(left_text, right_text, MAX_DISTANCE))
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _each_of(pairs: Sequence[tuple[int, int]], *names: str) -> Column:
-    return F.inline(F.array(*(F.struct(F.lit(a), F.lit(b)) for a, b in pairs))).alias(*names)
-
-
-def _remainders(rows: DataFrame, text: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """Keys of each distinct text, taking it as an original whose two edited parts grew by `growths`."""
-    texts = spread(rows.select(text).dropna().distinct(), text)
-    choices = texts.select(
-        text, F.length(text).alias("length"), _each_of(growths, "first_growth", "second_growth")
-    ).select("*", _each_of(_EDITED_PARTS, "first", "second"))
+def _remainders(rows: DataFrame, text: str, cuts: Sequence[tuple[int, int, int, int]]) -> DataFrame:
+    """One key per distinct text and cut: two parts, and how much each has grown from the original's."""
+    listed = ", ".join(f"struct{cut}" for cut in cuts)
+    choices = spread(rows.select(text).dropna().distinct(), text).selectExpr(
+        text,
+        f"length({text}) as length",
+        f"inline(array({listed})) as (first, second, first_growth, second_growth)",
+    )
 
     first, second = F.col("first"), F.col("second")
     growth = F.col("first_growth") + F.col("second_growth")

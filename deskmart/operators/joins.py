@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 from deskmart.functions import ColumnOrName, column
 
+# An inner join in which only the looked-up table can be broadcast. Spark estimates exploded rows at their
+# size before the explosion, so in a plain inner join it may broadcast hundreds of times what it allows.
+SIEVE = "sieve"
+
+_TILE_ROWS = 500
+
 
 def lookup(
     rows: DataFrame,
@@ -23,7 +29,7 @@ def lookup(
     """Attach the columns of `table` to `rows`, of which any share may hold the same key.
 
     `on` names the key columns, or maps each key column of `table` to its value in `rows`. `where` is a
-    further join condition.
+    further join condition. `how` is one of Spark's join types or `SIEVE`.
 
     Adaptive execution splits a hot key over many tasks only if both inputs come straight from the join's
     own shuffle and no later step relies on that shuffle. A table just aggregated by the key, or a grouping
@@ -44,7 +50,9 @@ def lookup(
 
     equals = "<=>" if nulls_match else "="
     matches = F.expr(" and ".join(["_our_hash = _their_hash", *(f"{ours[n]} {equals} _their_{n}" for n in on)]))
-    joined = left.join(right, matches if where is None else matches & where, how)
+    joined = left.join(right, matches if where is None else matches & where, "left" if how == SIEVE else how)
+    if how == SIEVE:
+        joined = joined.where("_our_hash <=> _their_hash")
     return joined.drop("_our_hash", "_their_hash", *computed, *(f"_their_{name}" for name in on))
 
 
@@ -52,8 +60,28 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows over all shuffle partitions before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would leave the whole expansion to a few of them.
+    Dealing by a hash keeps Spark from dropping this step where the rows were just grouped by `by`.
+    """
+    return rows.repartition(_shuffle_partitions(rows), F.xxhash64(*by))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """An inner join for keys with many rows on both sides.
+
+    Adaptive execution judges a task by its input and would leave a key's whole output to one task. Here
+    each key's left rows are dealt into tiles of bounded size, and its right rows go to every tile.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    tiles = left.groupBy(*by).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles")).where("_tiles > 1")
+    count = F.coalesce("_tiles", F.lit(1))
+    dealt = lookup(left, tiles, by).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), count))
+    copied = lookup(right, tiles, by).withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
+    key = [*by, "_tile"]
+    dealt, copied = (side.drop("_tiles").repartition(_shuffle_partitions(left), *key) for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), key).drop("_tile")
 
 
 def sort_key(order: Sequence[ColumnOrName]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.joins import lookup, spread
+from deskmart.operators.joins import SIEVE, lookup, spread
 
 # A possibly empty run of letters and digits, with the one other character that ends it.
 _WORD = r"[\p{L}\p{Nd}]*+[^\p{L}\p{Nd}]"
@@ -29,34 +29,30 @@ def occurrences(texts: DataFrame, text: str, patterns: DataFrame, pattern: str)
         .withColumn("position", F.explode(F.sequence(F.lit(1), last_position)))
         .withColumn(pattern, F.col(text).substr(F.col("position"), F.col("_width")))
     )
-    return lookup(pieces.drop("_width"), patterns, pattern, "inner")
+    return lookup(pieces.drop("_width"), patterns, pattern, SIEVE)
 
 
 def phrase_occurrences(
     texts: DataFrame, text: str, phrases: DataFrame, phrase: str, by: Sequence[str]
 ) -> DataFrame:
-    """One row per text and distinct phrase of the same key that occurs in it as whole words.
+    """One row per text and phrase of the same key that occurs in it as whole words, without the text itself.
 
     No letter or digit may stand directly before or after the phrase. Each text is cut into its runs of
     as many words as the key's phrases have, so a key with many texts and many phrases stays linear.
     """
     word_counts = phrases.groupBy(*by).agg(F.collect_set(F.size(_words(phrase))).alias("_counts"))
-    prepared = lookup(texts, word_counts, by, "inner").withColumn("_words", _words(text))
-    runs = F.flatten(F.transform("_counts", lambda count: _runs(F.col("_words"), count)))
-    candidates = prepared.select(*texts.columns, F.explode(F.array_distinct(runs)).alias(phrase))
-    return lookup(candidates.drop(text), phrases, [*by, phrase], "inner")
+    last_start = F.size("_words") - F.col("_count") + 1
+    runs = (
+        lookup(texts, word_counts, by, SIEVE)
+        .withColumn("_words", _words(text))
+        .withColumn("_count", F.explode("_counts"))
+        .where(last_start >= 1)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("_run", F.array_join(F.slice("_words", "_start", "_count"), ""))
+    )
+    candidates = runs.select(*texts.drop(text).columns, F.left("_run", F.length("_run") - 1).alias(phrase))
+    return lookup(candidates, phrases, [*by, phrase], SIEVE).distinct()
 
 
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(_WORD), 0)
-
-
-def _runs(words: Column, count: Column) -> Column:
-    """The text of every `count` consecutive words, less the character that ends the last one."""
-
-    def run_from(start: Column) -> Column:
-        joined = F.array_join(F.slice(words, start, count), "")
-        return joined.substr(F.lit(1), F.length(joined) - 1)
-
-    starts = F.sequence(F.lit(1), F.size(words) - count + 1)
-    return F.when(F.size(words) >= count, F.transform(starts, run_from)).otherwise(F.array())

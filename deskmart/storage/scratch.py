@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskmart.session import run_together
 from deskmart.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -45,3 +47,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
