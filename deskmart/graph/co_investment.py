@@ -14,7 +14,7 @@ from deskmart.operators.louvain import louvain
 from deskmart.sources.tables import Sources
 from deskmart.storage.scratch import materialize
 
-RANK_ROUNDS = 20
+RANK_ITERATIONS = 20
 RANK_DAMPING = 0.85
 
 
@@ -59,7 +59,7 @@ def influence_rank(spark: SparkSession, source_dir: str) -> DataFrame:
         node("investor", "investor_id"), node("manager", "rm_id")
     )
     graph = Graph.of(peers.union(clients).toDF("src", "dst"))
-    return page_rank(graph, RANK_ROUNDS, RANK_DAMPING).select("node.*", "degree", "score")
+    return page_rank(graph, RANK_ITERATIONS, RANK_DAMPING).select("node.*", "degree", "score")
 
 
 def withdrawal_contagion(spark: SparkSession, source_dir: str) -> DataFrame:

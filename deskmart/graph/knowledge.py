@@ -62,8 +62,8 @@ def edges(models: Models, source: str, target: str) -> DataFrame:
         return models.investor_tickets().select(*ends, weight)
     if target == "manager":
         return models.managed_investors.select(*ends, weight).dropna()
-    references = models.sources[table].select(*ends, weight).dropna()
-    return references if target == "fund" else existing(references, "target_id", target)
+    links = models.sources[table].select(*ends, weight).dropna()
+    return links if target == "fund" else existing(links, "target_id", target)
 
 
 def knowledge_graph_edges(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

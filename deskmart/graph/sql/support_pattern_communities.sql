@@ -20,14 +20,14 @@ voters as (
     join patterns y on y.investor_id = dst and y.primary_topic = x.primary_topic
     group by src, dst, a.norm, b.norm having 4 * sum(x.n * y.n) * sum(x.n * y.n) >= a.norm * b.norm
 ),
-rounds(done, investor_id, label) as (
+iterations(done, investor_id, label) as (
     select 0, investor_id, investor_id from members
     union all
     select done + 1, src, first(label order by votes desc, label)
-    from (select done, src, label, count(*) as votes from rounds join voters on dst = investor_id group by all)
+    from (select done, src, label, count(*) as votes from iterations join voters on dst = investor_id group by all)
     where done < 10 group by done, src
 )
 select
     investor_id, (select count(*) - 1 from voters where src = investor_id) as neighbours,
     label as community_id, count(*) over (partition by label) as community_size
-from rounds where done = 10
+from iterations where done = 10

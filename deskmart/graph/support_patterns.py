@@ -22,7 +22,7 @@ from deskmart.session import run_together
 from deskmart.storage.scratch import materialize, materialize_all
 
 MIN_TICKETS = 2
-PROPAGATION_ROUNDS = 10
+PROPAGATION_ITERATIONS = 10
 
 
 class Neighbourhoods(NamedTuple):
@@ -116,14 +116,14 @@ def _propagate(network: Neighbourhoods) -> DataFrame:
     labels = network.members.withColumn("label", F.col("investor_id"))
     # At first every label has one vote, so of a circle's labels only the smallest, its name, can win.
     ballots = labels.where(F.col("label") == F.col("circle")).select("circle", "label", F.lit(1).alias("count"))
-    for _ in range(PROPAGATION_ROUNDS):
+    for _ in range(PROPAGATION_ITERATIONS):
         labels = materialize(_vote(network, labels, ballots))
         ballots = labels.groupBy("circle", "label").count()
     return labels
 
 
 def _vote(network: Neighbourhoods, labels: DataFrame, ballots: DataFrame) -> DataFrame:
-    """One round. The winner is the favourite of the investor's circle or a label that a co-investor holds."""
+    """One iteration. The winner is the favourite of the investor's circle or a label that a co-investor holds."""
     most_votes = [-F.col("votes"), "label"]
     entity_votes = (
         lookup(network.alike_circles, ballots, {"circle": "heard"}, "inner")

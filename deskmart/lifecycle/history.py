@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from deskmart.functions.clock import day_of
 from deskmart.lifecycle.transitions import transitions
 from deskmart.models.catalog import Models
-from deskmart.operators.joins import lookup
 from deskmart.storage.scratch import materialize
 from deskmart.storage.table import StoredTable
 from deskmart.storage.warehouse import Warehouse
@@ -31,11 +30,11 @@ class ChangeLog:
 
     def add(self, changes: DataFrame) -> None:
         """Log the clean changes that are new."""
-        self.table.append_new(changes.distinct().withColumn("changed_date", day_of("changed_at")), ["change_id"])
+        self.table.append_new(changes.withColumn("changed_date", day_of("changed_at")), ["change_id"])
 
     def history_of(self, tickets: DataFrame) -> DataFrame:
         """All logged changes of the tickets that occur in a frame."""
-        return materialize(lookup(self.table.read(), tickets.select("ticket_id").distinct(), "ticket_id", "left_semi"))
+        return materialize(self.table.read_matching(tickets, ["ticket_id"]))
 
 
 def status_transitions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.models.catalog import Models
-from deskmart.models.closes import CLOSE_COLUMNS, with_nearest_close
+from deskmart.models.closes import CLOSE_COLUMNS, nearest_spans, with_nearest_close
 from deskmart.models.geography import GEOGRAPHY_COLUMNS
 from deskmart.models.labels import label_partners, with_label_partner
 
@@ -84,8 +84,16 @@ def ticket_geography(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return tickets.select("ticket_id", "investor_country_raw", *GEOGRAPHY_COLUMNS)
 
 
-def nearest_fund_close(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The nearest close of each ticket's partner, for tickets with one within 30 days either way."""
+def nearest_fund_close(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, ignored_status: str | None = None
+) -> DataFrame:
+    """The nearest close of each ticket's partner, for tickets with one within 30 days either way.
+
+    Every close counts, even a cancelled one, unless it has the `ignored_status`.
+    """
     models = Models(spark, source_dir, warehouse_dir)
-    linked = with_nearest_close(models.fact(), models.close_spans, "inner")
+    closes = models.closes
+    if ignored_status is not None:
+        closes = closes.where(~F.col("close_status").eqNullSafe(ignored_status))
+    linked = with_nearest_close(models.fact(), nearest_spans(closes), "inner")
     return linked.select("ticket_id", "partner_id", "close_id", *CLOSE_COLUMNS)

@@ -1,7 +1,7 @@
-"""Algorithms on undirected graphs, as rounds of joins.
+"""Algorithms on undirected graphs, as iterations of joins.
 
-Each round's result is written to the shared folder, so plans stay short and a lost executor costs at
-most that round.
+Each iteration's result is written to the shared folder, so plans stay short and a lost executor costs at
+most that iteration.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskmart.operators.joins import lookup, stacked, with_totals
 from deskmart.storage.scratch import materialize
 
-_ROUNDS_PER_WRITE = 5
+_ITERATIONS_PER_WRITE = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def relabelled(edges: DataFrame, mapping: DataFrame, old: str = "id", new: str =
 
 
 class Graph(NamedTuple):
-    """An undirected graph with numbered nodes, so that rounds shuffle eight bytes per node and not a name.
+    """An undirected graph with numbered nodes, so that iterations shuffle eight bytes per node and not a name.
 
     `nodes` has the columns `id` and `node`. `edges` has each edge in both directions, as ids.
     """
@@ -65,8 +65,8 @@ class Graph(NamedTuple):
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `group` of every `id` in numbered two-way edges; connected nodes share one.
 
-    Each round merges every node into the smallest id within two steps and goes on with the smaller graph
-    that is left. A long chain therefore takes a logarithmic number of rounds, not one per link.
+    Each iteration merges every node into the smallest id within two steps and goes on with the smaller graph
+    that is left. A long chain therefore takes a logarithmic number of iterations, not one per link.
     """
     merges = []
     while not merges or not edges.isEmpty():
@@ -86,20 +86,20 @@ def composed(merges: list[DataFrame]) -> DataFrame:
     return final
 
 
-def page_rank(graph: Graph, rounds: int, damping: float) -> DataFrame:
-    """Each `node` with its `degree` and its PageRank `score` after a fixed number of rounds."""
+def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
+    """Each `node` with its `degree` and its PageRank `score` after a fixed number of iterations."""
     nodes = materialize(graph.degrees())
     even_share = 1 / max(nodes.count(), 1)
     edges = materialize(lookup(graph.edges, nodes.drop("node"), {"id": "src"}))
     scores = nodes.select("id", F.lit(even_share).alias("score"))
-    for done in range(1, rounds + 1):
+    for done in range(1, iterations + 1):
         received = F.sum(F.col("score") / F.col("degree"))
         scores = (
             lookup(edges, scores, {"id": "src"}, "inner")
             .groupBy(F.col("dst").alias("id"))
             .agg(((1 - damping) * even_share + damping * received).alias("score"))
         )
-        if done % _ROUNDS_PER_WRITE == 0:
+        if done % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return nodes.join(scores, "id").drop("id")
 

@@ -10,9 +10,9 @@ from deskmart.operators.graphs import composed, connected_components, relabelled
 from deskmart.operators.joins import lookup, with_totals
 from deskmart.storage.scratch import materialize
 
-# A level ends when the moves still on offer would add less modularity than this, or after this many rounds.
-_ROUND_TOLERANCE = 0.02
-_ROUNDS_PER_LEVEL = 12
+# A level ends when the moves still on offer would add less modularity than this, or after this many iterations.
+_ITERATION_TOLERANCE = 0.02
+_ITERATIONS_PER_LEVEL = 12
 # No further level is tried once a level adds, or could add, less than this.
 _LEVEL_TOLERANCE = 0.005
 
@@ -50,10 +50,10 @@ def _settle(edges: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     strengths = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
     moves, start, on_offer = _assess(edges, strengths.withColumn("group", F.col("id")), total_weight)
     best, boldness = start, 1.0
-    for round_number in range(_ROUNDS_PER_LEVEL):
-        if on_offer < (_ROUND_TOLERANCE if best > start else _LEVEL_TOLERANCE):
+    for iteration in range(_ITERATIONS_PER_LEVEL):
+        if on_offer < (_ITERATION_TOLERANCE if best > start else _LEVEL_TOLERANCE):
             break
-        trial = _assess(edges, _moved(moves, boldness, round_number), total_weight)
+        trial = _assess(edges, _moved(moves, boldness, iteration), total_weight)
         if trial[1] > best:
             moves, best, on_offer = trial
         else:
@@ -87,7 +87,7 @@ def _assess(edges: DataFrame, nodes: DataFrame, total_weight: int) -> tuple[Data
     return moves, *moves.agg(modularity, F.sum("gain")).first()
 
 
-def _moved(moves: DataFrame, boldness: float, round_number: int) -> DataFrame:
+def _moved(moves: DataFrame, boldness: float, iteration: int) -> DataFrame:
     """Apply moves that are unlikely to undo one another.
 
     Two nodes must not simply swap places. So a node always may join a heavier community, but joins a
@@ -95,6 +95,6 @@ def _moved(moves: DataFrame, boldness: float, round_number: int) -> DataFrame:
     """
     to_heavier = F.array("best.target_volume", "best.target") > F.array("volume", "group")
     chance = F.when(to_heavier, 1.0).when(F.col("volume") > F.col("strength"), 0.5).otherwise(0.0)
-    draw = F.pmod(F.xxhash64("id", F.lit(round_number)), F.lit(1024)) / 1024
+    draw = F.pmod(F.xxhash64("id", F.lit(iteration)), F.lit(1024)) / 1024
     goes = (F.col("gain") > 0) & (draw < chance * boldness)
     return moves.select("id", "strength", F.when(goes, F.col("best.target")).otherwise(F.col("group")).alias("group"))

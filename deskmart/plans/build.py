@@ -71,9 +71,7 @@ def country_coverage_gate(spark: SparkSession, source_dir: str, warehouse_dir: s
     models = Models(spark, source_dir, warehouse_dir)
     warehouse = models.warehouse
     fact = models.fact() if warehouse.fact.exists() else materialize(models.fact())
-    candidate = store_analysis(
-        models, fact, target=warehouse.table("candidates", "ticket_analysis", "created_date_key")
-    )
+    candidate = store_analysis(models, fact, target=warehouse.analysis.candidate())
 
     unresolved = models.resolved_countries.where(F.col("match_method") == "unresolved")
     investors = models.investors.groupBy("country").agg(F.count("*").alias("investors"))
@@ -87,7 +85,7 @@ def country_coverage_gate(spark: SparkSession, source_dir: str, warehouse_dir: s
 
     released = blocking.isEmpty()
     if released:
-        warehouse.analysis.replace(candidate)
+        warehouse.analysis.release_candidate()
     # One row per blocking name, or a single row without a name for a release.
     decision = spark.range(int(released)).drop("id").unionByName(blocking, allowMissingColumns=True)
     warehouse.table("quality", "country_gate").replace(decision.withColumn("released", F.lit(released)))

@@ -16,7 +16,7 @@ from deskmart.functions.clock import day_of
 from deskmart.models import staging
 from deskmart.models.analysis import ANALYSIS_COLUMNS
 from deskmart.models.catalog import Models
-from deskmart.plans.marts import load_fact, load_marts, store_analysis, store_fact
+from deskmart.plans.marts import load_fact, load_marts, refresh_marts, store_analysis, store_fact
 from deskmart.sources.schemas import TICKET_COLUMNS
 
 # The day on which the snapshot was taken, and so the first day to load.
@@ -118,7 +118,7 @@ def full_refresh_repair(spark: SparkSession, source_dir: str, warehouse_dir: str
         )
 
     before = analysis_as("old")
-    load_marts(models, models.current_raw_tickets, None)
+    refresh_marts(models, models.current_raw_tickets)
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.functions.numbers import ratio
 from deskmart.functions.text import blank_to_null
 from deskmart.models.catalog import Models
+from deskmart.operators.joins import with_totals
+from deskmart.storage.scratch import materialize
 
 # 2**14 HyperLogLog registers: at most 16 KB per summary and a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -63,10 +66,12 @@ def approx_heavy_requesters(spark: SparkSession, source_dir: str, min_share: flo
     tickets = Models(spark, source_dir).tickets
     addresses = tickets.select(blank_to_null("requester_email").alias("requester_email")).dropna()
     suspects = addresses.freqItems(["requester_email"], min_share / 2).toDF("suspects")
-    counts = (
-        addresses.join(F.broadcast(suspects.select(F.explode("suspects").alias("requester_email"))), "requester_email")
-        .groupBy("requester_email")
+    # The summary holds at most 2 / min_share addresses, however many tickets there are.
+    listed = F.broadcast(suspects.select(F.explode("suspects").alias("suspect")))
+    counts = materialize(
+        addresses.join(listed, F.col("requester_email") == F.col("suspect"), "left")
+        .groupBy(F.col("suspect").alias("requester_email"))
         .agg(F.count("*").alias("estimated_tickets"))
-        .withColumn("total_tickets", addresses.agg(F.count("*")).scalar())
     )
-    return counts.where(F.try_divide("estimated_tickets", "total_tickets") >= min_share)
+    shares = with_totals(counts, total_tickets=F.sum("estimated_tickets")).dropna()
+    return shares.where(ratio("estimated_tickets", "total_tickets") >= min_share)

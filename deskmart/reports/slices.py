@@ -16,16 +16,15 @@ _TICKET_DIMENSIONS = ("topic_category", "priority")
 def ticket_slices(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tickets, distinct investors and mean resolution hours for all 32 subsets of the dimensions.
 
-    `pooled_mask` has one bit for each dimension that is left out, the first dimension highest. An investor
-    has one partner type, entity type and region, so distinct investors simply add up across those three.
-    Only the two ticket dimensions need the tickets expanded: fourfold instead of 32-fold.
+    `pooled_mask` has one bit for each dimension that is left out, the first dimension highest. Each investor
+    counts under their current partner type, entity type and region, so distinct investors simply add up
+    across those three. Only the two ticket dimensions expand the tickets: fourfold instead of 32-fold.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    investor = ["investor_id", "partner_type", "entity_type", "country"]
     ticket_subsets = (_TICKET_DIMENSIONS, _TICKET_DIMENSIONS[:1], _TICKET_DIMENSIONS[1:], ())
     per_investor = (
-        models.investor_fact()
-        .groupingSets([[*investor, *subset] for subset in ticket_subsets], *investor, *_TICKET_DIMENSIONS)
+        models.investor_tickets()
+        .groupingSets([["investor_id", *subset] for subset in ticket_subsets], "investor_id", *_TICKET_DIMENSIONS)
         .agg(
             F.grouping_id().alias("ticket_mask"),
             F.count("*").alias("tickets"),
@@ -35,7 +34,11 @@ def ticket_slices(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
         )
     )
     sums = [F.sum(name).alias(name) for name in ("tickets", "investors", "hours", "timed")]
-    cells = per_investor.groupBy(*investor[1:], *_TICKET_DIMENSIONS, "ticket_mask").agg(*sums)
+    cells = (
+        lookup(per_investor, models.investor_context, "investor_id")
+        .groupBy("partner_type", "entity_type", "country", *_TICKET_DIMENSIONS, "ticket_mask")
+        .agg(*sums)
+    )
 
     pooled = {
         name: F.when(F.getbit("investor_mask", F.lit(bit)) == 0, F.col(name))

@@ -8,6 +8,6 @@ select
     count(*) filter (topic_category = 'other') as other,
     compliance / count(*) as compliance_share,
     (select count(*) from clean_entities e where e.partner_id = t.partner_id) as entities,
-    (select count(*) from clean_entities e where e.partner_id = t.partner_id and e.kyc_status is distinct from 'approved')
+    (select count(*) from clean_entities e where e.partner_id = t.partner_id and kyc_status is distinct from 'approved')
         as unapproved_entities
 from partner_tickets t group by partner_id

@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -67,5 +68,5 @@ def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's idle executors serve the others."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -32,6 +32,11 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others from the JVM."""
+        found = self._fs.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -51,10 +56,17 @@ class Folder:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named folder inside this one, to be removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        child = self._child(name)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/deskmart-scratch-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

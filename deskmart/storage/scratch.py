@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.session import run_together
-from deskmart.storage.files import Folder
+from deskmart.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # This application's own scratch folder inside each shared folder that it has used.
-_scratch_folders: dict[str, str] = {}
+_lasting: dict[str, TemporaryFolder] = {}
+_scoped: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,11 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path for data that is needed only until the application ends."""
+    """An unused path for data that is removed when the application or the enclosing scope ends."""
     shared = shared_folder(spark)
-    if shared not in _scratch_folders:
-        _scratch_folders[shared] = Folder(spark, shared).temporary_child("deskmart-scratch")
-    return f"{_scratch_folders[shared]}/{uuid4().hex}"
+    if shared not in _lasting:
+        _lasting[shared] = TemporaryFolder(spark, shared)
+    return f"{(_scoped.get() or _lasting[shared]).path}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made inside a `with` block when it ends. No frame may outlive it."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped.set(folder)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -45,7 +61,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

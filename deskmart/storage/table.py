@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskmart.operators.joins import lookup
 from deskmart.session import defaulted
 from deskmart.storage.files import Folder
 from deskmart.storage.scratch import materialize
@@ -53,25 +54,32 @@ class Manifest:
     folders: list[str] = field(default_factory=list)
     built_from: str | None = None
 
+    def folders_on(self, dates: Dates) -> list[str]:
+        """The folders that hold the given dates."""
+        wanted = {_NULL_PARTITION if day is None else day.isoformat() for day in dates}
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+
 
 class StoredTable:
     """A published table, optionally partitioned by one date column."""
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None, manifests: str = "_manifests"):
         self.spark = spark
         self.path = path
         self.date_column = date_column
-        self._manifests = Folder(spark, f"{path}/_manifests")
-        self._whole: dict[int, DataFrame] = {}
+        self._manifests = Folder(spark, f"{path}/{manifests}")
+        self._listed: dict[int, DataFrame] = {}
+
+    # Reading
 
     def manifest(self) -> Manifest:
         """The newest manifest; version 0 if nothing was published yet."""
-        names = self._manifests.names("*.json")
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else Manifest()
+        newest = self._manifests.last_name("*.json")
+        return Manifest(**json.loads(self._manifests.read_text(newest))) if newest else Manifest()
 
     def exists(self) -> bool:
         """Whether any load was published."""
-        return bool(self._manifests.names("*.json"))
+        return self._manifests.last_name("*.json") is not None
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The table as published now, or only the given dates. Later loads don't affect the frame."""
@@ -80,10 +88,19 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         schema = StructType.fromJson(manifest.schema)
         if dates is not None:
-            return self._scan(self._folders_on(manifest, dates), schema)
-        if manifest.version not in self._whole:
-            self._whole = {manifest.version: self._scan(manifest.folders, schema)}
-        return self._whole[manifest.version]
+            return self._scan(manifest.folders_on(dates), schema)
+        if manifest.version not in self._listed:
+            self._listed = {manifest.version: self._scan(manifest.folders, schema)}
+        return self._listed[manifest.version]
+
+    def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share their key with any of `rows`.
+
+        Ids rise with time, so the range of the first key column lets the scan skip most old files.
+        """
+        low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        in_range = self.read().where(F.col(key[0]).between(low, high))
+        return lookup(in_range, rows.select(*key).distinct(), key, "left_semi")
 
     def dates(self) -> list[date]:
         """The dates that hold rows, oldest first, without the null date."""
@@ -94,17 +111,17 @@ class StoredTable:
         """The partitions that the rows belong to; the calendar bounds their number."""
         return {row[0] for row in rows.select(self.date_column).distinct().collect()}
 
-    def replace(
-        self, rows: DataFrame, *, expected_rows: int | None = None, built_from: str | None = None
-    ) -> DataFrame:
+    # Writing
+
+    def replace(self, rows: DataFrame, *, expected_rows: int | None = None, built_from: str | None = None) -> DataFrame:
         """Replace all content and return it as stored. A wrong row count leaves the old content in place."""
-        before = self.manifest()
+        version = self.manifest().version + 1
         folders = self._write(rows)
         stored = self._scan(folders, rows.schema)
         if expected_rows is not None and (written := stored.count()) != expected_rows:
             raise RowCountError(f"{self.path}: wrote {written} rows instead of {expected_rows}")
-        self._publish(before, rows.schema, folders, built_from)
-        self._whole = {before.version + 1: stored}
+        self._publish(Manifest(version, rows.schema.jsonValue(), folders, built_from))
+        self._listed = {version: stored}
         return stored
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
@@ -112,19 +129,19 @@ class StoredTable:
         before = self.manifest()
         if before.schema and StructType.fromJson(before.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{self.path}: the columns have changed, so the table needs a full refresh")
-        kept = set(before.folders) - set(self._folders_on(before, dates))
-        self._publish(before, rows.schema, sorted(kept) + self._write(rows))
+        kept = set(before.folders) - set(before.folders_on(dates))
+        self._publish(Manifest(before.version + 1, rows.schema.jsonValue(), sorted(kept) + self._write(rows)))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows and keep all stored ones."""
         self.replace_dates(rows, ())
 
     def append_new(self, batch: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet. A key must always come with the same date."""
+        """Append, once each, the rows whose key is not stored yet. Rows with the same key must be copies."""
+        new = batch.distinct()
         if self.exists():
-            known = self.read(self.dates_in(batch))
-            batch = batch.join(known, list(key), "left_anti").select(*batch.columns)
-        self.append(batch)
+            new = new.join(self.read(self.dates_in(batch)), list(key), "left_anti").select(*batch.columns)
+        self.append(new)
 
     def upsert(
         self,
@@ -144,29 +161,35 @@ class StoredTable:
             self.append(batch if keep is None else batch.where(keep))
             return
         batch = materialize(batch)
-        key, batch_keys = list(key), batch.select(*key)
         inserted = batch if keep is None else batch.where(keep)
-        outdated = batch if self.date_column in key else self.read().join(batch_keys, key, "left_semi")
+        outdated = batch if self.date_column in key else self.read_matching(batch, key)
         dates = self.dates_in(outdated.unionByName(inserted))
         if not dates:
             return
-        stored = self.read(dates)
+        stored, keys = self.read(dates), batch.select(*key).distinct()
         if choose:
-            inserted = choose(stored.join(batch_keys, key, "left_semi").unionByName(inserted))
-        merged = stored.join(batch_keys, key, "left_anti").unionByName(inserted)
-        self.replace_dates(merged.select(*stored.columns), dates)
+            inserted = choose(lookup(stored, keys, key, "left_semi").unionByName(inserted))
+        self.replace_dates(lookup(stored, keys, key, "left_anti").unionByName(inserted), dates)
+
+    # Releasing and retiring
+
+    def candidate(self) -> StoredTable:
+        """A place to store and inspect new content that this table's readers don't see."""
+        return StoredTable(self.spark, self.path, self.date_column, "_candidates")
+
+    def release_candidate(self) -> None:
+        """Make the candidate's content this table's, without copying it."""
+        staged = self.candidate().manifest()
+        self._publish(Manifest(self.manifest().version + 1, staged.schema, staged.folders, staged.built_from))
 
     def superseded_loads(self) -> list[str]:
-        """Load folders that the newest manifest does not use, for a retention job to expire."""
-        live = {folder.partition("/")[0] for folder in self.manifest().folders}
+        """Load folders that neither the table nor its candidate uses now, for a retention job to expire."""
+        live = {folder.partition("/")[0] for table in (self, self.candidate()) for folder in table.manifest().folders}
         loads = Folder(self.spark, self.path).names("load=*")
         return [f"{self.path}/{load}" for load in loads if load not in live]
 
-    def _folders_on(self, manifest: Manifest, dates: Dates) -> list[str]:
-        wanted = {_NULL_PARTITION if day is None else day.isoformat() for day in dates}
-        return [folder for folder in manifest.folders if folder.rpartition("=")[2] in wanted]
-
     def _write(self, rows: DataFrame) -> list[str]:
+        # The letter keeps Spark from reading an id such as 1234e567 as a number.
         load = f"load=x{uuid4().hex}"
         if self.date_column is None:
             rows.write.parquet(f"{self.path}/{load}")
@@ -183,10 +206,7 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         # By default Spark starts one listing task per folder, which costs more than the listing itself.
         with defaulted(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
-            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
-    def _publish(
-        self, before: Manifest, schema: StructType, folders: list[str], built_from: str | None = None
-    ) -> None:
-        manifest = Manifest(before.version + 1, schema.jsonValue(), folders, built_from)
+    def _publish(self, manifest: Manifest) -> None:
         self._manifests.create_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))

@@ -14,7 +14,7 @@ from deskmart.models.catalog import Models
 from deskmart.operators.joins import with_totals
 from deskmart.sources.schemas import SCHEMAS
 from deskmart.storage.files import Folder
-from deskmart.storage.scratch import materialize
+from deskmart.storage.scratch import materialize, scratch_scope
 from deskmart.storage.table import no_rows
 
 FILES_PER_BATCH_SETTING = "spark.deskmart.filesPerBatch"
@@ -31,7 +31,7 @@ def read_feed(models: Models, name: str) -> DataFrame:
     else:
         folder = _replayed(models, name)
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, None) or max(
-        math.ceil(len(folder.names("*.parquet")) / _BATCHES), 1
+        math.ceil(len(folder.names("[^_.]*")) / _BATCHES), 1
     )
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
@@ -64,10 +64,15 @@ def run_stream(
     """
     spark = models.spark
     checkpoint = Folder(spark, f"{models.warehouse.folder}/checkpoints/{job}")
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(spark):
+            apply(materialize(batch, spark))
+
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint.path)
-        .foreachBatch(lambda batch, _: apply(materialize(batch, spark)))
+        .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
     )

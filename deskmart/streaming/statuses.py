@@ -46,8 +46,8 @@ def stream_status_ingest(spark: SparkSession, source_dir: str, warehouse_dir: st
     def apply(changes: DataFrame) -> None:
         run_together(
             spark,
-            lambda: accepted.append_new(changes.where(is_known).distinct(), ["change_id"]),
-            lambda: quarantine.append_new(changes.where(~is_known).distinct(), ["change_id"]),
+            lambda: accepted.append_new(changes.where(is_known), ["change_id"]),
+            lambda: quarantine.append_new(changes.where(~is_known), ["change_id"]),
         )
 
     run_stream(models, "status_ingest", marked.drop("received_at"), apply)
@@ -72,7 +72,7 @@ def stream_ticket_state(spark: SparkSession, source_dir: str, warehouse_dir: str
 def stream_sla_alerts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Page for each ticket that stays open for over four hours without a first response.
 
-    The clock is the latest change seen. Each batch reviews its own tickets and those still within their
+    The clock is the latest change seen. Each batch checks its own tickets and those still within their
     deadline, so a ticket on which nothing more happens is alerted too. A timely response that arrives
     late withdraws the alert.
     """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +81,12 @@ def stream_coverage_alerts(spark: SparkSession, source_dir: str, warehouse_dir:
             "ticket_id", "updated_at", "investor_id", day_of("updated_at").alias("feed_date")
         )
         first_versions.upsert(matched, ["ticket_id"], choose=earliest)
-        rates = match_rates(first_versions.read(), "feed_date")
+        # A ticket only ever moves to an earlier day, so the days before the batch's first are settled.
+        first_day = versions.agg(day_of(F.min("updated_at"))).first()[0] or date.max
+        unsettled = first_versions.read([day for day in first_versions.dates() if day >= first_day])
+        rates = match_rates(unsettled, "feed_date")
+        if coverage.exists():
+            rates = rates.unionByName(coverage.read().where(F.col("feed_date") < first_day).drop("alert"))
         days = coverage.replace(rates.withColumn("alert", F.col("matched_pct") < MIN_MATCHED_PERCENT))
         warehouse.post_alerts("live_coverage", NOTIFY, days.where("alert"))
 

@@ -19,7 +19,7 @@ from tests.made_up import awkward_tables, write_sources
 def spark() -> Iterator[SparkSession]:
     # On tables this small the optimising compiler costs more time than it saves.
     quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    session = local_session(settings={"spark.driver.extraJavaOptions": quick_start, "spark.sql.shuffle.partitions": "8"})
+    session = local_session("*", {"spark.driver.extraJavaOptions": quick_start, "spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -35,7 +36,7 @@ def write_sources(folder: Path, **tables: Rows | None) -> str:
     return str(folder)
 
 
-def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A frame from tuples and space-separated column names."""
     table = pa.table(dict(zip(columns.split(), map(list, zip(*rows)))))
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
@@ -96,7 +97,8 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         return [dict(zip(SCHEMAS[name].names, row)) for row in values]
 
     def key(prefix: str, count: int) -> str | None:
-        return pick([f"{prefix}0", f"{prefix}{chance.randrange(count + 1)}", pick([None, *[f"{prefix}{n}" for n in range(count)]])])
+        hot, maybe_dangling = f"{prefix}0", f"{prefix}{chance.randrange(count + 1)}"
+        return pick([hot, maybe_dangling, pick([None, *[f"{prefix}{number}" for number in range(count)]])])
 
     def moment(days: list[date] = _DAYS) -> datetime:
         return datetime.combine(pick(days), pick(_TIMES))
@@ -110,7 +112,8 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
 
     def ticket(ticket_id: int) -> tuple:
         created, name = sometimes(moment()), pick(_NAMES)
-        took = pick([None, timedelta(0), timedelta(hours=-3), timedelta(days=400), timedelta(minutes=chance.randrange(9000))])
+        ordinary = timedelta(minutes=chance.randrange(9000))
+        took = pick([None, timedelta(0), timedelta(hours=-3), timedelta(days=400), ordinary])
         email = pick(["desk@firm.example", address(30), pick([address(90), f"rm{chance.randrange(6)}@firm.example"])])
         subject = sometimes(f" re: {pick(_NAMES)}{pick(['', 's', ', ', ' and '])}{pick(['', *_NAMES])}")
         typed = name and pick(_TITLES) + name + pick(["", "", "x"])
@@ -170,8 +173,8 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
             for number, name in enumerate(_PARTNER_NAMES)
         ],
         "relationship_managers": [
-            (f"m{number}", key("p", 4), " Sam", " Desk@firm.example" if number < 2 else sometimes(f"rm{number}@firm.example"))
-            for number in range(8)
+            (f"m{n}", key("p", 4), " Sam", " Desk@firm.example" if n < 2 else sometimes(f"rm{n}@firm.example"))
+            for n in range(8)
         ],
         "fund_closes": [
             (

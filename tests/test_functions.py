@@ -88,7 +88,11 @@ def test_local_hour_rounds_halves_away_from_zero(check):
 
 
 def test_hours_ignore_daylight_saving_in_the_session_zone(check):
-    check(clock.hours_between, (at("03-09 01:30"), at("03-09 03:00"), 1.5), (at("03-09 02:30"), at("03-09 02:00"), -0.5))
+    check(
+        clock.hours_between,
+        (at("03-09 01:30"), at("03-09 03:00"), 1.5),
+        (at("03-09 02:30"), at("03-09 02:00"), -0.5),
+    )
 
 
 def test_business_hours_skip_nights_and_weekends(check):

@@ -93,25 +93,26 @@ def test_a_huge_group_and_a_member_of_all_groups_are_never_squared(spark):
     assert as_tuples(found.select("a", "b", "shared")) == [("7", "8", 2), ("7", "anchor", 2)]
 
 
-def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+def test_components_of_a_long_chain_take_few_iterations(spark, monkeypatch):
     chain = [(node, node + 1) for node in range(3000)]
     star = [(5000, leaf) for leaf in range(4000, 4500)]
     graph = graphs.Graph.of(frame(spark, "src dst", [*chain, *star, (9000, 9001), (9500, 9500)]))
-    rounds = []
+    iterations = []
     compose = graphs.composed
-    monkeypatch.setattr(graphs, "composed", lambda merges: rounds.extend(merges) or compose(merges))
+    monkeypatch.setattr(graphs, "composed", lambda merges: iterations.extend(merges) or compose(merges))
     found = graph.named_groups(graphs.connected_components(graph.edges))
     assert as_dict(found.groupBy("group", "size").count(), "group", "size", "count") == {
         0: (3001, 3001),
         4000: (501, 501),
         9000: (2, 2),
     }
-    assert len(rounds) <= 16
+    assert len(iterations) <= 16
 
 
 def test_louvain_finds_planted_communities_despite_noise(spark):
     chance = random.Random(8)
-    edges = [(a, b, 2) for a, b in combinations(range(200), 2) if chance.random() < (0.3 if a // 25 == b // 25 else 0.02)]
+    pairs = combinations(range(200), 2)
+    edges = [(a, b, 2) for a, b in pairs if chance.random() < (0.3 if a // 25 == b // 25 else 0.02)]
     graph = graphs.Graph.of(frame(spark, "src dst weight", edges))
     assert_good_communities(edges, as_dict(graph.named_groups(louvain(graph.edges)), "node", "group", "size"))
 

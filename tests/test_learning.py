@@ -71,7 +71,8 @@ def test_resolution_times_beat_the_median_without_seeing_outcomes(spark, sample_
         return (np.log1p(hours) - np.log1p(later.resolution_hours)).abs().mean()
 
     assert predicted.keys() == set(fact[fact.created_at >= CUTOFF].ticket_id)
-    assert error(later.ticket_id.map(predicted)) <= 0.85 * error(timed[timed.resolved_at < CUTOFF].resolution_hours.median())
+    usual = timed[timed.resolved_at < CUTOFF].resolution_hours.median()
+    assert error(later.ticket_id.map(predicted)) <= 0.85 * error(usual)
 
     blind = with_changed_tickets(lambda t: t | {"status": None, "resolved_at": None} if created_from(t, CUTOFF) else t)
     assert as_dict(learned_resolution_time(spark, blind), "ticket_id", "predicted_hours") == pytest.approx(predicted)

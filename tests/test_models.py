@@ -11,16 +11,23 @@ from tests.made_up import at, write_sources
 
 
 def test_own_email_beats_manager_email_beats_name_and_the_newest_profile_wins(spark, tmp_path):
+    managed = {"relationship_manager_id": "m1"}
     investors = [
         {"investor_id": "old", "email": "a@x.example", "full_name": "Ada Lorn", "created_at": at("01-01 00:00")},
-        {"investor_id": "new", "email": " A@x.example", "created_at": at("02-01 00:00"), "relationship_manager_id": "m1"},
-        {"investor_id": "undated2", "relationship_manager_id": "m1"},
+        {"investor_id": "new", "email": " A@x.example", "created_at": at("02-01 00:00"), **managed},
+        {"investor_id": "undated2", **managed},
         {"investor_id": "undated1", "relationship_manager_id": " m1 "},
         {"investor_id": "client", "relationship_manager_id": "m2"},
         {"investor_id": "orphan", "full_name": "Bo Li", "relationship_manager_id": "gone"},
     ]
     managers = [{"rm_id": "m1", "email": "desk@x.example"}, {"rm_id": "m2", "email": "a@x.example"}]
-    requesters = [("a@X.example", "Bo Li"), ("desk@x.example", "Bo Li"), (None, "dr. ADA LORN"), ("?", "Bo Li"), (None, None)]
+    requesters = [
+        ("a@X.example", "Bo Li"),
+        ("desk@x.example", "Bo Li"),
+        (None, "dr. ADA LORN"),
+        ("?", "Bo Li"),
+        (None, None),
+    ]
     tickets = [{"ticket_id": n, "requester_email": e, "requester_name": name} for n, (e, name) in enumerate(requesters)]
     folder = write_sources(tmp_path, tickets=tickets, investors=investors, relationship_managers=managers)
     resolved = views.resolve_requesters(spark, folder)
@@ -57,11 +64,12 @@ def test_the_label_only_counts_where_the_entity_gives_no_partner(spark, tmp_path
     folder = write_sources(
         tmp_path,
         partners=[{"partner_id": "p1", "partner_name": "Oak Row", "partner_type": "family_office"}],
-        entities=[{"entity_id": "e1", "partner_id": "p1"}, {"entity_id": "e2", "partner_id": "gone"}, {"entity_id": "e3"}],
+        entities=[{"entity_id": f"e{n}", "partner_id": key} for n, key in enumerate(["p1", "gone", None], 1)],
         investors=[{"investor_id": f"i{n}", "email": f"{n}", "entity_id": f"e{n}"} for n in (1, 2, 3, 4)],
         tickets=[{"ticket_id": n, "requester_email": f"{n}", "partner_label": "oak"} for n in (1, 2, 3, 4)],
     )
-    assert as_dict(Models(spark, folder).fact(), "ticket_id", "entity_id", "partner_id", "partner_name", "partner_type") == {
+    fact = Models(spark, folder).fact()
+    assert as_dict(fact, "ticket_id", "entity_id", "partner_id", "partner_name", "partner_type") == {
         1: ("e1", "p1", "Oak Row", "family_office"),
         2: ("e2", "gone", None, None),
         3: ("e3", "p1", "Oak Row", None),
@@ -71,12 +79,12 @@ def test_the_label_only_counts_where_the_entity_gives_no_partner(spark, tmp_path
 
 def test_every_day_takes_the_nearest_close_and_ties_go_to_the_earlier(spark, tmp_path):
     close_days = {"a": 0, "b": 0, "c": 1, "d": 11, "e": 22, "f": 82, "g": 143, "h": 205}
-    first = date(2025, 1, 20)
+    first, cancelled = date(2025, 1, 20), {"close_status": "cancelled"}
     folder = write_sources(
         tmp_path,
         partners=[{"partner_id": "p1", "partner_name": "Oak Row"}],
         fund_closes=[
-            {"close_id": key, "partner_id": "p1", "scheduled_close_date": first + timedelta(day), "close_status": "cancelled"}
+            {"close_id": key, "partner_id": "p1", "scheduled_close_date": first + timedelta(day), **cancelled}
             for key, day in close_days.items()
         ],
         tickets=[
@@ -84,7 +92,10 @@ def test_every_day_takes_the_nearest_close_and_ties_go_to_the_earlier(spark, tmp
             for day in range(-40, 250)
         ],
     )
-    nearest = {day: min((abs(close - day), close - day, key) for key, close in close_days.items()) for day in range(-40, 250)}
+    nearest = {
+        day: min((abs(close - day), close - day, key) for key, close in close_days.items()) for day in range(-40, 250)
+    }
     assert as_dict(views.nearest_fund_close(spark, folder), "ticket_id", "days_to_close", "close_id") == {
         day: found[1:] for day, found in nearest.items() if found[0] <= 30
     }
+    assert views.nearest_fund_close(spark, folder, ignored_status="cancelled").isEmpty()

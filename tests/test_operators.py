@@ -105,7 +105,7 @@ def test_lookup_matches_nulls_only_on_request_and_across_integer_types(spark):
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(skew_spark):
-    rows = skew_spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    rows = skew_spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) as key")
     table = first_per_key(rows.withColumnRenamed("id", "first"), ["key"], ["first"])
     assert "skew=true" not in final_plan(rows.join(table, "key", "left").groupBy("key").max("first", "id"))
     assert "skew=true" in final_plan(lookup(rows, table, "key").groupBy("key").max("first", "id"))
@@ -114,7 +114,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(skew_spar
 def test_occurrences_equal_a_scan_of_every_pair(spark):
     chance = random.Random(5)
     texts, patterns = words(chance, "aé%", range(9), 40), words(chance, "aé%", range(5), 25)
-    found = occurrences(frame(spark, "text", list(zip(texts))), "text", frame(spark, "part", list(zip(patterns))), "part")
+    found = occurrences(frame(spark, "text", zip(texts)), "text", frame(spark, "part", zip(patterns)), "part")
     assert set(as_tuples(found.select("text", "part", "position"))) == {
         (text, part, start + 1)
         for text, part in product(texts, patterns)
@@ -157,6 +157,6 @@ def test_similar_strings_miss_no_pair(spark):
 
     right = words(chance, "abcя🙂", range(40), 70)
     left = sorted({edited(text) for text in right * 8})
-    found = similar_strings(frame(spark, "one", list(zip(left))), "one", frame(spark, "other", list(zip(right))), "other")
+    found = similar_strings(frame(spark, "one", zip(left)), "one", frame(spark, "other", zip(right)), "other")
     pairs = ((a, b, edit_distance(a, b)) for a, b in product(left, right) if abs(len(a) - len(b)) <= 2)
     assert as_tuples(found) == sorted((pair for pair in pairs if pair[2] <= 2), key=repr)

@@ -59,24 +59,24 @@ def test_heavy_requesters_are_exactly_those_above_the_share(spark, sample_dir, t
 
 def test_health_falls_with_recent_trouble_failed_kyc_and_no_commitments(spark, tmp_path):
     names = ["content", "troubled", "long_ago", "blocked", "idle"]
-    trouble = {"priority": "urgent", "status": "open"}
+    now, trouble = at("06-01 00:00"), {"priority": "urgent", "status": "open"}
     folder = write_sources(
         tmp_path,
         entities=[{"entity_id": name, "kyc_status": "failed" if name == "blocked" else "approved"} for name in names],
         investors=[{"investor_id": name, "email": name, "entity_id": name} for name in names],
         tickets=[
-            {"ticket_id": age + number, "requester_email": name, "created_at": at("06-01 00:00") - timedelta(age), **trouble}
+            {"ticket_id": age + number, "requester_email": name, "created_at": now - timedelta(age), **trouble}
             for name, age in (("troubled", 0), ("long_ago", 360))
             for number in range(8)
         ],
         commitments=2
         * [
-            {"commitment_id": number, "investor_id": name, "amount": 10, "committed_at": at("06-01 00:00")}
+            {"commitment_id": number, "investor_id": name, "amount": 10, "committed_at": now}
             for number, name in enumerate(names[:4] * 3)
         ],
     )
-    found = as_dict(investor_health_score(spark, folder), "investor_id", "health_score", "weakest_part", "committed_amount")
-    assert found == {
+    scores = investor_health_score(spark, folder)
+    assert as_dict(scores, "investor_id", "health_score", "weakest_part", "committed_amount") == {
         "content": (98.8, "commitment", 30),
         "long_ago": (88.0, "support", 30),
         "idle": (75.0, "commitment", 0),
@@ -86,10 +86,11 @@ def test_health_falls_with_recent_trouble_failed_kyc_and_no_commitments(spark, t
 
 
 def test_supplied_wealth_sets_the_expected_investors(spark, tmp_path):
+    homes = ["RIC"] * 10 + ["POO", "UNK"] * 90
     folder = write_sources(
         tmp_path,
         countries=[{"cca3": code, "common_name": code} for code in ("RIC", "POO", "UNK")],
-        investors=[{"investor_id": str(n), "country": code} for n, code in enumerate(["RIC"] * 10 + ["POO", "UNK"] * 90)],
+        investors=[{"investor_id": str(n), "country": code} for n, code in enumerate(homes)],
         country_wealth=[{"cca3": "ric", "addressable_wealth": 3e9}, {"cca3": "POO", "addressable_wealth": 1e9}],
     )
     assert as_dict(market_penetration(spark, folder), "place_id", "expected_investors", "is_under_penetrated") == {

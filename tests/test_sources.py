@@ -48,7 +48,8 @@ def test_loaded_csv_serves_as_a_source_folder(spark, awkward_dir, tmp_path, ware
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_load_replaces_the_table_and_profiles_it(spark, tmp_path, warehouse_dir, line_end):
     def load(*lines: str) -> dict:
-        (tmp_path / "partners.csv").write_bytes(line_end.join(["partner_id,partner_name,partner_type", *lines, ""]).encode())
+        text = line_end.join(["partner_id,partner_name,partner_type", *lines, ""])
+        (tmp_path / "partners.csv").write_bytes(text.encode())
         profile = load_csv_sources(spark, str(tmp_path), warehouse_dir, ["partners"])
         return as_dict(profile, "column_name", "row_count", "null_count", "distinct_count", "total_chars")
 
@@ -86,7 +87,12 @@ def test_missing_columns_and_wrong_types_are_named(spark, tmp_path):
 
 def test_export_lines_are_typed_or_set_aside_with_their_reason(spark, tmp_path, warehouse_dir):
     # Made-up records; all but the first are deliberately corrupted.
-    lines = ['7,,"Lorn, ""A""",x\\,NA,"",2024-02-29 10:00:00,,,', '7,a"b,,,,,,,,', "x,,,,,,bad,,,", "7,,,,,,2025-02-29 10:00:00,,,"]
+    lines = [
+        '7,,"Lorn, ""A""",x\\,NA,"",2024-02-29 10:00:00,,,',
+        '7,a"b,,,,,,,,',
+        "x,,,,,,bad,,,",
+        "7,,,,,,2025-02-29 10:00:00,,,",
+    ]
     rows = [{"line_id": number, "file_name": "f.csv", "line_text": line} for number, line in enumerate([*lines, ""])]
     loaded = load_ticket_export(spark, write_sources(tmp_path / "in", ticket_export_lines=rows), warehouse_dir)
     assert as_dict(loaded, "line_id", "reject_reason", "requester_name", "subject", "status", "priority") == {

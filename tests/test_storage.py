@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskmart.operators.joins import last_per_key
 from deskmart.session import defaulted
 from deskmart.storage.scratch import materialize, shared_folder
-from deskmart.storage.table import RowCountError, StoredTable
+from deskmart.storage.table import Manifest, RowCountError, StoredTable
 from tests.comparison import as_dict
 from tests.made_up import frame
 
@@ -47,7 +47,8 @@ def test_an_upsert_moves_keys_between_dates_and_leaves_other_dates_alone(spark,
 
 
 def test_an_upsert_can_prefer_stored_rows_or_only_delete(spark, table):
-    table.upsert(rows(spark, {1: (WED, "A"), 2: (MON, "z")}), ["id"], choose=lambda r: last_per_key(r, ["id"], ["value"]))
+    batch = rows(spark, {1: (WED, "A"), 2: (MON, "z")})
+    table.upsert(batch, ["id"], choose=lambda both: last_per_key(both, ["id"], ["value"]))
     table.upsert(rows(spark, {3: (WED, "gone"), 6: (WED, "f")}), ["id"], keep=F.col("value") != "gone")
     assert content(table) == {1: (MON, "a"), 2: (MON, "z"), 4: (None, "d"), 6: (WED, "f")}
 
@@ -96,7 +97,7 @@ def test_a_second_writer_cannot_overwrite_a_published_version(spark, table):
     outdated = table.manifest()
     table.append(rows(spark, {8: (MON, "h")}))
     with pytest.raises(FileExistsError):
-        table._publish(outdated, table.read().schema, [])
+        table._publish(Manifest(outdated.version + 1))
 
 
 def test_an_empty_table_keeps_its_columns(spark, table):

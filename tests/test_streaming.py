@@ -72,9 +72,11 @@ def test_a_late_first_version_moves_the_ticket_and_its_alert(spark, tmp_path, wa
     source_dir = write_sources(tmp_path / "sources", investors=investors, **dict.fromkeys(FEEDS))
 
     def alerts_after(email: str, moment: str) -> list[tuple]:
-        deliver(source_dir, "ticket_updates", [{"ticket_id": 1, "requester_email": email, "updated_at": at(moment)}] * 2)
+        version = {"ticket_id": 1, "requester_email": email, "updated_at": at(moment)}
+        deliver(source_dir, "ticket_updates", [version, version])
         stream_coverage_alerts(spark, source_dir, warehouse_dir)
-        return as_tuples(Warehouse(spark, warehouse_dir).table("alerts", "live_coverage").read().select("tickets", "tier"))
+        alerts = Warehouse(spark, warehouse_dir).table("alerts", "live_coverage").read()
+        return as_tuples(alerts.select("tickets", "tier"))
 
     assert alerts_after("stranger@x.example", "06-16 10:00") == [(1, "P2")]
     assert alerts_after("ada@x.example", "06-15 10:00") == []
