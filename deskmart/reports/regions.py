@@ -93,9 +93,9 @@ def committed_capital_by_region(spark: SparkSession, source_dir: str) -> DataFra
 def market_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare each country's investors with the number that its addressable wealth suggests.
 
-    With a `country_wealth` source, all investors are expected to spread in proportion to wealth. Without
-    one, the countries of a region are taken to be equally wealthy, and each is compared with that peer
-    group; `wealth_basis` says which was used.
+    With a `country_wealth` source, investors are expected to spread in proportion to wealth. Without one,
+    the countries of a region are taken to be equally wealthy, and each is compared with the region's median
+    country; `wealth_basis` says which was used. The windows hold one row per country.
     """
     models = Models(spark, source_dir)
     spellings = models.investors.groupBy("country").agg(F.count("*").alias("investors"))
@@ -108,21 +108,19 @@ def market_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
     if "country_wealth" in models.sources:
         figures = models.sources["country_wealth"].where(F.col("addressable_wealth") > 0)
         wealth = figures.groupBy(F.upper(F.trim("cca3")).alias("cca3")).agg(F.max("addressable_wealth").alias("wealth"))
-        markets = countries.join(wealth, "cca3", "left").withColumn("peers", F.col("wealth").isNotNull())
-        basis = "supplied"
+        countries = countries.join(wealth, "cca3", "left")
+        measured = Window.partitionBy(F.col("wealth").isNotNull())
+        share_of_wealth = ratio("wealth", F.sum("wealth").over(measured))
+        basis, expected = "supplied", F.sum("investors").over(measured) * share_of_wealth
     else:
-        markets = countries.withColumns({"wealth": F.lit(1.0), "peers": F.col("region")})
-        basis = "regional_peers"
+        basis, expected = "regional_peers", F.median("investors").over(Window.partitionBy("region"))
 
-    # One row per country, so these windows are small.
-    peers = Window.partitionBy("peers")
-    expected = F.sum("investors").over(peers) * ratio("wealth", F.sum("wealth").over(peers))
     shortfall = F.col("expected_investors") - F.col("investors")
     index = ratio("investors", "expected_investors")
     is_low = (index < UNDER_PENETRATION_INDEX) & (
         shortfall > UNDER_PENETRATION_DEVIATIONS * F.sqrt("expected_investors")
     )
-    return markets.withColumn("expected_investors", expected).select(
+    return countries.withColumn("expected_investors", expected).select(
         F.col("cca3").alias("place_id"),
         F.col("common_name").alias("country"),
         "region",

@@ -6,7 +6,7 @@ with counted as (
         (select count(*) from placed_investors i where i.place_id = cca3) as investors
     from clean_countries
 ),
-compared as (select *, avg(investors) over (partition by region) as expected_investors from counted)
+compared as (select *, median(investors) over (partition by region) as expected_investors from counted)
 select
     *, expected_investors - investors as investor_shortfall,
     investors / nullif(expected_investors, 0) as penetration_index,
