@@ -13,6 +13,10 @@ OFFICE_OPENS = 9
 OFFICE_CLOSES = 18
 WORKDAYS_PER_WEEK = 5
 
+# English names, whatever the locale.
+WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+MONTHS = "January February March April May June July August September October November December".split()
+
 _SECONDS_PER_HOUR = 3600
 _A_MONDAY = date(1970, 1, 5)
 _UTC_OFFSET = r"\AUTC([+-])([0-9]{1,2}):([0-9]{1,2})\z"
@@ -33,6 +37,16 @@ def week_start(moment: ColumnOrName) -> Column:
     return F.trunc(day_of(moment), "week")
 
 
+def weekday_name(day: ColumnOrName) -> Column:
+    """The full name of a date's weekday."""
+    return F.get(F.lit(WEEKDAYS), F.weekday(day))
+
+
+def month_name(day: ColumnOrName) -> Column:
+    """The full name of a date's month."""
+    return F.get(F.lit(MONTHS), F.month(day) - 1)
+
+
 def is_weekend(moment: ColumnOrName) -> Column:
     """Whether a timestamp or date falls on a Saturday or Sunday."""
     return F.weekday(day_of(moment)) >= WORKDAYS_PER_WEEK

@@ -1,23 +1,25 @@
 """Communities of connected investors who contact support about the same things.
 
-Two investors are neighbours if they co-invest or share an entity, and their topic mixes are alike. A large
-entity would make all its investors pairs. So investors with the same entity and the same mix form one
-*circle*: they have the same neighbours within the entity, and circles are compared and vote as a whole.
+Two investors are neighbours if they co-invest or share an entity, and their mixes of topics are alike.
+Neighbours are listed as links, except within a large entity, which would make all its investors pairs.
+There, investors with the same mix form one *circle*. They have the same neighbours in the entity, so their
+votes are counted once per circle, by `alike_votes`.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.functions.numbers import added, or_zero
 from deskmart.functions.topics import ALL_TOPICS
 from deskmart.graph.co_investment import co_investments
 from deskmart.models.catalog import Models
 from deskmart.operators.graphs import both_ways
-from deskmart.operators.joins import first_per_key, lookup, tiled_join, with_totals
+from deskmart.operators.joins import first_per_key, lookup, with_totals
+from deskmart.operators.ordered import max_group_rows
+from deskmart.operators.similarity import alike, alike_votes
 from deskmart.session import run_together
 from deskmart.storage.scratch import materialize, materialize_all
 
@@ -25,15 +27,13 @@ MIN_TICKETS = 2
 PROPAGATION_ITERATIONS = 10
 
 
-class Neighbourhoods(NamedTuple):
-    """Who hears whose label."""
+class Network(NamedTuple):
+    """Who hears whose label. Everyone hears their own."""
 
-    members: DataFrame
-    """Each `investor_id` with its `circle`, which is named after its smallest investor."""
-    alike_circles: DataFrame
-    """Each `circle` with every alike circle of its entity, itself included, as `heard`."""
-    co_investors: DataFrame
-    """Each `investor_id` and its `circle` with every alike co-investor outside its entity, as `heard`."""
+    links: DataFrame
+    """Each `investor_id` and its `circle`, if any, with an investor `heard` directly."""
+    crowd: DataFrame | None
+    """The investors of large entities with `entity_id`, `pattern` and `circle`; None if there are none."""
 
 
 def support_pattern_communities(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -42,10 +42,15 @@ def support_pattern_communities(spark: SparkSession, source_dir: str, warehouse_
     members, pairs = run_together(
         spark, lambda: _members(models), lambda: materialize(co_investments(models.sources).select("src", "dst"))
     )
-    network = _neighbourhoods(members, pairs)
-    labels = _propagate(network).select("investor_id", F.col("label").alias("community_id"))
-    communities = with_totals(labels, ["community_id"], community_size=F.count("*"))
-    return _neighbour_counts(network).join(communities, "investor_id")
+    links, crowd = materialize_all(_links(members, pairs), members.dropna(subset="circle"))
+    network = Network(links, None if crowd.isEmpty() else crowd)
+
+    # If all hold the same label, its votes are the investor's own and one per neighbour.
+    unanimous = _votes(network, members.select("investor_id", F.lit("").alias("label")))
+    neighbours = unanimous.select("investor_id", (F.col("votes") - 1).alias("neighbours"))
+    labels = _propagate(network, members.select("investor_id", F.col("investor_id").alias("label")))
+    communities = with_totals(labels.toDF("investor_id", "community_id"), ["community_id"], community_size=F.count("*"))
+    return neighbours.join(communities, "investor_id")
 
 
 def _members(models: Models) -> DataFrame:
@@ -57,85 +62,75 @@ def _members(models: Models) -> DataFrame:
         .agg(pattern.alias("pattern"), F.count("*").alias("tickets"))
         .where(F.col("tickets") >= MIN_TICKETS)
         .join(models.investor_entities.select("investor_id", "entity_id"), "investor_id")
+        .drop("tickets")
     )
-    circles = investors.groupBy("entity_id", "pattern").agg(F.min("investor_id").alias("circle"))
-    in_circles = lookup(investors.drop("tickets"), circles, ["entity_id", "pattern"])
-    return materialize(in_circles.withColumn("circle", F.coalesce("circle", "investor_id")))
-
-
-def _alike(one: str, other: str) -> Column:
-    """Whether the cosine of two patterns is at least one half: 4 (a·b)² >= |a|² |b|², in whole numbers."""
-
-    def dot(a: str, b: str, data_type: str) -> Column:
-        return added(F.col(a)[i].cast(data_type) * F.col(b)[i].cast(data_type) for i in range(len(ALL_TOPICS)))
-
-    def sides(data_type: str) -> tuple[Column, Column]:
-        product = dot(one, other, data_type)
-        return 4 * product * product, dot(one, one, data_type) * dot(other, other, data_type)
-
-    # Doubles hold these products exactly up to 2**53. Only a near tie beyond that needs decimals.
-    (left, right), (exact_left, exact_right) = sides("double"), sides("decimal(18,0)")
-    is_clear = (right < 2**52) | (F.abs(left - right) > right * 1e-9)
-    return F.when(is_clear, left >= right).otherwise(exact_left >= exact_right)
+    # An entity is large if it has more pairs than one task should take.
+    large = investors.groupBy("entity_id").count().where(F.pow("count", 2) > max_group_rows(investors))
+    circles = (
+        lookup(investors, large, "entity_id", "left_semi")
+        .groupBy("entity_id", "pattern")
+        .agg(F.min("investor_id").alias("circle"))
+    )
+    return materialize(lookup(investors, circles, ["entity_id", "pattern"]))
 
 
-def _neighbourhoods(members: DataFrame, pairs: DataFrame) -> Neighbourhoods:
-    circles = members.where(F.col("investor_id") == F.col("circle")).drop("investor_id")
-    in_entities = circles.dropna(subset="entity_id")
-    others = in_entities.withColumnsRenamed({"circle": "heard", "pattern": "heard_pattern"})
-    alike_circles = (
-        tiled_join(in_entities, others, ["entity_id"])
-        .where((F.col("circle") != F.col("heard")) & _alike("pattern", "heard_pattern"))
-        .select("circle", "heard")
-        .union(circles.select("circle", "circle"))
-    )
-    speakers = members.select("investor_id", F.struct("entity_id", "pattern").alias("speaker"))
+def _links(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The alike neighbours that are not counted through a circle."""
+    speaker = F.struct(*members.columns).alias("speaker")
+    outside_circles = members.where(F.col("circle").isNull())
+    mates = outside_circles.join(outside_circles.select("entity_id", speaker), "entity_id")
+    loners = members.where(F.col("entity_id").isNull()).select("*", speaker)
     co_investors = (
         both_ways(pairs)
         .toDF("investor_id", "heard")
         .transform(lookup, members, "investor_id", "inner")
-        .transform(lookup, speakers, {"investor_id": "heard"}, "inner")
+        .transform(lookup, members.select("investor_id", speaker), {"investor_id": "heard"}, "inner")
         .where(F.coalesce(F.col("entity_id") != F.col("speaker.entity_id"), F.lit(True)))
-        .where(_alike("pattern", "speaker.pattern"))
-        .select("investor_id", "circle", "heard")
+        .drop("heard")
+    )
+    return (
+        mates.unionByName(co_investors)
+        .where(alike("pattern", "speaker.pattern", len(ALL_TOPICS)))
+        .unionByName(loners)
+        .select("investor_id", "circle", F.col("speaker.investor_id").alias("heard"))
     )
-    return Neighbourhoods(members.select("investor_id", "circle"), *materialize_all(alike_circles, co_investors))
-
-
-def _neighbour_counts(network: Neighbourhoods) -> DataFrame:
-    sizes = network.members.groupBy("circle").count()
-    reach = lookup(network.alike_circles, sizes, {"circle": "heard"}).groupBy("circle")
-    mates = reach.agg((F.sum("count") - 1).alias("mates"))
-    peers = network.co_investors.groupBy("investor_id").agg(F.count("*").alias("peers"))
-    counted = lookup(network.members, mates, "circle").join(peers, "investor_id", "left")
-    return counted.select("investor_id", (F.col("mates") + or_zero("peers")).alias("neighbours"))
 
 
-def _propagate(network: Neighbourhoods) -> DataFrame:
+def _propagate(network: Network, labels: DataFrame) -> DataFrame:
     """Each investor's `label` after all have repeatedly taken the most frequent one around them."""
-    labels = network.members.withColumn("label", F.col("investor_id"))
-    # At first every label has one vote, so of a circle's labels only the smallest, its name, can win.
-    ballots = labels.where(F.col("label") == F.col("circle")).select("circle", "label", F.lit(1).alias("count"))
-    for _ in range(PROPAGATION_ITERATIONS):
-        labels = materialize(_vote(network, labels, ballots))
-        ballots = labels.groupBy("circle", "label").count()
+    digest = 0
+    for iteration in range(PROPAGATION_ITERATIONS):
+        labels = materialize(_votes(network, labels, all_distinct=iteration == 0).drop("votes"))
+        # Once an iteration changes no label, no later one would.
+        before, digest = digest, labels.agg(F.bit_xor(F.xxhash64("investor_id", "label"))).first()[0]
+        if digest == before:
+            break
     return labels
 
 
-def _vote(network: Neighbourhoods, labels: DataFrame, ballots: DataFrame) -> DataFrame:
-    """One iteration. The winner is the favourite of the investor's circle or a label that a co-investor holds."""
+def _votes(network: Network, labels: DataFrame, all_distinct: bool = False) -> DataFrame:
+    """Each investor's winning `label` and its `votes`. If no two labels are equal, the smallest heard wins."""
     most_votes = [-F.col("votes"), "label"]
-    entity_votes = (
-        lookup(network.alike_circles, ballots, {"circle": "heard"}, "inner")
-        .groupBy("circle", "label")
-        .agg(F.sum("count").alias("votes"))
-    )
-    favourites = lookup(network.members, first_per_key(entity_votes, ["circle"], most_votes), "circle")
-    from_peers = (
-        lookup(network.co_investors, labels.drop("circle"), {"investor_id": "heard"})
+    candidates = (
+        lookup(network.links, labels, {"investor_id": "heard"})
         .groupBy("investor_id", "circle", "label")
-        .count()
-        .transform(lookup, entity_votes, ["circle", "label"])
-        .withColumn("votes", F.col("count") + or_zero("votes"))
+        .agg(F.count("*").alias("votes"))
     )
-    return first_per_key(favourites.unionByName(from_peers.drop("count")), ["investor_id"], most_votes).drop("votes")
+    if network.crowd is not None:
+        # The winner is the favourite of the investor's circle or a label that they also hear directly.
+        in_entity = materialize(_circle_votes(network.crowd, labels, all_distinct))
+        favourites = lookup(network.crowd, first_per_key(in_entity, ["circle"], most_votes), "circle")
+        candidates = (
+            lookup(candidates, in_entity.withColumnRenamed("votes", "more"), ["circle", "label"])
+            .withColumn("votes", F.col("votes") + F.coalesce("more", F.lit(0)))
+            .unionByName(favourites, allowMissingColumns=True)
+        )
+    return first_per_key(candidates.select("investor_id", "label", "votes"), ["investor_id"], most_votes)
+
+
+def _circle_votes(crowd: DataFrame, labels: DataFrame, smallest_only: bool) -> DataFrame:
+    investors = crowd.withColumnsRenamed({"entity_id": "group", "pattern": "vector"})
+    circles = investors.where(F.col("investor_id") == F.col("circle"))
+    ballots = investors.join(labels, "investor_id").groupBy("group", "vector", "label").agg(F.count("*").alias("votes"))
+    listeners = circles.select("group", "vector", F.col("circle").alias("listener"))
+    return alike_votes(listeners, ballots, smallest_only=smallest_only).withColumnRenamed("listener", "circle")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.functions.clock import is_weekend
+from deskmart.functions.clock import is_weekend, month_name, weekday_name
 from deskmart.models.closes import CLOSE_COLUMNS, with_nearest_close
 from deskmart.models.geography import GEOGRAPHY_COLUMNS, with_geography
 from deskmart.operators.joins import lookup
@@ -44,9 +44,9 @@ _REQUESTER_COLUMNS = (
     "has_relationship_manager",
 )
 _CALENDAR_COLUMNS = {
-    "created_day_of_week": lambda day: F.date_format(day, "EEEE"),
+    "created_day_of_week": weekday_name,
     "created_month": F.month,
-    "created_month_name": lambda day: F.date_format(day, "MMMM"),
+    "created_month_name": month_name,
     "created_quarter": F.quarter,
     "created_year": F.year,
     "created_on_weekend": is_weekend,

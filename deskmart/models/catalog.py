@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,13 +152,12 @@ class Models:
 
         Every later batch reuses them, and Spark knows their true size before it decides how to join them.
         """
-
-        def pin(name: str) -> None:
-            model = getattr(self, name)
-            setattr(self, name, model.materialized() if name == "directory" else materialize(model))
-
-        names = ["directory", "investor_context", *(["places", "close_spans"] if for_analysis else [])]
-        run_together(self.spark, *(partial(pin, name) for name in names))
+        steps = [lambda: self.directory.materialized(), lambda: materialize(self.investor_context)]
+        if for_analysis:
+            steps += [lambda: materialize(self.places), lambda: materialize(self.close_spans)]
+        self.directory, self.investor_context, *others = run_together(self.spark, *steps)
+        if for_analysis:
+            self.places, self.close_spans = others
 
     # Marts
 
@@ -188,6 +187,27 @@ class Models:
         stored = self.warehouse.analysis
         return fact_rows, stored.read() if stored.exists() else self.analysis_of(analysis.with_history(fact_rows))
 
+    def register_views(self) -> None:
+        """Make every model a temporary view, for questions in Spark SQL."""
+        fact_rows, analysis_rows = self.marts()
+        views = {
+            "clean_tickets": self.tickets,
+            "clean_investors": self.investors,
+            "clean_entities": self.entities,
+            "clean_partners": self.partners,
+            "clean_managers": self.managers,
+            "clean_fund_closes": self.closes,
+            "clean_countries": self.countries,
+            "enriched_investors": self.enriched_investors,
+            "enriched_fund_closes": self.enriched_closes,
+            "resolved_requesters": self.resolved_requesters,
+            "resolved_countries": self.resolved_countries,
+            "ticket_fact": fact_rows,
+            "ticket_analysis": analysis_rows,
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     # Parts of the marts, for reports that need only some of their columns
 
     def ticket_rows(self) -> DataFrame:

@@ -45,13 +45,19 @@ FACT_COLUMNS = (
 
 def investor_context(profiles: DataFrame) -> DataFrame:
     """What the fact shows of each investor, from clean investors with their entity and partner."""
-    named = profiles.withColumns(
-        {
-            "investor_name": F.col("full_name"),
-            "has_relationship_manager": F.col("relationship_manager_id").isNotNull(),
-        }
+    return profiles.select(
+        "investor_id",
+        F.col("full_name").alias("investor_name"),
+        "country",
+        F.col("relationship_manager_id").isNotNull().alias("has_relationship_manager"),
+        "entity_id",
+        "entity_name",
+        "entity_type",
+        "kyc_status",
+        "partner_id",
+        "partner_name",
+        "partner_type",
     )
-    return named.select(*(name for name in named.drop("created_at").columns if name in FACT_COLUMNS))
 
 
 def ticket_fact(

@@ -86,7 +86,7 @@ def country_coverage_gate(spark: SparkSession, source_dir: str, warehouse_dir: s
     released = blocking.isEmpty()
     if released:
         warehouse.analysis.release_candidate()
-    # One row per blocking name, or a single row without a name for a release.
-    decision = spark.range(int(released)).drop("id").unionByName(blocking, allowMissingColumns=True)
-    warehouse.table("quality", "country_gate").replace(decision.withColumn("released", F.lit(released)))
+    # The decision is stored with each blocking name; a release is one row without a name.
+    names = spark.range(1).drop("id").unionByName(blocking, allowMissingColumns=True) if released else blocking
+    warehouse.table("quality", "country_gate").replace(names.withColumn("released", F.lit(released)))
     return blocking

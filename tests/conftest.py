@@ -70,14 +70,14 @@ def skew_spark(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture
-def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+def stop_before_publishing(monkeypatch: pytest.MonkeyPatch, warehouse_dir: str) -> Callable[..., None]:
     """Arms a one-off failure just before a table's load, already written, would become visible."""
 
     def arm(table: str, after_loads: int = 0) -> None:
         publish, seen = StoredTable._publish, itertools.count()
 
         def failing(self: StoredTable, *arguments) -> None:
-            if self.path.endswith(table) and next(seen) == after_loads:
+            if self.path.startswith(warehouse_dir) and self.path.endswith(table) and next(seen) == after_loads:
                 raise InterruptedError("stopped for the test")
             publish(self, *arguments)
 

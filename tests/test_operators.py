@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deskmart.operators import ordered
+from deskmart.operators import ordered, similarity
 from deskmart.operators.edit_distance import similar_strings
 from deskmart.operators.joins import first_per_key, lookup
 from deskmart.operators.percentiles import distribution
@@ -160,3 +161,26 @@ def test_similar_strings_miss_no_pair(spark):
     found = similar_strings(frame(spark, "one", zip(left)), "one", frame(spark, "other", zip(right)), "other")
     pairs = ((a, b, edit_distance(a, b)) for a, b in product(left, right) if abs(len(a) - len(b)) <= 2)
     assert as_tuples(found) == sorted((pair for pair in pairs if pair[2] <= 2), key=repr)
+
+
+def test_alike_vectors_are_judged_exactly_by_the_expression_and_in_blocks(spark, monkeypatch):
+    def is_alike(a, b) -> bool:
+        a, b = np.array(a, object), np.array(b, object)
+        return 4 * (a @ b) ** 2 >= (a @ a) * (b @ b)
+
+    huge = 2**29
+    near_ties = [[huge, huge, 0, 0], [huge, 0, huge, 0], [huge, 0, huge, 1]]
+    vectors = [list(vector) for vector in product(range(3), repeat=4) if any(vector)] + near_ties
+    pairs = frame(spark, "a b", product(vectors, near_ties + vectors[:5]))
+    assert all(found == is_alike(a, b) for a, b, found in pairs.select("*", similarity.alike("a", "b", 4)).collect())
+
+    monkeypatch.setattr(similarity, "_BLOCK_ROWS", 20)
+    listeners = [(group, vector, f"{group}{number}") for number, vector in enumerate(vectors) for group in "gh"]
+    ballots = [("g", vector, f"label{number % 7}", number + 1) for number, vector in enumerate(vectors)]
+    expected = Counter()
+    for (group, ear, listener), (own_group, voice, label, votes) in product(listeners, ballots):
+        expected[listener, label] += votes * (group == own_group and is_alike(ear, voice))
+    found = similarity.alike_votes(
+        frame(spark, "group vector listener", listeners), frame(spark, "group vector label votes", ballots)
+    )
+    assert {(listener, label): votes for listener, label, votes in found.collect()} == +expected

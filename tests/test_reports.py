@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from deskmart.jobs import all_jobs
+from deskmart.models.catalog import Models
 from deskmart.plans.marts import build_ticket_analysis
 from deskmart.quality.column_checks import accepted_values, between, check_model
 from deskmart.reports import sketches
@@ -139,3 +140,10 @@ def marts_without_tickets(spark, tmp_path_factory, awkward_dir) -> tuple[str, st
 )
 def test_reports_read_the_stored_marts(spark, awkward_dir, marts_without_tickets, name):
     assert_same_rows(all_jobs()[name](spark, *marts_without_tickets), run_sql(sql_definition(name), awkward_dir))
+
+
+def test_models_can_be_queried_in_spark_sql(spark, awkward_dir, marts_without_tickets):
+    session = spark.newSession()
+    Models(session, *marts_without_tickets).register_views()
+    assert_same_rows(session.sql("from ticket_fact"), run_sql(sql_definition("build_ticket_fact"), awkward_dir))
+    assert session.sql("select count(*) from enriched_investors").first()[0] == 60
