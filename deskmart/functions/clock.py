@@ -18,6 +18,7 @@ WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 MONTHS = "January February March April May June July August September October November December".split()
 
 _SECONDS_PER_HOUR = 3600
+_EPOCH = date(1970, 1, 1)
 _A_MONDAY = date(1970, 1, 5)
 _UTC_OFFSET = r"\AUTC([+-])([0-9]{1,2}):([0-9]{1,2})\z"
 
@@ -69,7 +70,17 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def latest_first(moment: ColumnOrName) -> Column:
     """An ascending sort key that puts null first and then later moments before earlier ones."""
-    return midnight(F.lit(_A_MONDAY)) - column(moment)
+    return midnight(F.lit(_EPOCH)) - column(moment)
+
+
+def as_instant(moment: ColumnOrName) -> Column:
+    """A zone-less UTC timestamp as Spark's zoned type, the only one that can carry a watermark."""
+    return F.timestamp_seconds(seconds_between(midnight(F.lit(_EPOCH)), moment))
+
+
+def from_instant(instant: ColumnOrName) -> Column:
+    """The zone-less UTC timestamp of an instant, in whole seconds."""
+    return midnight(F.lit(_EPOCH)) + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
 def utc_offset_hours(zone: ColumnOrName) -> Column:

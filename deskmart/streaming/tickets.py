@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.functions.clock import day_of
+from deskmart.functions.clock import as_instant, day_of, from_instant
 from deskmart.models import staging
 from deskmart.models.catalog import Models
 from deskmart.models.versions import latest_versions
@@ -20,7 +20,7 @@ from deskmart.streaming.feeds import read_feed, run_stream
 
 SPAN, SPAN_STEP = "1 hour", "15 minutes"
 
-# State that no watermark trims is kept on the executors' disks, and checkpointed as changes only.
+# Large state is kept on the executors' disks, and checkpointed as changes only.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,18 +42,28 @@ def stream_ticket_fact(spark: SparkSession, source_dir: str, warehouse_dir: str
     return fact.read()
 
 
-def stream_topic_activity(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep live counts of ticket updates per topic category, over one-hour spans every quarter hour."""
+def stream_topic_activity(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, max_delay_days: int | None = None
+) -> DataFrame:
+    """Keep live counts of ticket updates per topic category, over one-hour spans every quarter hour.
+
+    No update is ever too late to count, so the state grows with the feed. If the feed guarantees a greatest
+    delay, `max_delay_days` sets a watermark that lets older state go.
+    """
     models = Models(spark, source_dir, warehouse_dir)
     activity = models.warehouse.table("live", "topic_activity", "span_date")
     key = ["span_start", "topic_category", "span_date"]
+    versions = staging.tickets(read_feed(models, "ticket_updates")).select(
+        "ticket_id", as_instant("updated_at").alias("made_at"), "topic_category", "priority"
+    )
+    if max_delay_days is not None:
+        versions = versions.withWatermark("made_at", f"{max_delay_days} days")
     counts = (
-        staging.tickets(read_feed(models, "ticket_updates"))
-        .select("ticket_id", "updated_at", "topic_category", "priority")
-        .dropDuplicates(["ticket_id", "updated_at"])
-        .groupBy(F.window("updated_at", SPAN, SPAN_STEP), "topic_category")
+        versions.dropDuplicates(["ticket_id", "made_at"])
+        .groupBy(F.window("made_at", SPAN, SPAN_STEP), "topic_category")
         .agg(F.count("*").alias("updates"), F.count_if(F.col("priority") == "urgent").alias("urgent_updates"))
-        .withColumns({"span_start": F.col("window.start"), "span_date": day_of("window.start")})
+        .withColumn("span_start", from_instant("window.start"))
+        .withColumn("span_date", day_of("span_start"))
         .select(*key, "updates", "urgent_updates")
     )
     with defaulted(spark, _STATE_ON_DISK):

@@ -5,10 +5,13 @@ from __future__ import annotations
 import itertools
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from deskmart.jobs import all_jobs
 from deskmart.operators.ordered import MAX_GROUP_ROWS_SETTING
 from deskmart.session import local_session
 from deskmart.storage.table import StoredTable
@@ -84,3 +87,34 @@ def stop_before_publishing(monkeypatch: pytest.MonkeyPatch, warehouse_dir: str)
         monkeypatch.setattr(StoredTable, "_publish", failing)
 
     return arm
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
+    """Starts the queries of all selected tests that use `query_result`, a few at a time.
+
+    On small tables one query leaves most cores idle, so these run while the other tests do.
+    """
+
+    def start(name: str, folder: str) -> Future:
+        session = request.getfixturevalue("harsh_spark" if folder == "awkward_dir" else "spark")
+        source_dir = request.getfixturevalue(folder)
+        return pool.submit(lambda: all_jobs()[name](session, source_dir).toArrow())
+
+    pool = ThreadPoolExecutor(4)
+    yield {test.nodeid: start(**test.callspec.params) for test in request.session.items if _awaits_query(test)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_result(request: pytest.FixtureRequest, running_queries: dict[str, Future]) -> Callable[[], pa.Table]:
+    """Waits for the query that the test's `name` parameter names, run on its `folder`."""
+    return running_queries.pop(request.node.nodeid).result
+
+
+def _awaits_query(test: pytest.Item) -> bool:
+    return "query_result" in test.fixturenames
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_awaits_query)

@@ -93,20 +93,19 @@ def test_a_huge_group_and_a_member_of_all_groups_are_never_squared(spark):
     assert as_tuples(found.select("a", "b", "shared")) == [("7", "8", 2), ("7", "anchor", 2)]
 
 
-def test_components_of_a_long_chain_take_few_iterations(spark, monkeypatch):
+def test_components_of_a_long_chain_take_few_iterations(spark):
     chain = [(node, node + 1) for node in range(3000)]
     star = [(5000, leaf) for leaf in range(4000, 4500)]
     graph = graphs.Graph.of(frame(spark, "src dst", [*chain, *star, (9000, 9001), (9500, 9500)]))
-    iterations = []
-    compose = graphs.composed
-    monkeypatch.setattr(graphs, "composed", lambda merges: iterations.extend(merges) or compose(merges))
-    found = graph.named_groups(graphs.connected_components(graph.edges))
+    components = graphs.connected_components(graph.edges)
+    found = graph.named_groups(components)
     assert as_dict(found.groupBy("group", "size").count(), "group", "size", "count") == {
         0: (3001, 3001),
         4000: (501, 501),
         9000: (2, 2),
     }
-    assert len(iterations) <= 16
+    tables_of_merges = {file.rpartition("/")[0] for file in components.inputFiles()}
+    assert len(tables_of_merges) <= 16
 
 
 def test_louvain_finds_planted_communities_despite_noise(spark):

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+import math
 
 import pytest
 
@@ -11,34 +10,21 @@ from deskmart.jobs import all_jobs
 from deskmart.sql_definitions import defined_queries, sql_definition
 from tests.comparison import assert_same_rows, run_sql
 
-QUERIES = [name for name in all_jobs() if name in defined_queries()]
-SESSION_OF_FOLDER = {"sample_dir": "spark", "awkward_dir": "harsh_spark"}
+DEFINED = [name for name in all_jobs() if name in defined_queries()]
+UNDEFINED = [name for name in all_jobs() if name not in {*DEFINED, "load_csv_sources"}]
 
 
-@pytest.fixture(scope="module")
-def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries, run a few at a time, as one alone leaves most cores idle on small tables."""
-
-    def run(name, spark, folder):
-        return all_jobs()[name](spark, folder).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            run,
-            case["name"],
-            request.getfixturevalue(SESSION_OF_FOLDER[case["folder"]]),
-            request.getfixturevalue(case["folder"]),
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("folder", SESSION_OF_FOLDER)
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_definition(request, results, name, folder):
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_equals_its_definition(request, query_result, name, folder):
     expected = run_sql(sql_definition(name), request.getfixturevalue(folder))
     assert expected.num_rows > 0
-    assert_same_rows(results[name, folder].result(), expected)
+    assert_same_rows(query_result(), expected)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", UNDEFINED)
+def test_other_queries_give_finite_numbers_on_awkward_and_empty_tables(query_result, name, folder):
+    rows = query_result().to_pylist()
+    assert bool(rows) == (folder == "awkward_dir")
+    assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))

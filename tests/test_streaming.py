@@ -13,7 +13,7 @@ from deskmart.jobs import all_jobs
 from deskmart.sql_definitions import sql_definition
 from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming.statuses import stream_sla_alerts
-from deskmart.streaming.tickets import stream_coverage_alerts
+from deskmart.streaming.tickets import stream_coverage_alerts, stream_topic_activity
 from tests.comparison import as_dict, as_tuples, assert_same_rows, run_sql
 from tests.made_up import at, awkward_tables, source_table, write_sources
 
@@ -53,6 +53,11 @@ def test_a_stopped_stream_of_shuffled_rows_resumes_to_the_batch_answer(
     assert_same_rows(all_jobs()[name](spark, source_dir, warehouse_dir), run_sql(sql_definition(name), source_dir))
 
 
+def test_a_watermark_beyond_the_greatest_delay_loses_nothing(harsh_spark, awkward_dir):
+    counts = stream_topic_activity(harsh_spark, awkward_dir, max_delay_days=3)
+    assert_same_rows(counts, run_sql(sql_definition("stream_topic_activity"), awkward_dir))
+
+
 def test_a_silent_ticket_is_paged_and_a_late_timely_response_withdraws_the_page(spark, tmp_path, warehouse_dir):
     source_dir = write_sources(tmp_path / "sources", **dict.fromkeys(FEEDS))
 
