@@ -15,8 +15,9 @@ from deskmart.jobs import Job, all_jobs
 from deskmart.session import build_session, local_session
 from deskmart.storage.scratch import materialize
 
-# Result columns in which false means that a check has failed.
+# Result columns in which false means that a check has failed, and jobs whose every row is a failure.
 _VERDICT_COLUMNS = ("deployable", "passed")
+_FAILURE_LISTS = ("country_coverage_gate", "failing_ticket_rows", "stale_fact_dates")
 _VALUE_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
@@ -32,8 +33,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--local", metavar="CORES", help="run on this machine with that many cores")
         command.add_argument("--strict", action="store_true", help="exit with status 1 if a check failed")
         for parameter, (parse, default) in _options(job).items():
-            flag = "--" + parameter.removesuffix("_dir").replace("_", "-")
-            command.add_argument(flag, dest=parameter, type=parse, default=default, help="default: %(default)s")
+            if parameter == "warehouse_dir":
+                command.add_argument("--warehouse", dest=parameter, help="folder of the stored tables")
+            elif parameter == "run_date":
+                command.add_argument("--run-date", type=_run_date, required=True, help="YYYY-MM-DD, or all")
+            else:
+                flag = "--" + parameter.replace("_", "-")
+                command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
     return parser
 
 
@@ -49,7 +55,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.write.parquet(arguments.output)
     else:
         result.show(50, truncate=40)
-    return int(arguments.strict and _has_failed_check(result))
+    return int(arguments.strict and _has_failed_check(arguments.job, result))
+
+
+def _run_date(text: str) -> date | None:
+    return None if text == "all" else date.fromisoformat(text)
 
 
 def _options(job: Job) -> dict[str, tuple]:
@@ -63,6 +73,8 @@ def _options(job: Job) -> dict[str, tuple]:
     return options
 
 
-def _has_failed_check(result: DataFrame) -> bool:
+def _has_failed_check(job: str, result: DataFrame) -> bool:
+    if job in _FAILURE_LISTS:
+        return not result.isEmpty()
     binding = result.where(F.col("severity") != "warn") if "severity" in result.columns else result
     return any(not binding.where(~F.col(name)).isEmpty() for name in _VERDICT_COLUMNS if name in result.columns)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.clock import hours, hours_between, latest_first
 from deskmart.functions.numbers import added, one_if
-from deskmart.functions.text import blank_to_null, email_domain, plain_name, without_title
+from deskmart.functions.text import email_domain, plain_name, without_title
 from deskmart.models.catalog import Models
 from deskmart.models.labels import label_partners, with_label_partner
 from deskmart.operators.edit_distance import similar_strings
@@ -59,14 +59,12 @@ def score_requester_matches(spark: SparkSession, source_dir: str, warehouse_dir:
             "ticket_id",
             "name",
             "distance",
-            blank_to_null(email_domain("requester_email")).alias("domain"),
+            _domain("requester_email"),
             F.col("label_partner_id").alias("partner_id"),
             "created_at",
         )
     )
-    profiles = models.investor_entities.select(
-        "investor_id", blank_to_null(email_domain("email")).alias("domain"), "partner_id", "created_at"
-    )
+    profiles = models.investor_entities.select("investor_id", _domain("email"), "partner_id", "created_at")
     named = lookup(investors, asks.select("name").distinct(), "name", "left_semi")
     candidates = materialize(named.join(profiles, "investor_id"))
 
@@ -97,6 +95,10 @@ def score_requester_matches(spark: SparkSession, source_dir: str, warehouse_dir:
     )
 
 
+def _domain(email: str) -> Column:
+    return F.nullif(email_domain(email), F.lit("")).alias("domain")
+
+
 def pools(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Each row once per subset of its known signals, as `pool_<signal>` columns that are null if left out."""
     subsets = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskmart.models import analysis, enrichment, fact, geography, staging
 from deskmart.models.closes import nearest_spans, with_nearest_close
-from deskmart.models.identity import IDENTITY_COLUMNS, Directory
+from deskmart.models.identity import IDENTITY_COLUMNS, Directory, possible_requesters
 from deskmart.models.labels import label_partners
 from deskmart.models.versions import current_tickets
 from deskmart.operators.joins import lookup
@@ -31,6 +31,7 @@ class Models:
         self.spark = spark
         self.sources = Sources(spark, source_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
+        self._pinned = False
 
     # Staging
 
@@ -152,6 +153,9 @@ class Models:
 
         Every later batch reuses them, and Spark knows their true size before it decides how to join them.
         """
+        if self._pinned:
+            return
+        self._pinned = True
         steps = [lambda: self.directory.materialized(), lambda: materialize(self.investor_context)]
         if for_analysis:
             steps += [lambda: materialize(self.places), lambda: materialize(self.close_spans)]
@@ -172,6 +176,16 @@ class Models:
         )
         return fact.ticket_fact(tickets, *lookups, labels, extra)
 
+    def fact_of_batch(self, raw_tickets: DataFrame) -> DataFrame:
+        """Like `fact_of`, for a small part of all tickets: only the investors that it can match are prepared."""
+        batch = materialize(raw_tickets)
+        if self._pinned:
+            return self.fact_of(batch)
+        narrowed = Models(self.spark, self.sources.folder.path)
+        narrowed.managed_investors = materialize(possible_requesters(self.managed_investors, staging.tickets(batch)))
+        narrowed.investors = narrowed.managed_investors.select(*self.investors.columns)
+        return narrowed.fact_of(batch)
+
     def analysis_of(self, ranked_fact: DataFrame) -> DataFrame:
         """Analyst rows for fact rows that carry their investor's history."""
         return analysis.ticket_analysis(ranked_fact, self.places, self.close_spans)

@@ -46,6 +46,13 @@ def most_recent_first(signed_up_at: str = "created_at") -> list[Column]:
     return [latest_first(signed_up_at), F.col("investor_id")]
 
 
+def possible_requesters(investors: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The investors that hold any key of the tickets. Among these, the tickets match just as among all."""
+    asked = key_rows(tickets, requester_keys()).distinct()
+    holders = lookup(key_rows(investors, investor_keys(), "investor_id"), asked, asked.columns, "left_semi")
+    return investors.join(holders, "investor_id", "left_semi")
+
+
 class Directory(NamedTuple):
     """The winning investor of every address and of every name."""
 

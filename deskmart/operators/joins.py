@@ -57,17 +57,18 @@ def lookup(
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows over all shuffle partitions before a step that multiplies them.
+    """Deal rows over all cores before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would leave the whole expansion to a few of them.
     Dealing by a hash keeps Spark from dropping this step where the rows were just grouped by `by`.
     """
-    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*by))
+    return rows.repartition(task_count(rows), F.xxhash64(*by))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks over which the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to keep every core busy: the session's shuffle partitions, up to a few per core."""
+    spark = rows.sparkSession
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -81,7 +82,7 @@ def tiled_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFram
     dealt = lookup(left, tiles, by).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), count))
     copied = lookup(right, tiles, by).withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
     key = [*by, "_tile"]
-    dealt, copied = (side.drop("_tiles").repartition(shuffle_partitions(left), *key) for side in (dealt, copied))
+    dealt, copied = (side.drop("_tiles").repartition(task_count(left), *key) for side in (dealt, copied))
     return dealt.join(copied.hint("merge"), key).drop("_tile")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.numbers import added
-from deskmart.operators.joins import lookup, shuffle_partitions
+from deskmart.operators.joins import lookup, task_count
 
 _EXACT_BELOW = 2.0**52
 _NEAR_TIE = 1e-9
@@ -73,7 +73,7 @@ def alike_votes(listeners: DataFrame, ballots: DataFrame, *, smallest_only: bool
         lookup(sides, cuts, "group")
         .withColumn("every", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
         .select(*sides.columns, block.alias("block"))
-        .repartition(shuffle_partitions(sides), "group", "block")
+        .repartition(task_count(sides), "group", "block")
         .groupBy("group", "block")
         .applyInPandas(tally, sides.select("listener", "label", "votes").schema)
         .groupBy("listener", "label")

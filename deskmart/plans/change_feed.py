@@ -11,7 +11,6 @@ from deskmart.models.versions import latest_versions
 from deskmart.operators.joins import last_per_key
 from deskmart.plans.incremental import ensure_fact
 from deskmart.sources.schemas import TICKET_COLUMNS
-from deskmart.storage.scratch import materialize
 
 
 def merge_ticket_updates(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -37,8 +36,7 @@ def merge_ticket_updates(spark: SparkSession, source_dir: str, warehouse_dir: st
 def merge_ticket_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge every changed ticket into the stored fact, rewriting only the dates that hold one."""
     models = Models(spark, source_dir, warehouse_dir)
-    models.pin_lookups()
     ensure_fact(models)
-    changed = materialize(latest_versions(models.sources["ticket_updates"]).select(*TICKET_COLUMNS))
-    models.warehouse.fact.upsert(models.fact_of(changed), ["ticket_id"])
+    changed = latest_versions(models.sources["ticket_updates"]).select(*TICKET_COLUMNS)
+    models.warehouse.fact.upsert(models.fact_of_batch(changed), ["ticket_id"])
     return models.warehouse.fact.read()

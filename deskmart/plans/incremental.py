@@ -29,13 +29,17 @@ _SNAPSHOT = "snapshot"
 def ensure_fact(models: Models) -> None:
     """Store the fact of the snapshot unless the warehouse has a fact."""
     if not models.warehouse.fact.exists():
+        models.pin_lookups()
         store_fact(models, models.sources["tickets"], _SNAPSHOT)
 
 
 def ensure_marts(models: Models) -> None:
     """Store whichever of the two marts the warehouse lacks."""
+    lacks_analysis = not models.warehouse.analysis.exists()
+    if lacks_analysis:
+        models.pin_lookups(for_analysis=True)
     ensure_fact(models)
-    if not models.warehouse.analysis.exists():
+    if lacks_analysis:
         store_analysis(models, models.warehouse.fact.read(), _SNAPSHOT)
 
 
@@ -51,7 +55,6 @@ def daily_fact_load(
 ) -> DataFrame:
     """Replace or add one day's tickets in the stored fact, and return the whole fact."""
     models = Models(spark, source_dir, warehouse_dir)
-    models.pin_lookups()
     ensure_fact(models)
     load_fact(models, models.current_raw_tickets, run_date)
     return models.warehouse.fact.read()
@@ -62,7 +65,6 @@ def daily_analysis_load(
 ) -> DataFrame:
     """Load one day into the fact and then the analyst table, and return the whole analyst table."""
     models = Models(spark, source_dir, warehouse_dir)
-    models.pin_lookups(for_analysis=True)
     ensure_marts(models)
     load_marts(models, models.current_raw_tickets, run_date)
     return models.warehouse.analysis.read().select(*ANALYSIS_COLUMNS)
@@ -80,7 +82,6 @@ def backfill_run_date(
     The load is repeated `replays` times, as a scheduler's retry would repeat it; that changes nothing.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    models.pin_lookups(for_analysis=True)
     _ensure_first_load(models)
     for _ in range(1 + replays):
         load_marts(models, models.current_raw_tickets, run_date)

@@ -17,17 +17,16 @@ T = TypeVar("T")
 
 _settings_lock = threading.Lock()
 
-# No result depends on these settings; they only make the jobs faster or quieter.
+# No result depends on these settings; they make the jobs faster wherever the deployment leaves them open.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
+}
+_START_UP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,8 +35,10 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("deskmart").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("deskmart").config(map=_START_UP_SETTINGS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _fill_in(spark, RECOMMENDED_SETTINGS)
+    return spark
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,10 +55,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
 @contextmanager
 def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within a `with` block, use these values for those settings that the session leaves unset."""
-    with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+    unset = _fill_in(spark, settings)
     try:
         yield
     finally:
@@ -65,6 +63,15 @@ def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves unset, and return their names."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+    return unset
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's idle executors serve the others."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -14,6 +14,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -31,6 +32,7 @@ from deskmart.storage.scratch import materialize
 Dates = Collection[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MAX_FOLDERS_PER_DATE = 50
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A small load of many dates is bound by opening files, so it should use every core however small it is.
 _SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
@@ -56,8 +58,17 @@ class Manifest:
 
     def folders_on(self, dates: Dates) -> list[str]:
         """The folders that hold the given dates."""
-        wanted = {_NULL_PARTITION if day is None else day.isoformat() for day in dates}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+        wanted = set(dates)
+        return [folder for folder in self.folders if _date_of(folder) in wanted]
+
+    def folders_per_date(self) -> Counter[date | None]:
+        """Each date that holds rows, with its number of folders."""
+        return Counter(map(_date_of, self.folders))
+
+
+def _date_of(folder: str) -> date | None:
+    value = folder.partition("/")[2].rpartition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
 
 
 class StoredTable:
@@ -104,8 +115,7 @@ class StoredTable:
 
     def dates(self) -> list[date]:
         """The dates that hold rows, oldest first, without the null date."""
-        names = {folder.rpartition("=")[2] for folder in self.manifest().folders}
-        return sorted(date.fromisoformat(name) for name in names - {_NULL_PARTITION})
+        return sorted(self.manifest().folders_per_date().keys() - {None})
 
     def dates_in(self, rows: DataFrame) -> set[date | None]:
         """The partitions that the rows belong to; the calendar bounds their number."""
@@ -133,8 +143,10 @@ class StoredTable:
         self._publish(Manifest(before.version + 1, rows.schema.jsonValue(), sorted(kept) + self._write(rows)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows and keep all stored ones."""
-        self.replace_dates(rows, ())
+        """Add the rows and keep all stored ones. Dates that many appends have scattered are compacted."""
+        folder_counts = self.manifest().folders_per_date() if self.date_column else {}
+        scattered = [day for day, count in folder_counts.items() if count >= _MAX_FOLDERS_PER_DATE]
+        self.replace_dates(rows.unionByName(self.read(scattered)) if scattered else rows, scattered)
 
     def append_new(self, batch: DataFrame, key: Sequence[str]) -> None:
         """Append, once each, the rows whose key is not stored yet. Rows with the same key must be copies."""

@@ -108,7 +108,8 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
 
     def address(count: int) -> str | None:
         ordinary = f"user{chance.randrange(count)}@{pick(['one', 'two'])}.example"
-        return pick([ordinary] * 6 + [f" {ordinary.upper()}", pick(["", None, "nobody", "odd@", "a@b@one.example"])])
+        odd = pick(["", None, "nobody", "odd@", "a@b@one.example", "gap@ one.example"])
+        return pick([ordinary] * 6 + [f" {ordinary.upper()}", odd])
 
     def ticket(ticket_id: int) -> tuple:
         created, name = sometimes(moment()), pick(_NAMES)

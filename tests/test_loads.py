@@ -89,6 +89,19 @@ def test_without_a_stored_fact_a_daily_load_takes_all_tickets(spark, source_dir,
     assert warehouse.fact.manifest().version == 1
 
 
+def test_a_daily_load_into_a_standing_warehouse_matches_as_a_full_build_would(spark, awkward_dir, warehouse):
+    marts.build_ticket_fact(spark, awkward_dir, warehouse.folder)
+    loaded = incremental.daily_fact_load(spark, awkward_dir, warehouse.folder)
+    assert_same_rows(loaded, run_sql(sql_definition("daily_fact_load"), awkward_dir))
+
+
+def test_a_load_of_all_dates_keeps_tickets_that_left_the_source(spark, tmp_path, source_dir, warehouse):
+    marts.build_ticket_fact(spark, source_dir, warehouse.folder)
+    later = TABLES | {"tickets": [ticket(1, "03-02 10:00", status="closed")], "ticket_updates": None}
+    fact = incremental.daily_fact_load(spark, write_sources(tmp_path / "later", **later), warehouse.folder, None)
+    assert as_dict(fact, "ticket_id", "status") == {1: "closed", 2: "open", 3: "open", 4: "open"}
+
+
 def test_a_merge_leaves_unaffected_dates_untouched_and_can_be_repeated(spark, source_dir, warehouse):
     marts.build_ticket_fact(spark, source_dir, warehouse.folder)
     before = set(warehouse.fact.manifest().folders)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskmart.operators.joins import last_per_key
 from deskmart.session import defaulted
-from deskmart.storage.scratch import materialize, shared_folder
+from deskmart.storage.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from deskmart.storage.table import Manifest, RowCountError, StoredTable
 from tests.comparison import as_dict
 from tests.made_up import frame
@@ -64,6 +65,15 @@ def test_append_new_skips_stored_keys(spark, table):
     assert content(table) == START | {7: (MON, "g")}
 
 
+def test_a_date_scattered_by_appends_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("deskmart.storage.table._MAX_FOLDERS_PER_DATE", 3)
+    added = {key: (MON, "more") for key in (7, 8, 9)}
+    for key, values in added.items():
+        table.append(rows(spark, {key: values}))
+    assert content(table) == START | added
+    assert set(table.manifest().folders_per_date().values()) == {1}
+
+
 def test_a_stopped_load_is_invisible_and_can_be_repeated(spark, table, stop_before_publishing):
     stop_before_publishing("things")
     batch = {1: (TUE, "moved")}
@@ -109,6 +119,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = materialize_all(spark.range(3))
+        file = Path(urlparse(passing.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists() and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
