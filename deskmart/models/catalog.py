@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,16 @@ class Models:
         self.warehouse = Warehouse(spark, warehouse_dir)
         self._pinned = False
 
+    def pin_lookups(self) -> None:
+        """Have the lookups behind the marts computed only once, when they are first needed.
+
+        Every later batch reuses them, and Spark knows their true size before it decides how to join them.
+        """
+        self._pinned = True
+
+    def _lookup_table(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if self._pinned else rows
+
     # Staging
 
     @cached_property
@@ -113,7 +124,7 @@ class Models:
     @cached_property
     def close_spans(self) -> DataFrame:
         """Each partner's closes with the days to which they are the nearest."""
-        return nearest_spans(self.closes)
+        return self._lookup_table(nearest_spans(self.closes))
 
     @cached_property
     def resolved_countries(self) -> DataFrame:
@@ -123,7 +134,7 @@ class Models:
     @cached_property
     def places(self) -> DataFrame:
         """Each spelling of a `country` with its code, region and time zone."""
-        return geography.places(self.resolved_countries, self.countries)
+        return self._lookup_table(geography.places(self.resolved_countries, self.countries))
 
     @cached_property
     def resolved_requesters(self) -> DataFrame:
@@ -141,27 +152,14 @@ class Models:
     @cached_property
     def directory(self) -> Directory:
         """The winning investor of every address and name."""
-        return Directory.of(self.managed_investors)
+        directory = Directory.of(self.managed_investors)
+        return directory.materialized() if self._pinned else directory
 
     @cached_property
     def investor_context(self) -> DataFrame:
         """What the fact shows of each investor."""
-        return fact.investor_context(enrichment.with_partner(self.investor_entities, self.partners))
-
-    def pin_lookups(self, *, for_analysis: bool = False) -> None:
-        """Compute the lookups of the fact, and of the analyst table if asked, side by side and only once.
-
-        Every later batch reuses them, and Spark knows their true size before it decides how to join them.
-        """
-        if self._pinned:
-            return
-        self._pinned = True
-        steps = [lambda: self.directory.materialized(), lambda: materialize(self.investor_context)]
-        if for_analysis:
-            steps += [lambda: materialize(self.places), lambda: materialize(self.close_spans)]
-        self.directory, self.investor_context, *others = run_together(self.spark, *steps)
-        if for_analysis:
-            self.places, self.close_spans = others
+        profiles = enrichment.with_partner(self.investor_entities, self.partners)
+        return self._lookup_table(fact.investor_context(profiles))
 
     # Marts
 
@@ -169,12 +167,13 @@ class Models:
         """Fact rows for any raw tickets. Columns that tickets don't have, such as `updated_at`, are kept."""
         extra = [name for name in raw_tickets.columns if name not in TICKET_COLUMNS]
         tickets = staging.tickets(raw_tickets)
-        labels, lookups = run_together(
+        directory, context, labels = run_together(
             self.spark,
+            lambda: self.directory,
+            lambda: self.investor_context,
             lambda: materialize(label_partners(tickets, self.partners)),
-            lambda: (self.directory, self.investor_context),
         )
-        return fact.ticket_fact(tickets, *lookups, labels, extra)
+        return fact.ticket_fact(tickets, directory, context, labels, extra)
 
     def fact_of_batch(self, raw_tickets: DataFrame) -> DataFrame:
         """Like `fact_of`, for a small part of all tickets: only the investors that it can match are prepared."""
@@ -186,9 +185,15 @@ class Models:
         narrowed.investors = narrowed.managed_investors.select(*self.investors.columns)
         return narrowed.fact_of(batch)
 
-    def analysis_of(self, ranked_fact: DataFrame) -> DataFrame:
-        """Analyst rows for fact rows that carry their investor's history."""
-        return analysis.ticket_analysis(ranked_fact, self.places, self.close_spans)
+    def analysis_of(self, fact_rows: DataFrame, day: date | None = None) -> DataFrame:
+        """Analyst rows for a whole fact, or for those of its tickets that were created on one day."""
+        ranked, places, close_spans = run_together(
+            self.spark,
+            lambda: analysis.with_history(fact_rows) if day is None else analysis.day_with_history(fact_rows, day),
+            lambda: self.places,
+            lambda: self.close_spans,
+        )
+        return analysis.ticket_analysis(ranked, places, close_spans)
 
     def fact(self) -> DataFrame:
         """The ticket fact."""
@@ -199,7 +204,7 @@ class Models:
         """The ticket fact and the analyst table, with the fact computed at most once."""
         fact_rows = self.fact() if self.warehouse.fact.exists() else materialize(self.fact())
         stored = self.warehouse.analysis
-        return fact_rows, stored.read() if stored.exists() else self.analysis_of(analysis.with_history(fact_rows))
+        return fact_rows, stored.read() if stored.exists() else self.analysis_of(fact_rows)
 
     def register_views(self) -> None:
         """Make every model a temporary view, for questions in Spark SQL."""

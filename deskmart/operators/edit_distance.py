@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from deskmart.operators.joins import spread
 
-MAX_DISTANCE = 2
-
+_MAX_DISTANCE = 2
 _PARTS = 7
 _EDITED_PARTS = list(combinations(range(_PARTS), 2))
 
@@ -41,7 +40,7 @@ def similar_strings(left: DataFrame, left_text: str, right: DataFrame, right_tex
     filed = _remainders(right, right_text, _AS_FILED)
     # Both sides are far larger than Spark estimates, so neither may be broadcast.
     pairs = asked.join(filed.hint("merge"), "remainder").select(left_text, right_text)
-    measured = pairs.withColumn("distance", F.levenshtein(left_text, right_text, MAX_DISTANCE))
+    measured = pairs.withColumn("distance", F.levenshtein(left_text, right_text, _MAX_DISTANCE))
     return measured.where(F.col("distance") >= 0).distinct()
 
 

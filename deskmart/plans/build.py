@@ -11,8 +11,7 @@ from deskmart.models.catalog import Models
 from deskmart.operators.joins import lookup, stacked
 from deskmart.plans.marts import MART_SOURCES, store_analysis, store_fact
 from deskmart.quality.assertions import assertion_results
-from deskmart.quality.column_checks import ERROR, column_check_results
-from deskmart.session import run_together
+from deskmart.quality.column_checks import ERROR, run_column_checks
 from deskmart.storage.scratch import materialize
 
 
@@ -24,25 +23,22 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     stopped resumes where it was.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    warehouse = models.warehouse
     models.sources.verify(MART_SOURCES)
+    models.pin_lookups()
+    checks = run_column_checks(models, lambda: _build_outdated_marts(models))
+    assertions = models.warehouse.table("quality", "assertions").replace(assertion_results(models, *models.marts()))
+    return models.warehouse.table("quality", "build_summary").replace(_summary(models.tickets, checks, assertions))
 
-    inputs = f"{__version__}/{models.sources.fingerprint(MART_SOURCES)}"
-    if warehouse.fact.manifest().built_from == inputs:
-        fact = warehouse.fact.read()
-    else:
-        fact = store_fact(models, models.sources["tickets"], inputs)
-    if warehouse.analysis.manifest().built_from == inputs:
-        analysis = warehouse.analysis.read()
-    else:
-        analysis = store_analysis(models, fact, inputs)
 
-    checks, assertions = run_together(
-        spark,
-        lambda: warehouse.table("quality", "schema_checks").replace(column_check_results(models, fact, analysis)),
-        lambda: warehouse.table("quality", "assertions").replace(assertion_results(models, fact, analysis)),
-    )
-    return warehouse.table("quality", "build_summary").replace(_summary(models.tickets, checks, assertions))
+def _build_outdated_marts(models: Models) -> tuple[DataFrame, DataFrame]:
+    """Both stored marts, after rebuilding any that other source files or another release had made."""
+    warehouse = models.warehouse
+    inputs = f"{__version__}/{models.sources.fingerprint(MART_SOURCES)}"
+    if warehouse.fact.manifest().built_from != inputs:
+        store_fact(models, models.sources["tickets"], inputs)
+    if warehouse.analysis.manifest().built_from != inputs:
+        store_analysis(models, warehouse.fact.read(), inputs)
+    return models.marts()
 
 
 def _summary(tickets: DataFrame, checks: DataFrame, assertions: DataFrame) -> DataFrame:

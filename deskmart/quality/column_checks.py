@@ -14,7 +14,9 @@ from deskmart.models.catalog import Models
 from deskmart.models.geography import MATCH_METHODS
 from deskmart.models.identity import REQUESTER_TYPES, RESOLUTION_METHODS
 from deskmart.operators.joins import stacked
+from deskmart.session import run_together
 from deskmart.sources.schemas import PRIORITIES
+from deskmart.storage.scratch import materialize
 
 ERROR, WARN = "error", "warn"
 
@@ -92,22 +94,31 @@ _ANALYSIS_CHECKS = (
 )
 
 
-def column_check_results(models: Models, fact: DataFrame, analysis: DataFrame) -> DataFrame:
-    """The results of all declared checks. Each model goes by the name of the query that returns it."""
-    return stacked(
-        [
+def run_column_checks(models: Models, marts: Callable[[], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Store and return the results of all declared checks. Each model goes by the name of its query.
+
+    The intermediate models are checked while `marts` is still making the fact and the analyst table.
+    """
+
+    def check_intermediate_models() -> DataFrame:
+        results = [
             check_model("resolve_requesters", models.resolved_requesters, "ticket_id", _REQUESTER_CHECKS),
             check_model("enrich_investors", models.enriched_investors, "investor_id"),
             check_model("enrich_fund_closes", models.enriched_closes, "close_id"),
             check_model("resolve_countries", models.resolved_countries, "source_country_name", _COUNTRY_CHECKS),
-            check_model("build_ticket_fact", fact, "ticket_id", _FACT_CHECKS),
-            check_model("build_ticket_analysis", analysis, "ticket_id", _ANALYSIS_CHECKS),
         ]
-    )
+        return materialize(stacked(results))
+
+    intermediate, (fact, analysis) = run_together(models.spark, check_intermediate_models, marts)
+    results = [
+        intermediate,
+        check_model("build_ticket_fact", fact, "ticket_id", _FACT_CHECKS),
+        check_model("build_ticket_analysis", analysis, "ticket_id", _ANALYSIS_CHECKS),
+    ]
+    return models.warehouse.table("quality", "schema_checks").replace(stacked(results))
 
 
 def schema_checks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run and store the column checks on the intermediate models and marts: keys, value sets and ranges."""
     models = Models(spark, source_dir, warehouse_dir)
-    results = column_check_results(models, *models.marts())
-    return models.warehouse.table("quality", "schema_checks").replace(results)
+    return run_column_checks(models, models.marts)

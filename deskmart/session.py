@@ -18,10 +18,12 @@ T = TypeVar("T")
 _settings_lock = threading.Lock()
 
 # No result depends on these settings; they make the jobs faster wherever the deployment leaves them open.
-RECOMMENDED_SETTINGS = {
+SPLIT_HOT_KEYS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+RECOMMENDED_SETTINGS = SPLIT_HOT_KEYS | {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.ui.explainMode": "simple",
 }

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.session import run_together
+from deskmart.session import SPLIT_HOT_KEYS, defaulted, run_together
 from deskmart.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -61,7 +61,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    with defaulted(spark, SPLIT_HOT_KEYS):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

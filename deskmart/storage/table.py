@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmart.operators.joins import lookup
-from deskmart.session import defaulted
+from deskmart.session import SPLIT_HOT_KEYS, defaulted
 from deskmart.storage.files import Folder
 from deskmart.storage.scratch import materialize
 
@@ -208,7 +208,7 @@ class StoredTable:
             return [load]
         # Rebalancing gives an ordinary date one file and spreads a huge one over many tasks.
         balanced = rows.hint("rebalance", self.date_column)
-        with defaulted(self.spark, _SMALL_WRITE_TASKS):
+        with defaulted(self.spark, SPLIT_HOT_KEYS | _SMALL_WRITE_TASKS):
             balanced.write.partitionBy(self.date_column).parquet(f"{self.path}/{load}")
         return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").names("*=*")]
 

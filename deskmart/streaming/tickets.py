@@ -14,7 +14,7 @@ from deskmart.models.versions import latest_versions
 from deskmart.operators.joins import first_per_key
 from deskmart.quality.assertions import MIN_MATCHED_PERCENT
 from deskmart.quality.monitors import match_rates
-from deskmart.session import defaulted
+from deskmart.session import defaulted, run_together
 from deskmart.storage.warehouse import NOTIFY
 from deskmart.streaming.feeds import read_feed, run_stream
 
@@ -33,6 +33,8 @@ def stream_ticket_fact(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Keep a live fact table at the latest version of every ticket in the feed."""
     models = Models(spark, source_dir, warehouse_dir)
     models.pin_lookups()
+    # Computed before the stream starts, since a micro-batch's intermediate results end with that batch.
+    run_together(spark, lambda: models.directory, lambda: models.investor_context)
     fact = models.warehouse.table("live", "ticket_fact", "created_date_key")
 
     def apply(versions: DataFrame) -> None:
