@@ -36,11 +36,11 @@ def learned_investor_segments(
         .where(F.col("tickets") >= MIN_TICKETS)
     )
     features = array_to_vector(F.array(*ALL_CATEGORIES))
-    if investors.isEmpty():
+    # Most investors have few tickets and so one of few mixes. Each mix is clustered once, with a weight.
+    mixes = materialize(investors.groupBy(*ALL_CATEGORIES).count()).withColumn("features", features)
+    if mixes.count() < 2:
         assigned = investors.withColumn("segment", F.lit(0))
     else:
-        # Most investors have few tickets and so one of few mixes. Each mix is clustered once, with a weight.
-        mixes = materialize(investors.groupBy(*ALL_CATEGORIES).count()).withColumn("features", features)
         starts = (
             KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
             for seed in range(_STARTS)

@@ -5,36 +5,40 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.clock import day_of
+from deskmart.functions.text import folded
 from deskmart.functions.topics import OTHER
 from deskmart.learning.common import TRAINING_CUTOFF, store_model
 from deskmart.models.catalog import Models
+from deskmart.storage.scratch import materialize
 
-_VOCABULARY_SIZE = 50_000
+# Rarer words are mostly names of clients. The share also bounds the vocabulary, however many tickets there are.
+_MIN_SHARE_OF_SUBJECTS = 0.001
 # Every subject is given this word, so that the vocabulary is never empty.
 _OPENING_WORD = "subject"
 
 
 def train_topic_model(tickets: DataFrame) -> PipelineModel:
-    """Naive Bayes on the words of `subject`, which takes a fixed number of passes at any scale.
+    """A logistic regression from the words of `subject` to `primary_topic`. Equal tickets are weighed as one.
 
     The model adds `predicted_topic` and `probability` to any frame with a `subject` column.
     """
-    topics = StringIndexer(inputCol="primary_topic", outputCol="label").fit(tickets)
+    examples = materialize(tickets.groupBy(folded("subject").alias("subject"), "primary_topic").count())
+    topics = StringIndexer(inputCol="primary_topic", outputCol="label").fit(examples)
     stages = [
         SQLTransformer(statement=f"select *, concat_ws(' ', '{_OPENING_WORD}', lower(subject)) as text from __THIS__"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{Nd}]+", gaps=False, toLowercase=False),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-        NaiveBayes(smoothing=0.5),
+        CountVectorizer(inputCol="words", outputCol="features", minDF=_MIN_SHARE_OF_SUBJECTS, binary=True),
+        LogisticRegression(weightCol="count", regParam=0.01, maxIter=15),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels),
     ]
-    return Pipeline(stages=stages).fit(topics.transform(tickets))
+    return Pipeline(stages=stages).fit(topics.transform(examples))
 
 
 def learned_ticket_topic(

@@ -54,7 +54,9 @@ def test_topics_beat_the_most_frequent_one_and_the_stored_model_works(spark, sam
     baseline = (labelled.primary_topic == training.primary_topic.mode()[0]).mean()
     assert sorted(found.ticket_id) == sorted(set(fact.ticket_id) - set(training.ticket_id))
     assert found.confidence.between(0, 1).all()
-    assert (labelled.primary_topic == labelled.predicted_topic).mean() >= baseline + 0.3
+    accuracy = (labelled.primary_topic == labelled.predicted_topic).mean()
+    assert accuracy >= baseline + 0.3
+    assert labelled.confidence.mean() == pytest.approx(accuracy, abs=0.05)
 
     (stored,) = (tmp_path / "models" / "ticket_topic").iterdir()
     subjects = frame(spark, "ticket_id subject", list(zip(found.ticket_id, found.subject)))
@@ -62,6 +64,26 @@ def test_topics_beat_the_most_frequent_one_and_the_stored_model_works(spark, sam
     assert again == dict(zip(found.ticket_id, found.predicted_topic))
 
 
+def test_a_single_training_ticket_is_enough_for_every_model(spark, tmp_path):
+    ada = {"requester_email": "ada", "requester_name": "Ada Lorn", "partner_label": "oak"}
+    folder = write_sources(
+        tmp_path,
+        investors=[{"investor_id": "ada", "email": "ada", "full_name": "Ada Lorn"}],
+        partners=[{"partner_id": "p1", "partner_name": "Oak Row"}],
+        tickets=[
+            {"ticket_id": 1, "created_at": at("03-01 10:00"), "resolved_at": at("03-01 12:00"), "tags": "kyc", **ada},
+            {"ticket_id": 2, "created_at": at("06-01 10:00"), **ada},
+            {"ticket_id": 3, **ada},
+        ],
+    )
+    topics = as_dict(learned_ticket_topic(spark, folder), "ticket_id", "predicted_topic", "confidence")
+    assert topics == {2: ("kyc", 1.0), 3: ("kyc", 1.0)}
+    assert as_tuples(learned_resolution_time(spark, folder)) == [(2, pytest.approx(2.0))]
+    assert as_tuples(learned_requester_match(spark, folder)) == [(2, "ada", 1.0)]
+    assert as_tuples(learned_investor_segments(spark, folder)) == [("ada", 3, 0, 0.0)]
+    assert learned_volume_forecast(spark, folder).where("predicted_tickets between 0 and 1").count() == 28
+
+
 def test_resolution_times_beat_the_median_without_seeing_outcomes(spark, sample_dir, fact, with_changed_tickets):
     predicted = as_dict(learned_resolution_time(spark, sample_dir), "ticket_id", "predicted_hours")
     timed = fact[fact.resolution_hours.between(0, 8760)]
