@@ -10,10 +10,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-import deskmart
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = "graph learning lifecycle matching models plans quality reports sources streaming".split()
 _JOB_PARAMETERS = (["spark", "source_dir"], ["spark", "csv_dir"])
 
 
@@ -22,8 +21,8 @@ def all_jobs() -> dict[str, Job]:
     """Every job and report by name, in the order of the modules that define them."""
     modules = (
         importlib.import_module(module.name)
-        for module in pkgutil.walk_packages(deskmart.__path__, "deskmart.")
-        if not module.name.endswith("__main__")
+        for package in (importlib.import_module(f"deskmart.{name}") for name in _JOB_PACKAGES)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
     return {
         name: function
