@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,46 @@ SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "
 
 _RECORD_HEADER_BYTES = 8
 
+# What two of the queries return, stated plainly in DuckDB's SQL. The tests hold the Spark code to them.
+DOCUMENTS_WITHOUT_BOILERPLATE_SQL = """
+with lines as (
+    select *, trim(line, ' ' || chr(9) || chr(13)) as content
+    from (
+        select doc_id, source, unnest(parts) as line, generate_subscripts(parts, 1) as place
+        from (select *, string_split(text, chr(10)) as parts from documents)
+    )
+),
+boilerplate as (
+    select source, content, true as dropped
+    from lines join (select source, count(*) as pages from documents group by 1) using (source)
+    where content <> ''
+    group by source, content, pages
+    having count(distinct doc_id) >= 3 and count(distinct doc_id) / pages > 0.02
+),
+cleaned as (
+    select
+        doc_id, coalesce(string_agg(line, chr(10) order by place) filter (dropped is null), '') as text,
+        count(*) as n_lines, count(dropped) as n_dropped
+    from lines left join boilerplate using (source, content) group by 1
+)
+select doc_id, source, cleaned.text, coalesce(n_lines, 0) as n_lines, coalesce(n_dropped, 0) as n_dropped
+from documents left join cleaned using (doc_id)
+"""
+URL_RULINGS_SQL = f"""
+with parts as (
+    select
+        page_id,
+        translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''), '{ascii_uppercase}', '{ascii_lowercase}')
+            as host,
+        coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') as path
+    from pages
+),
+rules(verdict, domain, opening) as (values {", ".join(str(tuple(rule)) for rule in URL_RULES)})
+select distinct on (page_id) page_id, host, path, domain || opening as rule, verdict
+from parts left join rules on ends_with('.' || host, '.' || domain) and starts_with(path, opening)
+order by page_id, length(rule) desc
+"""
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """The table stored as `<name>.parquet` in the folder."""
