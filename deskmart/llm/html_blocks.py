@@ -16,17 +16,19 @@ ASIDE, LINKS, PROSE, HEADLINE, IN_ARTICLE, IN_MAIN = 1, 2, 4, 8, 16, 32
 _UNSEEN_TAGS = frozenset("iframe noscript object script select style svg template textarea title".split())
 # Elements that hold running text, and those that arrange them.
 _PROSE_TAGS = frozenset("blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre td th ul".split())
-_BOX_TAGS = frozenset("address article body center details div fieldset figure main section summary table td tr".split())
+_BOX_TAGS = frozenset("address article body center details div figure main section summary table td tr".split())
 # Elements, roles and words of class names that announce something other than the article.
-_ASIDE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
+_ASIDE_TAGS = frozenset("aside button dialog fieldset footer form header menu nav".split())
 _ASIDE_WORDS = frozenset(
     """
-    ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo recommended related replies reply share sharing sidebar social
-    sponsor sponsored subscribe toolbar topbar widget
+    ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share
+    sharing sidebar social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+# Words of class names that make a header the article's own.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _BLOCK_TAGS = _PROSE_TAGS | _BOX_TAGS | _ASIDE_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
@@ -132,7 +134,8 @@ class _Reader(HTMLParser):
         words = [0, *accumulate(stop - start for start, stop, _, _ in self._blocks)]
         for element in self._elements[1:]:
             # A form around the page or a class such as "has-sidebar" does not make the article an aside.
-            if element.wraps_content and 2 * (words[element.stop] - words[element.start]) > words[-1]:
+            holds_most = 2 * (words[element.stop] - words[element.start]) > words[-1]
+            if element.wraps_content and (holds_most or element.tag == "article"):
                 element.traits &= ~ASIDE
             element.traits |= element.parent.traits & ~PROSE
         return self._tokens, [
@@ -152,11 +155,14 @@ class _Reader(HTMLParser):
 
     def _traits(self, tag: str, attrs: dict[str, str | None]) -> int:
         in_article = self._open_tags["article"] > 0
-        # An article's own header holds its headline, while an article inside another is a comment on it.
-        is_aside = in_article if tag == "article" else tag in _ASIDE_TAGS and not (tag == "header" and in_article)
-        if attrs and tag != "body" and not is_aside:
+        hints = {tag} & _ASIDE_TAGS
+        if attrs and tag not in ("body", "main"):
             names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-            is_aside = _is_hidden(attrs) or any(word.lower() in _ASIDE_WORDS for word in _NAME_WORD.findall(names))
+            hints |= {word.lower() for word in _NAME_WORD.findall(names)} & (_ASIDE_WORDS | _ARTICLE_WORDS)
+        # An article's own header holds its headline, while an article inside another is a comment on it.
+        if in_article or hints & _ARTICLE_WORDS:
+            hints -= _ARTICLE_WORDS | {"header"}
+        is_aside = bool(hints) or (tag == "article" and in_article) or (tag != "body" and _is_hidden(attrs))
         return (
             ASIDE * is_aside
             | PROSE * (tag in _PROSE_TAGS)
@@ -185,4 +191,4 @@ class _Reader(HTMLParser):
 
 
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
-    return "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+    return "hidden" in attrs or bool(attrs.get("style") and _HIDING_STYLE.search(attrs["style"]))

@@ -65,7 +65,7 @@ def test_repeats_alone_reveal_boilerplate_where_markup_says_nothing(spark):
         "flat": [f"<p>{MENU}</p><p>{a}</p><p>{LEGAL}</p><p>{b}</p>" for a, b in bodies],
         "glued": [f"{MENU} {a} {b} {LEGAL}" for a, b in bodies],
         "rotating": [f"<div><p>{ad}</p></div><div><p>{a}</p><p>{b}</p></div>" for (a, b), ad in zip(bodies, adverts)],
-        "inset": [f"<article><p>{a}</p><div>{ad}</div><p>{b}<p>{MENU}</article>" for (a, b), ad in zip(bodies, adverts)],
+        "inset": [f"<article><p>{a}<div>{ad}</div><p>{b}<p>{MENU}</article>" for (a, b), ad in zip(bodies, adverts)],
         "pair": [f"<div>{LEGAL}</div><div>{a}</div><div>{b}</div>" for a, b in bodies[:2]],
     }
     found = extracted(spark, sites | {"elsewhere": [f"<p>{LEGAL}</p>", "<p>Another page</p>"]})
@@ -95,16 +95,18 @@ def test_a_host_split_over_many_shards_has_exact_counts(spark):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<title>No</title><script>a='</p>'</script><p>R&amp;D&#33; <b>bo</b>ld<br>\n next<!-- no -->", "R&D! bold next"),
+        ("<title>No</title><script>a='</p>'</script><p>R&amp;D&#33; <b>bo</b>ld<br>\n on<!-- no -->", "R&D! bold on"),
         ("<header>No</header><article><header><h1>Top</h1></header>Body<footer>No</footer></article>", "Top Body"),
         ("<main><p>Story</p><div id='readerComments'><p>A far longer reply to it</p></div></main>", "Story"),
         ("<article><p>Story</p><article><p>Reply</p></article><form>Your name</form></article>", "Story"),
         ("<form><div class='has-sidebar'><h1>Top</h1><p>The story</p><aside>No</aside></div></form>", "Top The story"),
         ("<ul><li><a href=/>Home</a><li><a>News</a></ul><p>See <a>this</a> for more<p hidden>No", "See this for more"),
         ("<article><table><tr><td>1<td>2<tr><td>3</table><p><a>Source</a></article>", "1 2 3 Source"),
+        ("<div class=header><h1>Site</h1></div><div class=post-header><h1>Top</h1></div><p>A tale", "Top A tale"),
+        ("<nav>One two three four</nav><article class=has-comments><h1>Top</h1>Short</article>", "Top Short"),
         ("<![odd]><p>1 < 2</div></span><svg/> end &#" + "9" * 5000 + ";", "1 < 2 end \ufffd"),
     ],
-    ids=["text", "header", "comments", "nested", "wrapper", "links", "table", "broken"],
+    ids=["text", "header", "comments", "nested", "wrapper", "links", "table", "site", "short", "broken"],
 )
 def test_markup_decides_where_nothing_repeats(page, text):
     assert on_its_own(page) == text

@@ -46,9 +46,8 @@ def test_bit_sliced_comparison_equals_counting_bits(radius):
     stored = np.bitwise_xor.reduce(flips * (random.random((400, 6)) < 0.4), axis=1) ^ np.uint64(0xF00D << 48)
     starts, stops = random.integers(0, 401, (2, 400))
     found = [pair for batch in near_pairs(stored, stored, starts, stops, radius) for pair in zip(*batch)]
-    assert found and sorted(found) == [
-        (i, j) for i in range(400) for j in range(starts[i], stops[i]) if int(stored[i] ^ stored[j]).bit_count() <= radius
-    ]
+    asked = [(i, j) for i in range(400) for j in range(starts[i], stops[i])]
+    assert found and sorted(found) == [(i, j) for i, j in asked if int(stored[i] ^ stored[j]).bit_count() <= radius]
 
 
 @pytest.mark.parametrize("count, choices", [(10**3, 4), (10**9, 10), (10**12, 20)])
