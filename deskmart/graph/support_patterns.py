@@ -21,19 +21,47 @@ from deskmart.operators.joins import first_per_key, lookup, with_totals
 from deskmart.operators.ordered import max_group_rows
 from deskmart.operators.similarity import alike, alike_votes
 from deskmart.session import run_together
-from deskmart.storage.scratch import materialize, materialize_all
+from deskmart.storage.scratch import LoopState, materialize, materialize_all
 
 MIN_TICKETS = 2
 PROPAGATION_ITERATIONS = 10
 
+_BALLOT = ("group", "vector", "label")
+
+
+class Crowd:
+    """The `investors` of large entities, with `entity_id`, `pattern` and `circle`, and the votes among them."""
+
+    def __init__(self, investors: DataFrame):
+        self.investors = investors
+        self._voters = investors.withColumnsRenamed({"entity_id": "group", "pattern": "vector"})
+        self._last_count: tuple[DataFrame, DataFrame] | None = None
+        self._ballots, self._tally = LoopState(), LoopState()
+
+    def votes(self, labels: DataFrame, all_distinct: bool) -> DataFrame:
+        """Each `circle` with the `votes` per `label`. Only ballots that changed since the last count are compared."""
+        circles = self._voters.where(F.col("investor_id") == F.col("circle"))
+        listeners = circles.select("group", "vector", F.col("circle").alias("listener"))
+        ballots = _net(self._voters.join(labels, "investor_id").withColumn("votes", F.lit(1)), *_BALLOT)
+        if all_distinct or self._last_count is None:
+            tally = alike_votes(listeners, ballots, smallest_only=all_distinct)
+        else:
+            old_ballots, old_tally = self._last_count
+            changes = _net(ballots.unionByName(old_ballots.withColumn("votes", -F.col("votes"))), *_BALLOT)
+            affected = lookup(listeners, changes.select("group").distinct(), "group", "left_semi")
+            tally = _net(old_tally.unionByName(alike_votes(affected, changes)), "listener", "label")
+        tally = self._tally.advance(tally)
+        self._last_count = None if all_distinct else (self._ballots.advance(ballots), tally)
+        return tally.withColumnRenamed("listener", "circle")
+
 
 class Network(NamedTuple):
     """Who hears whose label. Everyone hears their own."""
 
     links: DataFrame
     """Each `investor_id` and its `circle`, if any, with an investor `heard` directly."""
-    crowd: DataFrame | None
-    """The investors of large entities with `entity_id`, `pattern` and `circle`; None if there are none."""
+    crowd: Crowd | None
+    """None if no entity is large."""
 
 
 def support_pattern_communities(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -43,11 +71,11 @@ def support_pattern_communities(spark: SparkSession, source_dir: str, warehouse_
         spark, lambda: _members(models), lambda: materialize(co_investments(models.sources).select("src", "dst"))
     )
     links, crowd = materialize_all(_links(members, pairs), members.dropna(subset="circle"))
-    network = Network(links, None if crowd.isEmpty() else crowd)
+    network = Network(links, None if crowd.isEmpty() else Crowd(crowd))
 
     # If all hold the same label, its votes are the investor's own and one per neighbour.
     unanimous = _votes(network, members.select("investor_id", F.lit("").alias("label")))
-    neighbours = unanimous.select("investor_id", (F.col("votes") - 1).alias("neighbours"))
+    neighbours = materialize(unanimous.select("investor_id", (F.col("votes") - 1).alias("neighbours")))
     labels = _propagate(network, members.select("investor_id", F.col("investor_id").alias("label")))
     communities = with_totals(labels.toDF("investor_id", "community_id"), ["community_id"], community_size=F.count("*"))
     return neighbours.join(communities, "investor_id")
@@ -98,9 +126,9 @@ def _links(members: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _propagate(network: Network, labels: DataFrame) -> DataFrame:
     """Each investor's `label` after all have repeatedly taken the most frequent one around them."""
-    digest = 0
+    digest, state = 0, LoopState()
     for iteration in range(PROPAGATION_ITERATIONS):
-        labels = materialize(_votes(network, labels, all_distinct=iteration == 0).drop("votes"))
+        labels = state.advance(_votes(network, labels, all_distinct=iteration == 0).drop("votes"))
         # Once an iteration changes no label, no later one would.
         before, digest = digest, labels.agg(F.bit_xor(F.xxhash64("investor_id", "label"))).first()[0]
         if digest == before:
@@ -118,8 +146,8 @@ def _votes(network: Network, labels: DataFrame, all_distinct: bool = False) -> D
     )
     if network.crowd is not None:
         # The winner is the favourite of the investor's circle or a label that they also hear directly.
-        in_entity = materialize(_circle_votes(network.crowd, labels, all_distinct))
-        favourites = lookup(network.crowd, first_per_key(in_entity, ["circle"], most_votes), "circle")
+        in_entity = network.crowd.votes(labels, all_distinct)
+        favourites = lookup(network.crowd.investors, first_per_key(in_entity, ["circle"], most_votes), "circle")
         candidates = (
             lookup(candidates, in_entity.withColumnRenamed("votes", "more"), ["circle", "label"])
             .withColumn("votes", F.col("votes") + F.coalesce("more", F.lit(0)))
@@ -128,9 +156,5 @@ def _votes(network: Network, labels: DataFrame, all_distinct: bool = False) -> D
     return first_per_key(candidates.select("investor_id", "label", "votes"), ["investor_id"], most_votes)
 
 
-def _circle_votes(crowd: DataFrame, labels: DataFrame, smallest_only: bool) -> DataFrame:
-    investors = crowd.withColumnsRenamed({"entity_id": "group", "pattern": "vector"})
-    circles = investors.where(F.col("investor_id") == F.col("circle"))
-    ballots = investors.join(labels, "investor_id").groupBy("group", "vector", "label").agg(F.count("*").alias("votes"))
-    listeners = circles.select("group", "vector", F.col("circle").alias("listener"))
-    return alike_votes(listeners, ballots, smallest_only=smallest_only).withColumnRenamed("listener", "circle")
+def _net(votes: DataFrame, *by: str) -> DataFrame:
+    return votes.groupBy(*by).agg(F.sum("votes").alias("votes")).where("votes != 0")

@@ -1,10 +1,11 @@
-"""Finding members that meet in at least two groups, without listing the pairs of any one large group."""
+"""Finding members that meet in at least two groups, without listing the pairs of the largest groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.functions.numbers import or_zero
 from deskmart.operators.joins import lookup, tiled_join, with_totals
 from deskmart.storage.scratch import materialize
 
@@ -14,51 +15,31 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
 
     Returns the number of `shared` groups and each one's own number, `a_groups` and `b_groups`.
 
-    Two members in two groups form a cycle of four. Each cycle is found once, from whichever of its four
-    corners has the most links (Chiba and Nishizeki, 1985), by walking two steps towards corners with fewer.
-    No walk passes through a corner larger than the one it starts from, so neither a group that holds a
-    third of all members nor a member of a third of all groups is ever paired with itself.
+    Each member sets its largest group aside, so a group that holds a third of all members is never paired with
+    itself. Two members can share no group above the smaller of their two set-aside ones. So pairing the other groups
+    finds every pair, once per shared group, and one lookup tells whether they share that last one as well.
     """
-    links = materialize(memberships.select("member", "group").dropna().distinct())
-    sized = with_totals(links, ["member"], groups=F.count("*")).where(F.col("groups") > 1)
-    sizes = links.groupBy("group").agg(F.count("*").alias("members"))
-    corners = materialize(
-        lookup(sized, sizes.where(F.col("members") > 1), "group", "inner").select(
-            _corner("member", links="groups"), _corner("group", links="members")
-        )
+    links = memberships.select("member", "group").dropna().distinct()
+    sized = with_totals(links, ["group"], members=F.count("*"))
+    by_size = F.struct("members", "group")
+    ranked = materialize(with_totals(sized, ["member"], groups=F.count("*"), largest=F.max(by_size)))
+    rest = ranked.where((F.col("members") > 1) & (F.col("group") != F.col("largest.group")))
+
+    def side(name: str) -> DataFrame:
+        return rest.select("group", "member", "groups", "largest").toDF("group", name, f"{name}_groups", f"{name}_top")
+
+    pairs = (
+        tiled_join(side("a"), side("b"), ["group"])
+        .where("a < b")
+        .groupBy("a", "a_groups", "a_top", "b", "b_groups", "b_top")
+        .count()
     )
-
-    # A walk from a member ends at its partner, once for each shared group smaller than that member.
-    direct = _walks(corners, "member", "group").selectExpr("start as one", "end as other", "1 as walks")
-    # A walk from a group passes through a member. Any two on the way to the same end are a true pair.
-    crossings = materialize(
-        _walks(corners, "group", "member").selectExpr("start.id as start", "end.id as end", "member as one")
-    )
-    meetings = tiled_join(crossings, crossings.withColumnRenamed("one", "other"), ["start", "end"])
-    indirect = meetings.where("one > other").selectExpr("one", "other", "0 as walks")
-
-    # Any two direct walks close a cycle, as does each meeting; n shared groups make n(n - 1)/2 cycles.
-    walks = F.sum("walks")
-    cycles = walks * (walks - 1) / 2 + F.count("*") - walks
-    shared = F.round((1 + F.sqrt(1 + 8 * cycles)) / 2).cast("bigint")
-    in_id_order = F.col("one.id") < F.col("other.id")
-    a, b = (F.when(in_id_order, F.col(x)).otherwise(F.col(y)) for x, y in (("one", "other"), ("other", "one")))
+    asked = {
+        "member": F.when(F.col("a_top") < F.col("b_top"), F.col("b")).otherwise(F.col("a")),
+        "group": F.least("a_top", "b_top")["group"],
+    }
     return (
-        direct.union(indirect)
-        .groupBy(a["id"].alias("a"), a["links"].alias("a_groups"), b["id"].alias("b"), b["links"].alias("b_groups"))
-        .agg(shared.alias("shared"))
+        lookup(pairs, ranked.select("member", "group", F.lit(1).alias("held")), asked)
+        .select("a", "a_groups", "b", "b_groups", (F.col("count") + or_zero("held")).alias("shared"))
         .where("shared > 1")
     )
-
-
-def _corner(kind: str, links: str) -> Column:
-    """Corners compare by their number of links; kind and id only break ties."""
-    is_group = F.lit(kind == "group")
-    return F.struct(F.col(links).alias("links"), is_group.alias("is_group"), F.col(kind).alias("id")).alias(kind)
-
-
-def _walks(corners: DataFrame, outer: str, middle: str) -> DataFrame:
-    """Two-step walks from a `start` through a `middle` to an `end`, both of which are smaller than it."""
-    first_steps = corners.where(F.col(outer) > F.col(middle)).withColumnRenamed(outer, "start")
-    walks = tiled_join(first_steps, corners.withColumnRenamed(outer, "end"), [middle])
-    return walks.where(F.col("start") > F.col("end"))

@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs, as iterations of joins.
 
 Each iteration's result is written to the shared folder, so plans stay short and a lost executor costs at
-most that iteration.
+most that iteration. It is removed as soon as no later iteration needs it.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.joins import lookup, stacked, with_totals
-from deskmart.storage.scratch import materialize
+from deskmart.operators.joins import lookup, stacked, task_count, with_totals
+from deskmart.operators.ordered import max_group_rows
+from deskmart.storage.scratch import LoopState, materialize, scratch_path
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -68,12 +69,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each iteration merges every node into the smallest id within two steps and goes on with the smaller graph
     that is left. A long chain therefore takes a logarithmic number of iterations, not one per link.
     """
-    merges = []
+    merges, remaining = [], LoopState()
     while not merges or not edges.isEmpty():
         nearest = edges.groupBy(F.col("src").alias("id")).agg(F.min(F.least("src", "dst")).alias("via"))
         onward = nearest.select(F.col("id").alias("via"), F.col("via").alias("group"))
         merges.append(materialize(lookup(nearest, onward, "via").drop("via")))
-        edges = materialize(relabelled(edges, merges[-1]).where(F.col("src") != F.col("dst")).distinct())
+        edges = remaining.advance(relabelled(edges, merges[-1]).where(F.col("src") != F.col("dst")).distinct())
     return composed(merges)
 
 
@@ -87,35 +88,52 @@ def composed(merges: list[DataFrame]) -> DataFrame:
 
 
 def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
-    """Each `node` with its `degree` and its PageRank `score` after a fixed number of iterations."""
+    """Each `node` with its `degree` and its PageRank `score` after a fixed number of iterations.
+
+    The edges are partitioned by their source once and stay where they are, so an iteration shuffles only the scores
+    that it sums. The edges of hubs are kept apart, in a join that can be split.
+    """
     nodes = materialize(graph.degrees())
-    even_share = 1 / max(nodes.count(), 1)
-    edges = materialize(lookup(graph.edges, nodes.drop("node"), {"id": "src"}))
-    scores = nodes.select("id", F.lit(even_share).alias("score"))
-    for done in range(1, iterations + 1):
-        received = F.sum(F.col("score") / F.col("degree"))
-        scores = (
-            lookup(edges, scores, {"id": "src"}, "inner")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
-        if done % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+    is_hub = F.col("degree") > max_group_rows(nodes)
+    node_count, hub_count = nodes.agg(F.count("*"), F.count_if(is_hub)).first()
+    even_share = 1 / max(node_count, 1)
+    edges = materialize(lookup(graph.edges, nodes.drop("node"), {"id": "src"}).withColumnRenamed("src", "id"))
+    settled = edges.where(~is_hub).repartition(task_count(edges), "id").sortWithinPartitions("id").persist()
+    scores, state = nodes.select("id", F.lit(even_share).alias("score")), LoopState()
+    try:
+        settled.count()
+        for done in range(1, iterations + 1):
+            sent = settled.join(scores.hint("merge"), "id")
+            if hub_count:
+                sent = sent.unionByName(lookup(edges.where(is_hub), scores, "id"))
+            score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("degree"))
+            scores = sent.groupBy(F.col("dst").alias("id")).agg(score.alias("score"))
+            if hub_count or done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                scores = state.advance(scores)
+    finally:
+        settled.unpersist()
     return nodes.join(scores, "id").drop("id")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each `node` that two-way edges reach from any origin, with its `hops` and smallest nearest `origin`."""
-    layers = [materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))]
-    for hops in count(1):
-        reached = lookup(edges, layers[-1], {"node": "src"}, "inner").groupBy(F.col("dst").alias("node"))
-        # In an undirected graph, a neighbour that was seen before lies in one of the last two layers.
-        layer = materialize(
-            reached.agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin")).join(
-                stacked(layers[-2:]), "node", "left_anti"
-            )
-        )
-        if layer.isEmpty():
+    """Each `node` that two-way edges reach from any origin, with its `hops` and smallest nearest `origin`.
+
+    Each hop adds one partition to a single table, so no plan grows with the depth of the graph.
+    """
+    spark, path, open_edges = edges.sparkSession, scratch_path(edges.sparkSession), LoopState()
+    layer = origins.select("node", F.col("node").alias("origin"))
+    schema = layer.withColumn("hops", F.lit(0)).schema
+    recent = []
+    for hops in count():
+        layer.write.parquet(f"{path}/hops={hops}")
+        recent = [*recent[-1:], spark.read.schema(layer.schema).parquet(f"{path}/hops={hops}")]
+        if recent[-1].isEmpty():
             break
-        layers.append(layer)
-    return stacked(layers)
+        # Each time the depth has doubled, the edges that lead to settled nodes are dropped.
+        if hops > 1 and hops.bit_count() == 1:
+            seen = spark.read.schema(schema).parquet(path)
+            edges = open_edges.advance(lookup(edges, seen, {"node": "dst"}, "left_anti"))
+        reached = lookup(edges, recent[-1], {"node": "src"}, "inner").groupBy(F.col("dst").alias("node"))
+        # In an undirected graph, a neighbour that was seen before lies in one of the last two layers.
+        layer = reached.agg(F.min("origin").alias("origin")).join(stacked(recent), "node", "left_anti")
+    return spark.read.schema(schema).parquet(path).select("node", "hops", "origin")

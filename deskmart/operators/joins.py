@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions import ColumnOrName, column
+from deskmart.storage.scratch import materialize
 
 # An inner join in which only the looked-up table can be broadcast. Spark estimates exploded rows at their
 # size before the explosion, so in a plain inner join it may broadcast hundreds of times what it allows.
 SIEVE = "sieve"
 
-_TILE_ROWS = 500
+_STRIP_ROWS = 500
 
 
 def lookup(
@@ -66,24 +67,34 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def task_count(rows: DataFrame) -> int:
-    """Enough tasks to keep every core busy: the session's shuffle partitions, up to a few per core."""
-    spark = rows.sparkSession
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    """The session's number of shuffle partitions, which a deployment sizes to its data."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """An inner join for keys with many rows on both sides.
+    """An inner join for keys with many rows on either side or on both. Each side is read twice.
 
-    Adaptive execution judges a task by its input and would leave a key's whole output to one task. Here
-    each key's left rows are dealt into tiles of bounded size, and its right rows go to every tile.
+    Adaptive execution judges a task by its input and would leave a key's whole output to one task. Here both sides
+    of a key are dealt into strips of bounded size, and each left strip meets each right strip in a tile of its own.
     """
-    tiles = left.groupBy(*by).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles")).where("_tiles > 1")
-    count = F.coalesce("_tiles", F.lit(1))
-    dealt = lookup(left, tiles, by).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), count))
-    copied = lookup(right, tiles, by).withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
-    key = [*by, "_tile"]
-    dealt, copied = (side.drop("_tiles").repartition(task_count(left), *key) for side in (dealt, copied))
-    return dealt.join(copied.hint("merge"), key).drop("_tile")
+    sides = {"_left": left, "_right": right}
+    keys = stacked(rows.select(*by, F.lit(name).alias("_side")) for name, rows in sides.items())
+    strips = keys.groupBy(*by).agg(
+        *(F.ceil(F.count_if(F.col("_side") == name) / _STRIP_ROWS).alias(f"{name}_strips") for name in sides)
+    )
+    split_keys = materialize(strips.where("_left_strips * _right_strips > 1"))
+    tile = [*by, *sides]
+
+    def dealt(own: str, other: str) -> DataFrame:
+        own_strips, other_strips = (F.coalesce(f"{name}_strips", F.lit(1)) for name in (own, other))
+        rows = lookup(sides[own], split_keys, by).select(
+            *sides[own].columns,
+            F.pmod(F.xxhash64(*sides[own].columns), own_strips).alias(own),
+            F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(other),
+        )
+        return rows.repartition(task_count(rows), *tile)
+
+    return dealt("_left", "_right").join(dealt("_right", "_left").hint("merge"), tile).drop(*sides)
 
 
 def sort_key(order: Sequence[ColumnOrName]) -> Column:

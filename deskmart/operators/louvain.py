@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.numbers import or_zero
 from deskmart.operators.graphs import composed, connected_components, relabelled
 from deskmart.operators.joins import lookup, with_totals
-from deskmart.storage.scratch import materialize
+from deskmart.storage.scratch import LoopState, discard, materialize
+
+# A level has converged when the best moves of all nodes together would add less modularity than this.
+_CONVERGED = 1e-4
+
 
-# A level ends when the moves still on offer would add less modularity than this, or after this many iterations.
-_ITERATION_TOLERANCE = 0.02
-_ITERATIONS_PER_LEVEL = 12
-# No further level is tried once a level adds, or could add, less than this.
-_LEVEL_TOLERANCE = 0.005
+class _Grouping(NamedTuple):
+    moves: DataFrame
+    """Each node with its group and its best move."""
+    modularity: float
+    """Up to a constant of the level."""
+    on_offer: float
+    """The sum of the moves' gains."""
+    keenest: int
+    """The node that gains most."""
 
 
 def louvain(edges: DataFrame) -> DataFrame:
     """The community, as `group`, of every `id` in numbered two-way edges with a `weight`.
 
     Nodes move to the neighbouring community that raises modularity most; communities then become the nodes
-    of the next level. Every community is connected: one that has fallen apart is split at the end, which
-    can only raise modularity.
+    of the next level. Every level runs until it has converged, and levels are added until nothing moves. Every
+    community is connected: one that has fallen apart is split at the end, which can only raise modularity.
     """
     total_weight = edges.agg(F.sum("weight")).first()[0]
-    levels, level_edges = [], edges
+    levels, level_edges, coarsened = [], edges, LoopState()
     while total_weight:
         groups, gain = _settle(level_edges, total_weight)
-        if gain > 0:
-            levels.append(groups)
-        if gain < _LEVEL_TOLERANCE:
+        if not gain:
             break
+        levels.append(groups)
         merged = relabelled(level_edges, groups).groupBy("src", "dst")
-        level_edges = materialize(merged.agg(F.sum("weight").alias("weight")))
+        level_edges = coarsened.advance(merged.agg(F.sum("weight").alias("weight")))
     if not levels:
         return connected_components(edges.select("src", "dst"))
 
@@ -48,21 +58,22 @@ def louvain(edges: DataFrame) -> DataFrame:
 def _settle(edges: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     """One level: the best grouping found from single nodes, and the modularity that it adds."""
     strengths = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-    moves, start, on_offer = _assess(edges, strengths.withColumn("group", F.col("id")), total_weight)
-    best, boldness = start, 1.0
-    for iteration in range(_ITERATIONS_PER_LEVEL):
-        if on_offer < (_ITERATION_TOLERANCE if best > start else _LEVEL_TOLERANCE):
+    best = start = _assess(edges, strengths.withColumn("group", F.col("id")), total_weight)
+    boldness = 1.0
+    for iteration in count():
+        if best.on_offer < _CONVERGED:
             break
-        trial = _assess(edges, _moved(moves, boldness, iteration), total_weight)
-        if trial[1] > best:
-            moves, best, on_offer = trial
+        trial = _assess(edges, _moved(best, boldness, iteration), total_weight)
+        if trial.modularity > best.modularity:
+            discard(best.moves)
+            best, boldness = trial, min(1.0, 1.5 * boldness)
         else:
+            discard(trial.moves)
             boldness /= 2
-    return moves.select("id", "group"), best - start
+    return best.moves.select("id", "group"), best.modularity - start.modularity
 
 
-def _assess(edges: DataFrame, nodes: DataFrame, total_weight: int) -> tuple[DataFrame, float, float]:
-    """Each node's best move, the grouping's modularity up to a constant, and the sum of the moves' gains."""
+def _assess(edges: DataFrame, nodes: DataFrame, total_weight: int) -> _Grouping:
     members = with_totals(nodes, ["group"], volume=F.sum("strength"))
     communities = members.select("id", F.col("group").alias("target"), F.col("volume").alias("target_volume"))
     links = (
@@ -84,17 +95,19 @@ def _assess(edges: DataFrame, nodes: DataFrame, total_weight: int) -> tuple[Data
         .withColumn("gain", F.greatest(2 * (F.col("best.worth") - worth_of_staying) / total_weight, F.lit(0.0)))
     )
     modularity = F.sum(F.col("inner_weight") - pull * F.col("volume")) / total_weight
-    return moves, *moves.agg(modularity, F.sum("gain")).first()
+    return _Grouping(moves, *moves.agg(modularity, F.sum("gain"), F.max(F.struct("gain", "id"))["id"]).first())
 
 
-def _moved(moves: DataFrame, boldness: float, iteration: int) -> DataFrame:
+def _moved(grouping: _Grouping, boldness: float, iteration: int) -> DataFrame:
     """Apply moves that are unlikely to undo one another.
 
     Two nodes must not simply swap places. So a node always may join a heavier community, but joins a
-    lighter one only half the time, and never if it is alone. `boldness` scales both chances.
+    lighter one only half the time, and never if it is alone. `boldness` scales both chances. The keenest
+    node moves regardless: on its own it is sure to gain, so falling boldness always ends in progress.
     """
     to_heavier = F.array("best.target_volume", "best.target") > F.array("volume", "group")
     chance = F.when(to_heavier, 1.0).when(F.col("volume") > F.col("strength"), 0.5).otherwise(0.0)
-    draw = F.pmod(F.xxhash64("id", F.lit(iteration)), F.lit(1024)) / 1024
-    goes = (F.col("gain") > 0) & (draw < chance * boldness)
-    return moves.select("id", "strength", F.when(goes, F.col("best.target")).otherwise(F.col("group")).alias("group"))
+    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(iteration)), 11) / 2.0**53
+    goes = (F.col("id") == grouping.keenest) | ((F.col("gain") > 0) & (draw < chance * boldness))
+    group = F.when(goes, F.col("best.target")).otherwise(F.col("group"))
+    return grouping.moves.select("id", "strength", group.alias("group"))

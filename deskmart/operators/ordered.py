@@ -23,8 +23,8 @@ from deskmart.storage.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.deskmart.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# Only this many of the largest groups are sliced. Any other holds less than 0.01% of the rows.
-_MOST_SLICED_GROUPS = 10_000
+# Up to this many oversized groups are picked out by a filter; more of them by a join.
+_MOST_LISTED_GROUPS = 1000
 _SLICE = "_slice"
 
 
@@ -201,11 +201,13 @@ def _split_by_size(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataF
     group = F.xxhash64(*by)
     sizes = rows.groupBy(group.alias("group")).count()
     oversized = sizes.where(F.col("count") > max_group_rows(rows))
-    largest = [row.group for row in oversized.orderBy(F.desc("count")).take(_MOST_SLICED_GROUPS)]
-    if not largest:
+    listed = [row.group for row in oversized.orderBy("group").take(_MOST_LISTED_GROUPS + 1)]
+    if not listed:
         return rows, None
-    is_large = group.isin(largest)
-    return rows.where(~is_large), rows.where(is_large)
+    if len(listed) <= _MOST_LISTED_GROUPS:
+        return rows.where(~group.isin(listed)), rows.where(group.isin(listed))
+    table = materialize(oversized.select("group"))
+    return lookup(rows, table, {"group": group}, "left_anti"), lookup(rows, table, {"group": group}, "left_semi")
 
 
 def as_of(

@@ -42,7 +42,7 @@ def alike_votes(listeners: DataFrame, ballots: DataFrame, *, smallest_only: bool
 
     Every listener has to be compared with every ballot of its group, but no pair becomes a row. A group is
     cut into blocks of bounded size, each block is one matrix product, and only its sums leave the task.
-    With `smallest_only`, a block reports just the smallest label that each listener hears.
+    With `smallest_only`, a block reports just the smallest label that each listener hears. Votes may be negative.
     """
 
     def tally(block: pd.DataFrame) -> pd.DataFrame:
@@ -59,7 +59,7 @@ def alike_votes(listeners: DataFrame, ballots: DataFrame, *, smallest_only: bool
                 hears[row, place] = 4 * (x @ y) ** 2 >= (x @ x) * (y @ y)
         labels, starts = np.unique(voices.label, return_index=True)
         votes = np.add.reduceat(hears * voices.votes.to_numpy("int64"), starts, axis=1)
-        heard = votes > 0
+        heard = votes != 0
         rows, columns = np.nonzero(heard & (heard.cumsum(axis=1) == 1) if smallest_only else heard)
         return pd.DataFrame(
             {"listener": ears.listener.to_numpy()[rows], "label": labels[columns], "votes": votes[rows, columns]}

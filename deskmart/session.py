@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +16,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_settings_lock = threading.Lock()
+_settings_lock = threading.RLock()
+# How many open `defaulted` blocks rely on each setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
 
 # No result depends on these settings; they make the jobs faster wherever the deployment leaves them open.
 SPLIT_HOT_KEYS = {
@@ -56,13 +59,23 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
 
 @contextmanager
 def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within a `with` block, use these values for those settings that the session leaves unset."""
-    unset = _fill_in(spark, settings)
+    """Within a `with` block, use these values for those settings that the session leaves unset.
+
+    Where the blocks of several threads overlap, the last one to end takes a value back.
+    """
+    with _settings_lock:
+        held = [(spark, name) for name in settings if _holders[spark, name]]
+        held += [(spark, name) for name in _fill_in(spark, settings)]
+        _holders.update(held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            _holders.subtract(held)
+            for _, name in held:
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,14 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern))
         return found[-1].getPath().getName() if found else None
 
+    def changed_at(self, name: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._child(name)).getModificationTime()
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -66,6 +75,11 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._made)
         self._fs.deleteOnExit(self._made)
 
+    def new_part(self) -> tuple[str, Callable[[], bool]]:
+        """An unused path inside the folder, and a function that removes what was written there."""
+        name = uuid4().hex
+        return f"{self.path}/{name}", lambda: self._fs.delete(self._child(name), True)
+
     def remove(self) -> None:
         """Remove the folder and all that was written to it."""
         self._fs.delete(self._made, True)

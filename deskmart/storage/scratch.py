@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # This application's own scratch folder inside each shared folder that it has used.
 _lasting: dict[str, TemporaryFolder] = {}
 _scoped: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], bool]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,10 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path for data that is removed when the application or the enclosing scope ends."""
+    return _scratch_folder(spark).new_part()[0]
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     if shared not in _lasting:
         _lasting[shared] = TemporaryFolder(spark, shared)
-    return f"{(_scoped.get() or _lasting[shared]).path}/{uuid4().hex}"
+    return _scoped.get() or _lasting[shared]
 
 
 @contextmanager
@@ -60,10 +65,31 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Spark knows their real size when it chooses how to join them.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    path, remove = _scratch_folder(spark).new_part()
     with defaulted(spark, SPLIT_HOT_KEYS):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _removers[stored] = remove
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the files of a frame that `materialize` returned. Nothing derived from it may be computed afterwards."""
+    _removers.pop(stored)()
+
+
+class LoopState:
+    """Materializes the successive states of a loop, and frees each one as soon as the next is written."""
+
+    def __init__(self):
+        self._latest: DataFrame | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store and return the next state, which may be derived from the one before."""
+        earlier, self._latest = self._latest, materialize(rows)
+        if earlier is not None:
+            discard(earlier)
+        return self._latest
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -14,7 +14,7 @@ from deskmart.operators import graphs
 from deskmart.operators.cooccurrence import repeated_pairs
 from deskmart.operators.louvain import louvain
 from deskmart.sql_definitions import sql_definition
-from tests.comparison import as_dict, as_tuples, run_sql, sorted_rows
+from tests.comparison import as_dict, as_tuples, final_plan, run_sql, sorted_rows
 from tests.made_up import frame
 
 
@@ -108,6 +108,13 @@ def test_components_of_a_long_chain_take_few_iterations(spark):
     assert len(tables_of_merges) <= 16
 
 
+def test_a_deep_search_returns_one_scan_however_many_hops_it_took(spark):
+    edges = graphs.both_ways(frame(spark, "src dst", [(node, node + 1) for node in range(18)]))
+    reached = graphs.nearest_origins(edges, frame(spark, "node", [(0,)]))
+    assert as_dict(reached, "node", "hops") == {node: node for node in range(19)}
+    assert final_plan(reached).count("FileScan") == 1
+
+
 def test_louvain_finds_planted_communities_despite_noise(spark):
     chance = random.Random(8)
     pairs = combinations(range(200), 2)

@@ -71,6 +71,12 @@ def test_a_hot_group_is_cut_evenly_even_if_all_its_times_are_equal(harsh_spark):
     assert len(sizes) == 3 and sum(sizes) == 600 and max(sizes) < 300
 
 
+def test_every_oversized_group_is_sliced_however_many_there_are(harsh_spark):
+    rows = harsh_spark.range(13 * 1100 + 5).withColumn("key", F.expr("id div 13"))
+    groups = ordered.OrderedGroups.of(rows, ["key"], ["id"])
+    assert (groups.whole.count(), groups.sliced.count()) == (5, 13 * 1100)
+
+
 def test_as_of_takes_the_latest_event_at_or_before(either_spark):
     chance = random.Random(4)
     events = sorted({(chance.choice("aab"), chance.randrange(10, 90)) for _ in range(30)})
