@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.clock import day_of
-from deskmart.functions.numbers import one_if, or_zero
+from deskmart.functions.numbers import added, one_if, or_zero
 from deskmart.functions.text import plain_name, without_title
 from deskmart.learning.common import TRAINING_CUTOFF, feature_vector, store_model
-from deskmart.matching.fuzzy import MIN_NAME_LENGTH, pools
+from deskmart.matching.fuzzy import pools
 from deskmart.models.catalog import Models
 from deskmart.models.identity import most_recent_first
 from deskmart.models.labels import label_partners, with_label_partner
 from deskmart.operators.edit_distance import similar_strings
-from deskmart.operators.joins import first_per_key, lookup, sort_key
+from deskmart.operators.joins import first_per_key, lookup
 from deskmart.storage.scratch import materialize
 
 _POOL = ["name", "pool_partner_id"]
 
+# Before anything is learned, a current profile goes ahead of any amount of past activity.
+_UNTRAINED_WEIGHTS = {"current_profile": 100.0, "activity": 1.0}
+
 
 def learned_requester_match(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
@@ -36,17 +40,21 @@ def learned_requester_match(
     models = Models(spark, source_dir, warehouse_dir)
     tickets = _labelled_tickets(models, cutoff)
     history = tickets.dropna(subset="answer")
-    candidates = materialize(_candidates(tickets, _spellings(models, history))).withColumn(
-        "features", feature_vector(_features())
+    spellings = _spellings(models, history)
+    asks = lookup(tickets, _fitting_names(tickets, spellings), "typed", "inner")
+    open_asks = asks.where(F.col("answer").isNull())
+    examples = materialize(_candidates(asks.dropna(subset="answer"), spellings, _UNTRAINED_WEIGHTS)).select(
+        feature_vector(_features()).alias("features"), one_if(F.col("investor_id") == F.col("answer")).alias("label")
     )
-    examples = candidates.dropna(subset="answer").withColumn("label", one_if(F.col("investor_id") == F.col("answer")))
-    scored = candidates.where(F.col("answer").isNull())
     if examples.where(F.col("label") == 1).isEmpty():
-        scored = scored.withColumn("confidence", 1 / (F.col("namesakes") + F.col("distance") + 1))
+        guess = 1 / (F.col("namesakes") + F.col("distance") + 1)
+        scored = _candidates(open_asks, spellings, _UNTRAINED_WEIGHTS).withColumn("confidence", guess)
     else:
         model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4, family="binomial").fit(examples)
         store_model(models.warehouse, "requester_match", model)
-        scored = model.transform(scored).withColumn("confidence", vector_to_array("probability")[1])
+        weights = dict(zip(_features(), model.coefficients.toArray().tolist()))
+        candidates = _candidates(open_asks, spellings, weights).withColumn("features", feature_vector(_features()))
+        scored = model.transform(candidates).withColumn("confidence", vector_to_array("probability")[1])
 
     ranked = scored.select("ticket_id", "investor_id", "confidence", "signed_up_at")
     best = first_per_key(ranked, ["ticket_id"], [-F.col("confidence"), *most_recent_first("signed_up_at")])
@@ -94,28 +102,34 @@ def _spellings(models: Models, history: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(tickets: DataFrame, spellings: DataFrame) -> DataFrame:
-    """For each ticket and fitting name, its likeliest bearer and its likeliest bearer at the label's partner.
+def _fitting_names(tickets: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each `typed` name with every `name` within two edits, its `distance` and its number of `namesakes`."""
+    namesakes = spellings.groupBy("name").agg(F.count("*").alias("namesakes"))
+    return materialize(lookup(similar_strings(tickets, "typed", spellings, "name"), namesakes, "name"))
+
+
+def _candidates(asks: DataFrame, spellings: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """For each ticket and fitting name, the few bearers among whom is the best under these weights.
 
-    Namesakes differ only in partner and standing, so none of the others could score above these two.
+    Namesakes differ only in their standing and in whether they belong to the label's partner. So the best is the one
+    of highest standing at that partner, or else at another, who leads one of the name's two leading partners.
     """
-    typed, names = tickets.select("typed").distinct(), spellings.select("name").distinct()
-    is_known = F.col("typed") == F.col("name")
-    misspelt = typed.join(names, is_known, "left_anti").where(F.length("typed") >= MIN_NAME_LENGTH)
-    fits = typed.join(names, is_known).withColumn("distance", F.lit(0))
-    fits = fits.unionByName(similar_strings(misspelt, "typed", names, "name"))
-
-    standing = sort_key([~F.col("is_current_profile"), -F.col("past_tickets"), *most_recent_first("signed_up_at")])
-    bearer = F.struct(
-        "investor_id", F.col("partner_id").alias("own_partner_id"), "signed_up_at", "is_current_profile", "past_tickets"
-    )
-    likeliest = pools(spellings, ["partner_id"]).groupBy(*_POOL).agg(F.min_by(bearer, standing).alias("bearer"))
-    namesakes = spellings.groupBy("name").agg(F.count("*").alias("namesakes"))
-    asks = lookup(tickets, lookup(fits, namesakes, "name"), "typed", "inner")
-    found = lookup(pools(asks, ["partner_id"]), likeliest, _POOL, "inner", nulls_match=True)
-    # The likeliest bearer overall is found a second time if they belong to the label's partner.
-    is_repeat = F.col("pool_partner_id").isNull() & (F.col("bearer.own_partner_id") == F.col("partner_id"))
-    return found.where(~F.coalesce(is_repeat, F.lit(False))).select(*asks.columns, "bearer.*")
+    standing = added(weights[name] * value.cast("double") for name, value in _standing(F.col("past_tickets")).items())
+    best_first = [-standing, *most_recent_first("signed_up_at")]
+    leaders = first_per_key(spellings, ["name", "partner_id"], best_first)
+    leaders = leaders.withColumnRenamed("partner_id", "own_partner_id")
+    at_partner = leaders.dropna(subset="own_partner_id").withColumn("pool_partner_id", F.col("own_partner_id"))
+    place = F.row_number().over(Window.partitionBy("name").orderBy(*best_first))
+    overall = leaders.withColumn("place", place).where("place <= 2").drop("place")
+    bearers = at_partner.unionByName(overall, allowMissingColumns=True)
+    found = lookup(pools(asks, ["partner_id"]), bearers, _POOL, "inner", nulls_match=True)
+    # A leading bearer is found a second time if they belong to the label's partner.
+    is_repeat = F.col("pool_partner_id").isNull() & (F.col("own_partner_id") == F.col("partner_id"))
+    return found.where(~F.coalesce(is_repeat, F.lit(False)))
+
+
+def _standing(past_tickets: Column) -> dict[str, Column]:
+    return {"current_profile": F.col("is_current_profile"), "activity": F.log1p(past_tickets)}
 
 
 def _features() -> dict[str, Column]:
@@ -128,6 +142,5 @@ def _features() -> dict[str, Column]:
         "namesakes": F.log("namesakes"),
         "same_partner": F.col("partner_id") == F.col("own_partner_id"),
         "has_label_partner": F.col("partner_id").isNotNull(),
-        "current_profile": F.col("is_current_profile"),
-        "activity": F.log1p(other_tickets),
+        **_standing(other_tickets),
     }

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,8 @@ from deskmart.learning.common import TRAINING_CUTOFF, store_model
 from deskmart.models.catalog import Models
 from deskmart.storage.scratch import materialize
 
-# Rarer words are mostly names of clients. The share also bounds the vocabulary, however many tickets there are.
-_MIN_SHARE_OF_SUBJECTS = 0.001
-# Every subject is given this word, so that the vocabulary is never empty.
-_OPENING_WORD = "subject"
+# Every word counts, however rare. Hashing bounds the model however many different words there are.
+_WORD_BUCKETS = 1 << 14
 
 
 def train_topic_model(tickets: DataFrame) -> PipelineModel:
@@ -32,10 +30,11 @@ def train_topic_model(tickets: DataFrame) -> PipelineModel:
     examples = materialize(tickets.groupBy(folded("subject").alias("subject"), "primary_topic").count())
     topics = StringIndexer(inputCol="primary_topic", outputCol="label").fit(examples)
     stages = [
-        SQLTransformer(statement=f"select *, concat_ws(' ', '{_OPENING_WORD}', lower(subject)) as text from __THIS__"),
+        SQLTransformer(statement="select *, coalesce(lower(subject), '') as text from __THIS__"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{Nd}]+", gaps=False, toLowercase=False),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=_MIN_SHARE_OF_SUBJECTS, binary=True),
-        LogisticRegression(weightCol="count", regParam=0.01, maxIter=15),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
+        # Unstandardised, the penalty keeps a word from weighing much until several subjects have it.
+        LogisticRegression(weightCol="count", regParam=0.0003, standardization=False, maxIter=25),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels),
     ]
     return Pipeline(stages=stages).fit(topics.transform(examples))

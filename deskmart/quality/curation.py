@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import tau
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,11 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.clock import OFFICE_CLOSES, OFFICE_OPENS
 from deskmart.functions.text import plain_name
-from deskmart.matching.fuzzy import MIN_NAME_LENGTH
 from deskmart.models.catalog import Models
 from deskmart.models.labels import label_partners
-from deskmart.operators.edit_distance import similar_strings
-from deskmart.operators.joins import first_per_key, lookup
-from deskmart.storage.scratch import materialize_all
+from deskmart.operators.joins import lookup, with_totals
+from deskmart.operators.nearest_text import distances_to_all, distances_to_nearest
+from deskmart.storage.scratch import materialize, materialize_all
 
 # A time zone is suspect if its tickets peak this many hours from the middle of the office day, and their
 # daily rhythm is strong enough (Rayleigh's statistic) to arise by chance less than once in a thousand.
@@ -33,33 +33,39 @@ def suggest_country_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("cca3").alias("suggestion"), F.explode(F.array("common_name", "official_name")).alias("name")
     )
     unknown = spellings.join(unresolved, "source_country_name", "left_semi")
-    return _with_closest(unknown, "source_country_name", names).withColumnRenamed("suggestion", "suggested_place_id")
+    suggested = _with_closest(unknown, "source_country_name", names, distances_to_all)
+    return suggested.withColumnRenamed("suggestion", "suggested_place_id")
 
 
 def suggest_partner_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each partner label that matches nobody, the partner whose name or first word it most nearly is."""
+    """For each partner label that matches nobody, the partner whose name or first word it most nearly is.
+
+    Only a label that is over two edits from every name and shares no three characters with any gets no suggestion.
+    """
     models = Models(spark, source_dir)
     labelled = models.tickets.dropna(subset="partner_label")
     labels = labelled.groupBy(F.lower("partner_label").alias("label")).agg(F.count("*").alias("tickets"))
     spellings = F.array("partner_name", F.substring_index("partner_name", " ", 1))
     names = models.partners.select(F.col("partner_id").alias("suggestion"), F.explode(spellings).alias("name"))
     unknown = labels.join(label_partners(labelled, models.partners), "label", "left_anti")
-    return _with_closest(unknown, "label", names).withColumnRenamed("suggestion", "suggested_partner_id")
+    suggested = _with_closest(unknown, "label", names, distances_to_nearest)
+    return suggested.withColumnRenamed("suggestion", "suggested_partner_id")
 
 
-def _with_closest(unknown: DataFrame, text: str, names: DataFrame) -> DataFrame:
+def _with_closest(
+    unknown: DataFrame, text: str, names: DataFrame, distances: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     """Add the smallest `suggestion` with the fewest edits, accents aside, and how many are `equally_close`."""
     asked, known = materialize_all(
         unknown.withColumn("typed", plain_name(text)), names.withColumn("name", plain_name("name"))
     )
-    pairs = similar_strings(asked.where(F.length("typed") >= MIN_NAME_LENGTH), "typed", known, "name")
-    by_distance = (
-        lookup(known, pairs, "name", "inner")
+    pairs = with_totals(materialize(distances(asked, known)), ["typed"], fewest=F.min("distance"))
+    nearest = (
+        lookup(known, pairs.where("distance = fewest").distinct(), "name", "inner")
         .groupBy("typed", "distance")
         .agg(F.min("suggestion").alias("suggestion"), F.count_distinct("suggestion").alias("equally_close"))
     )
-    closest = lookup(asked, first_per_key(by_distance, ["typed"], ["distance"]), "typed")
-    return closest.select(*unknown.columns, "suggestion", "distance", "equally_close")
+    return lookup(asked, nearest, "typed").select(*unknown.columns, "suggestion", "distance", "equally_close")
 
 
 def timezone_plausibility(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

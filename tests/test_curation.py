@@ -1,19 +1,22 @@
-"""Suggestions for the lookup data. All places and firms are made up, and misspelt on purpose."""
+"""Suggestions for the lookup data. The firms and most places are made up, and misspelt on purpose."""
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 
 import pytest
 
+from deskmart.operators.nearest_text import distances_to_all, distances_to_nearest
 from deskmart.quality.curation import suggest_country_aliases, suggest_partner_labels, timezone_plausibility
-from tests.comparison import as_dict
-from tests.made_up import at, write_sources
+from tests.comparison import as_dict, as_tuples
+from tests.made_up import at, frame, write_sources
 
 
 def test_unresolved_countries_get_the_closest_name(spark, tmp_path):
-    names = {"SUD": "Südmark", "NOR": "Norland", "NOL": "Nolland"}
-    spellings = ["Sudmark", "Sudmark", "NORLND", "Noland", "Republic of Norlant", "Atlantis", "Norl", "Norland", None]
+    names = {"SUD": "Südmark", "NOR": "Norland", "NOL": "Nolland", "PER": "Peru", "ITA": "Italy"}
+    spellings = ["Sudmark", "Sudmark", "NORLND", "Noland", "Republic of Norlant", "Sudmark Isles", "Norland", None]
+    spellings += ["Perú", "Itly"]
     folder = write_sources(
         tmp_path,
         countries=[{"cca3": c, "common_name": n, "official_name": f"Republic of {n}"} for c, n in names.items()],
@@ -25,13 +28,14 @@ def test_unresolved_countries_get_the_closest_name(spark, tmp_path):
         "NORLND": (1, "NOR", 1, 1),
         "Noland": (1, "NOL", 1, 2),
         "Republic of Norlant": (1, "NOR", 1, 1),
-        "Atlantis": (1, None, None, None),
-        "Norl": (1, None, None, None),
+        "Sudmark Isles": (1, "SUD", 6, 1),
+        "Perú": (1, "PER", 0, 1),
+        "Itly": (1, "ITA", 1, 1),
     }
 
 
 def test_only_labels_that_match_nobody_get_a_suggestion(spark, tmp_path):
-    labels = ["Ashbby Wealth", "ASHBBY WEALTH", "Emile", "ashby", "direct", None]
+    labels = ["Ashbby Wealth", "ASHBBY WEALTH", "Emile", "ashby", "direct", "Emle", "Eshbie Welth", None]
     folder = write_sources(
         tmp_path,
         partners=[{"partner_id": name[0], "partner_name": name} for name in ("Ashby Wealth", "Émile & Co")],
@@ -41,9 +45,25 @@ def test_only_labels_that_match_nobody_get_a_suggestion(spark, tmp_path):
         "ashbby wealth": (2, "A"),
         "emile": (1, "É"),
         "direct": (1, None),
+        "emle": (1, "É"),
+        "eshbie welth": (1, "A"),
     }
 
 
+def test_the_trigram_search_finds_what_comparing_with_all_names_finds(spark):
+    chance = random.Random(4)
+
+    def words(column: str, count: int):
+        return frame(spark, column, [("".join(chance.choices("abcd", k=9)) + " wealth",) for _ in range(count)])
+
+    def nearest(search) -> list[tuple]:
+        pairs = search(texts, names).selectExpr("*", "min(distance) over (partition by typed) as fewest")
+        return as_tuples(pairs.where("distance = fewest").distinct())
+
+    texts, names = words("typed", 60), words("name", 80)
+    assert nearest(distances_to_nearest) == nearest(distances_to_all)
+
+
 def test_a_zone_is_suspect_only_with_enough_tickets_far_from_office_hours(spark, tmp_path):
     zones = {"FIT": ("UTC+01:00", 40), "OFF": ("UTC-10:00", 40), "FEW": ("UTC-10:00", 4), "GMT": ("GMT", 40)}
     utc_times = [at(f"03-03 {time}") for time in ("09:30", "11:00", "14:00", "15:30")]

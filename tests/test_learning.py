@@ -84,6 +84,25 @@ def test_a_single_training_ticket_is_enough_for_every_model(spark, tmp_path):
     assert learned_volume_forecast(spark, folder).where("predicted_tickets between 0 and 1").count() == 28
 
 
+def test_a_typo_that_spells_another_investors_name_is_corrected(spark, tmp_path):
+    people = {f"{letter}{end}": f"{letter * 4} {letter * 4}{end}" for letter in "bcdfgh" for end in "xy"}
+    tickets = [
+        {"requester_email": key, "requester_name": people[key[0] + end], "partner_label": f"firm-{key[1]}"}
+        for key in people
+        for end in ("x", "y", key[1])
+    ]
+    dated = [ticket | {"created_at": at(moment)} for moment in ("03-01 10:00", "06-01 10:00") for ticket in tickets]
+    folder = write_sources(
+        tmp_path,
+        partners=[{"partner_id": end, "partner_name": f"firm-{end}"} for end in "xy"],
+        entities=[{"entity_id": end, "partner_id": end} for end in "xy"],
+        investors=[{"investor_id": k, "email": k, "full_name": name, "entity_id": k[1]} for k, name in people.items()],
+        tickets=[ticket | {"ticket_id": number} for number, ticket in enumerate(dated)],
+    )
+    predicted = as_dict(learned_requester_match(spark, folder), "ticket_id", "predicted_investor_id")
+    assert predicted == {number: ticket["requester_email"] for number, ticket in enumerate(tickets, len(tickets))}
+
+
 def test_resolution_times_beat_the_median_without_seeing_outcomes(spark, sample_dir, fact, with_changed_tickets):
     predicted = as_dict(learned_resolution_time(spark, sample_dir), "ticket_id", "predicted_hours")
     timed = fact[fact.resolution_hours.between(0, 8760)]
