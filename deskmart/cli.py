@@ -17,7 +17,7 @@ from deskmart.storage.scratch import materialize
 
 # Result columns in which false means that a check has failed, and jobs whose every row is a failure.
 _VERDICT_COLUMNS = ("deployable", "passed")
-_FAILURE_LISTS = ("country_coverage_gate", "failing_ticket_rows", "stale_fact_dates")
+_FAILURE_LISTS = ("build_failure_alerts", "country_coverage_gate", "failing_ticket_rows", "stale_fact_dates")
 _VALUE_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -36,3 +36,8 @@ def or_zero(value: ColumnOrName) -> Column:
 def added(terms: Iterable[ColumnOrName]) -> Column:
     """The row-wise sum of several columns."""
     return reduce(operator.add, map(column, terms))
+
+
+def digest(columns: Sequence[str]) -> Column:
+    """Eight bytes to shuffle in place of a wide row. The hash skips nulls, so their places are added."""
+    return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))

@@ -29,5 +29,6 @@ def feature_vector(features: Mapping[str, Column]) -> Column:
 def store_model(warehouse: Warehouse, name: str, model: MLWritable) -> str:
     """Save a model beside its earlier versions, under the time of training, and return its path."""
     path = f"{warehouse.folder}/models/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    warehouse.before_write()
     model.save(path)
     return path

@@ -57,7 +57,7 @@ def merge_status_periods(warehouse: Warehouse, changes: DataFrame) -> StoredTabl
         F.col("left_at").isNull().alias("is_current"),
         day_of("changed_at").alias("valid_from_date"),
     )
-    table = warehouse.table("analytics", "status_periods", "valid_from_date")
+    table = _periods(warehouse)
     table.upsert(periods, ["ticket_id"])
     return table
 
@@ -65,12 +65,33 @@ def merge_status_periods(warehouse: Warehouse, changes: DataFrame) -> StoredTabl
 def status_periods(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, initial_until: date = INITIAL_LOAD_UNTIL
 ) -> DataFrame:
-    """Load the type-2 status history, first as received before `initial_until` and then the rest.
+    """Bring the type-2 status history up to date with the changes that it has not seen.
 
-    A ticket's status at any moment is that of its row with `valid_from <= moment < valid_to`.
+    A ticket's status at any moment is that of its row with `valid_from <= moment < valid_to`. A digest of each day's
+    deliveries is stored once they are merged, and a run merges only the days whose digest is new. Without a
+    warehouse folder, the history is first loaded as received before `initial_until`.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    is_initial = day_of("received_at") < initial_until
-    merge_status_periods(models.warehouse, models.status_changes.where(is_initial))
-    table = merge_status_periods(models.warehouse, models.status_changes.where(~is_initial))
-    return table.read().drop("valid_from_date")
+    if warehouse_dir is None:
+        _merge_new_deliveries(models.warehouse, models.status_changes.where(day_of("received_at") < initial_until))
+    _merge_new_deliveries(models.warehouse, models.status_changes)
+    return _periods(models.warehouse).read().drop("valid_from_date")
+
+
+def _periods(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("analytics", "status_periods", "valid_from_date")
+
+
+def _merge_new_deliveries(warehouse: Warehouse, changes: DataFrame) -> None:
+    merged = warehouse.table("operations", "status_period_deliveries")
+    received_on = day_of("received_at")
+    deliveries = materialize(
+        changes.groupBy(received_on.alias("received_on")).agg(
+            F.count("*").alias("changes"), F.bit_xor(F.xxhash64("change_id")).alias("digest")
+        )
+    )
+    new = deliveries.subtract(merged.read()) if merged.exists() else deliveries
+    days = [delivery.received_on for delivery in new.collect()]
+    if days or not merged.exists():
+        merge_status_periods(warehouse, changes.where(received_on.isin(days)))
+        merged.replace(deliveries)

@@ -51,7 +51,11 @@ def similar_name_candidates(spark: SparkSession, source_dir: str, warehouse_dir:
 
 def score_requester_matches(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The best of each unresolved ticket's candidates, with a confidence and its lead over the next."""
-    models = Models(spark, source_dir, warehouse_dir)
+    return scored_matches(Models(spark, source_dir, warehouse_dir))
+
+
+def scored_matches(models: Models) -> DataFrame:
+    """The rows of `score_requester_matches`."""
     tickets, investors, pairs = _similar_names(models)
     labelled = with_label_partner(tickets, label_partners(tickets, models.partners))
     asks = materialize(

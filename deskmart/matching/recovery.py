@@ -9,9 +9,9 @@ from deskmart.functions.numbers import or_zero
 from deskmart.models.catalog import Models
 from deskmart.models.identity import UNRESOLVED, key_rows
 from deskmart.operators.graphs import Graph, connected_components
-from deskmart.operators.joins import lookup, sort_key
+from deskmart.operators.joins import lookup, sort_key, tiled_join, with_totals
 from deskmart.operators.substrings import phrase_occurrences
-from deskmart.storage.scratch import materialize_all
+from deskmart.storage.scratch import materialize, materialize_all
 
 # An address is taken for an investor's alias once this many tickets agree on it and none disagrees.
 MIN_ALIAS_TICKETS = 2
@@ -23,7 +23,11 @@ def manager_ticket_attribution(spark: SparkSession, source_dir: str, warehouse_d
     The exact rules credit such a ticket to the manager's newest investor. If the subject names exactly
     one of the manager's investors and that is another, the ticket is `reassigned`.
     """
-    models = Models(spark, source_dir, warehouse_dir)
+    return subject_attribution(Models(spark, source_dir, warehouse_dir))
+
+
+def subject_attribution(models: Models) -> DataFrame:
+    """The rows of `manager_ticket_attribution`."""
     from_managers = models.requesters().where(F.col("resolution_method") == "rm_email")
     tickets, clients = materialize_all(
         from_managers.select(
@@ -53,10 +57,14 @@ def manager_ticket_attribution(spark: SparkSession, source_dir: str, warehouse_d
 
 def requester_email_aliases(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Unregistered addresses whose tickets matched by name, and the unresolved tickets they also sent."""
+    return email_aliases(Models(spark, source_dir, warehouse_dir))
+
+
+def email_aliases(models: Models) -> DataFrame:
+    """The rows of `requester_email_aliases`."""
     method = F.col("resolution_method")
     counts = (
-        Models(spark, source_dir, warehouse_dir)
-        .requesters()
+        models.requesters()
         .where(F.col("requester_email").contains("@") & method.isin("name", UNRESOLVED))
         .groupBy("requester_email", "investor_id")
         .count()
@@ -73,9 +81,52 @@ def requester_email_aliases(spark: SparkSession, source_dir: str, warehouse_dir:
     return addresses.dropna(subset="investor_id").withColumn("is_alias", is_alias)
 
 
+def entity_address_pairs(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Pairs of addresses whose tickets all concern one and the same entity, a sign that one person uses both.
+
+    Only tickets matched by the investor's own email or name count; a manager writes for many entities.
+    `same_investor` says whether some investor has tickets from both addresses.
+    """
+    uses = materialize(
+        Models(spark, source_dir, warehouse_dir)
+        .fact()
+        .where(F.col("resolution_method").isin("email", "name") & F.col("requester_email").contains("@"))
+        .dropna(subset="entity_id")
+        .groupBy(F.col("requester_email").alias("email"), "entity_id", "investor_id")
+        .count()
+    )
+    bound = (
+        uses.groupBy("email")
+        .agg(F.min("entity_id").alias("entity_id"), F.max("entity_id").alias("last"), F.sum("count").alias("tickets"))
+        .where("entity_id = last")
+    )
+    addresses = materialize(with_totals(bound, ["entity_id"], addresses=F.count("*")).where("addresses > 1"))
+    users = lookup(uses, addresses.select("email"), "email", "left_semi")
+
+    def pairs(rows: DataFrame, shared: list[str], *own: str) -> DataFrame:
+        a, b = (rows.select(*shared, *(F.col(name).alias(f"{name}_{side}") for name in own)) for side in "ab")
+        return tiled_join(a, b, shared).where("email_a < email_b")
+
+    of_one_investor = pairs(users, ["investor_id"], "email").groupBy("email_a", "email_b").count()
+    return (
+        pairs(addresses, ["entity_id", "addresses"], "email", "tickets")
+        .join(of_one_investor.hint("merge"), ["email_a", "email_b"], "left")
+        .select(
+            *("email_a", "email_b", "entity_id", "tickets_a", "tickets_b"),
+            F.col("addresses").alias("entity_addresses"),
+            F.col("count").isNotNull().alias("same_investor"),
+        )
+    )
+
+
 def investor_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the profiles of one person, following chains of shared emails and logins of any length."""
-    investors = Models(spark, source_dir).investors
+    return identity_clusters(Models(spark, source_dir))
+
+
+def identity_clusters(models: Models) -> DataFrame:
+    """The rows of `investor_identity_clusters`."""
+    investors = models.investors
     credentials = {"email": F.col("email"), "login": F.col("user_id")}
     holders = key_rows(investors, credentials, "investor_id").where(F.col("key_value") != "")
     key = ["key_type", "key_value"]

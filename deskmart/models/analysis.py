@@ -62,6 +62,9 @@ ANALYSIS_COLUMNS = (
     *_HISTORY_COLUMNS,
 )
 
+# The fact columns by which the analyst table ranks and joins, and which therefore decide its rows.
+KEY_FACT_COLUMNS = ("ticket_id", "created_at", "created_date_key", "investor_id", "partner_id", "country")
+
 
 def of_investors(tickets: DataFrame) -> DataFrame:
     """The tickets that were matched to an investor. The rest come from desk staff or strangers."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deskmart.models import analysis, enrichment, fact, geography, staging
 from deskmart.models.closes import nearest_spans, with_nearest_close
+from deskmart.models.fact import FACT_COLUMNS
 from deskmart.models.identity import IDENTITY_COLUMNS, Directory, possible_requesters
 from deskmart.models.labels import label_partners
 from deskmart.models.versions import current_tickets
@@ -25,14 +27,15 @@ class Models:
     """Hands out each model as a DataFrame, touching only the sources that it needs.
 
     Where the warehouse folder already holds a mart, the methods that return tickets read it instead of
-    matching every ticket again.
+    matching every ticket again. Nothing is written to the warehouse until every source in use has its columns.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
         self.spark = spark
         self.sources = Sources(spark, source_dir)
-        self.warehouse = Warehouse(spark, warehouse_dir)
+        self.warehouse = Warehouse(spark, warehouse_dir, self.sources.verify_opened)
         self._pinned = False
+        self._requesters: DataFrame | None = None
 
     def pin_lookups(self) -> None:
         """Have the lookups behind the marts computed only once, when they are first needed.
@@ -41,6 +44,10 @@ class Models:
         """
         self._pinned = True
 
+    def pin_requesters(self) -> None:
+        """Match all tickets once, for a job that asks for `requesters` several times."""
+        self._requesters = materialize(self.requesters())
+
     def _lookup_table(self, rows: DataFrame) -> DataFrame:
         return materialize(rows) if self._pinned else rows
 
@@ -200,9 +207,15 @@ class Models:
         stored = self.warehouse.fact
         return stored.read() if stored.exists() else self.fact_of(self.sources["tickets"])
 
-    def marts(self) -> tuple[DataFrame, DataFrame]:
-        """The ticket fact and the analyst table, with the fact computed at most once."""
-        fact_rows = self.fact() if self.warehouse.fact.exists() else materialize(self.fact())
+    def marts(self, fact_columns: Collection[str] = FACT_COLUMNS) -> tuple[DataFrame, DataFrame]:
+        """The ticket fact and the analyst table, with the fact computed at most once.
+
+        A fact that is not stored has values only in `fact_columns`, so name all that the caller's columns rest on.
+        """
+        fact_rows = self.fact()
+        if not self.warehouse.fact.exists():
+            columns = (n if n in fact_columns else f"cast(null as {kind}) as {n}" for n, kind in fact_rows.dtypes)
+            fact_rows = materialize(fact_rows.select(*fact_columns)).selectExpr(*columns)
         stored = self.warehouse.analysis
         return fact_rows, stored.read() if stored.exists() else self.analysis_of(fact_rows)
 
@@ -235,6 +248,8 @@ class Models:
 
     def requesters(self, **attributes: str) -> DataFrame:
         """All clean tickets with their investor. `attributes` maps output names to investor columns."""
+        if self._requesters is not None and not attributes:
+            return self._requesters
         if not self.warehouse.fact.exists():
             return Directory.of(self.managed_investors, **attributes).identify(self.tickets)
         tickets = self.fact().select(*self.tickets.columns, *IDENTITY_COLUMNS)

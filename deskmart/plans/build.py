@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ from deskmart.plans.marts import MART_SOURCES, store_analysis, store_fact
 from deskmart.quality.assertions import assertion_results
 from deskmart.quality.column_checks import ERROR, run_column_checks
 from deskmart.storage.scratch import materialize
+from deskmart.storage.table import StoredTable
+
+
+class BuildOutcome(NamedTuple):
+    """The tables that a build leaves in the quality layer."""
+
+    checks: DataFrame
+    assertions: DataFrame
+    summary: DataFrame
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -23,22 +34,30 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     stopped resumes where it was.
     """
     models = Models(spark, source_dir, warehouse_dir)
+    return checked_build(models, models.warehouse.analysis).summary
+
+
+def checked_build(models: Models, analysis: StoredTable) -> BuildOutcome:
+    """Build the fact, and the analyst rows into `analysis`; then run and store every check."""
     models.sources.verify(MART_SOURCES)
     models.pin_lookups()
-    checks = run_column_checks(models, lambda: _build_outdated_marts(models))
-    assertions = models.warehouse.table("quality", "assertions").replace(assertion_results(models, *models.marts()))
-    return models.warehouse.table("quality", "build_summary").replace(_summary(models.tickets, checks, assertions))
+    warehouse = models.warehouse
+    checks = run_column_checks(models, lambda: _build_outdated_marts(models, analysis))
+    results = assertion_results(models, warehouse.fact.read(), analysis.read())
+    assertions = warehouse.table("quality", "assertions").replace(results)
+    summary = warehouse.table("quality", "build_summary").replace(_summary(models.tickets, checks, assertions))
+    return BuildOutcome(checks, assertions, summary)
 
 
-def _build_outdated_marts(models: Models) -> tuple[DataFrame, DataFrame]:
+def _build_outdated_marts(models: Models, analysis: StoredTable) -> tuple[DataFrame, DataFrame]:
     """Both stored marts, after rebuilding any that other source files or another release had made."""
-    warehouse = models.warehouse
+    fact = models.warehouse.fact
     inputs = f"{__version__}/{models.sources.fingerprint(MART_SOURCES)}"
-    if warehouse.fact.manifest().built_from != inputs:
+    if fact.manifest().built_from != inputs:
         store_fact(models, models.sources["tickets"], inputs)
-    if warehouse.analysis.manifest().built_from != inputs:
-        store_analysis(models, warehouse.fact.read(), inputs)
-    return models.marts()
+    if analysis.manifest().built_from != inputs:
+        store_analysis(models, fact.read(), inputs, analysis)
+    return fact.read(), analysis.read()
 
 
 def _summary(tickets: DataFrame, checks: DataFrame, assertions: DataFrame) -> DataFrame:
@@ -62,13 +81,19 @@ def country_coverage_gate(spark: SparkSession, source_dir: str, warehouse_dir: s
     """Build a new analyst table and release it only if every investor's country is resolved.
 
     Silently losing geography is worse than serving yesterday's table. Returns the spellings that block
-    the release, with the investors and tickets they affect; each needs a rule in `country_aliases`.
+    the release, with the investors and tickets they affect; each needs a rule in `country_aliases`. The table
+    is built from the very sources that are judged, since a stored fact may hold older countries.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    warehouse = models.warehouse
-    fact = models.fact() if warehouse.fact.exists() else materialize(models.fact())
-    candidate = store_analysis(models, fact, target=warehouse.analysis.candidate())
+    fact = materialize(models.fact_of(models.sources["tickets"]))
+    store_analysis(models, fact, target=models.warehouse.analysis.candidate())
+    return decide_release(models)
 
+
+def decide_release(models: Models) -> DataFrame:
+    """Release the candidate built from these models unless a country is unresolved; return the blocking names."""
+    warehouse = models.warehouse
+    candidate = warehouse.analysis.candidate().read()
     unresolved = models.resolved_countries.where(F.col("match_method") == "unresolved")
     investors = models.investors.groupBy("country").agg(F.count("*").alias("investors"))
     tickets = candidate.groupBy("investor_country_raw").agg(F.count("*").alias("tickets"))

@@ -1,58 +1,54 @@
 """Keeping the marts up with the help desk: daily loads, backfills, reconciliation and full refreshes.
 
-The source of every load is the ticket snapshot with the change feed applied. Given an empty warehouse,
-each job first fills it from the snapshot, which is the state that the feed starts from.
+The source of every load is the ticket snapshot with the change feed applied. In a given warehouse a job does only
+what it is asked to. Without a warehouse folder it makes a new one and first fills that from the snapshot, which is
+the state that the feed starts from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.clock import day_of
+from deskmart.functions.numbers import digest
 from deskmart.models import staging
 from deskmart.models.analysis import ANALYSIS_COLUMNS
 from deskmart.models.catalog import Models
-from deskmart.plans.marts import load_fact, load_marts, refresh_marts, store_analysis, store_fact
+from deskmart.plans.marts import load_fact, load_marts, refresh_marts, store_fact
 from deskmart.sources.schemas import TICKET_COLUMNS
 
 # The day on which the snapshot was taken, and so the first day to load.
 FIRST_RUN_DATE = date(2025, 6, 15)
 DEFAULT_BACKFILL_DATE = date(2025, 3, 1)
 
-_SNAPSHOT = "snapshot"
-
 
 def ensure_fact(models: Models) -> None:
     """Store the fact of the snapshot unless the warehouse has a fact."""
     if not models.warehouse.fact.exists():
         models.pin_lookups()
-        store_fact(models, models.sources["tickets"], _SNAPSHOT)
-
-
-def ensure_marts(models: Models) -> None:
-    """Store whichever of the two marts the warehouse lacks."""
-    ensure_fact(models)
-    if not models.warehouse.analysis.exists():
-        store_analysis(models, models.warehouse.fact.read(), _SNAPSHOT)
+        store_fact(models, models.sources["tickets"])
 
 
-def _ensure_first_load(models: Models) -> None:
-    """Bring a new warehouse into daily operation: both marts stored and the first day loaded."""
-    ensure_marts(models)
-    if models.warehouse.analysis.manifest().built_from == _SNAPSHOT:
-        load_marts(models, models.current_raw_tickets, FIRST_RUN_DATE)
+def start_daily_operation(models: Models, run_date: date | None = FIRST_RUN_DATE) -> None:
+    """Fill a new warehouse with both marts of the snapshot, and load one date into them."""
+    models.pin_lookups()
+    refresh_marts(models, models.sources["tickets"])
+    load_marts(models, models.current_raw_tickets, run_date)
 
 
 def daily_fact_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date | None = FIRST_RUN_DATE
 ) -> DataFrame:
-    """Replace or add one day's tickets in the stored fact, and return the whole fact."""
+    """Replace or add one day's tickets in the stored fact, and return the whole fact.
+
+    Without a run date, or in a warehouse that has no fact yet, all source tickets are loaded.
+    """
     models = Models(spark, source_dir, warehouse_dir)
-    ensure_fact(models)
+    if warehouse_dir is None:
+        ensure_fact(models)
     load_fact(models, models.current_raw_tickets, run_date)
     return models.warehouse.fact.read()
 
@@ -62,26 +58,26 @@ def daily_analysis_load(
 ) -> DataFrame:
     """Load one day into the fact and then the analyst table, and return the whole analyst table."""
     models = Models(spark, source_dir, warehouse_dir)
-    ensure_marts(models)
-    load_marts(models, models.current_raw_tickets, run_date)
+    if warehouse_dir is None:
+        start_daily_operation(models, run_date)
+    else:
+        load_marts(models, models.current_raw_tickets, run_date)
     return models.warehouse.analysis.read().select(*ANALYSIS_COLUMNS)
 
 
 def backfill_run_date(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    run_date: date = DEFAULT_BACKFILL_DATE,
-    replays: int = 1,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_BACKFILL_DATE
 ) -> DataFrame:
     """Load an older date into both marts again, and show how each ticket then stands in the two.
 
-    The load is repeated `replays` times, as a scheduler's retry would repeat it; that changes nothing.
+    Only tickets that the source dates `run_date` can change, and repeating the load changes nothing. A new warehouse
+    gets its first daily load and then the backfill twice, as from a scheduler's retry.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    _ensure_first_load(models)
-    for _ in range(1 + replays):
+    if warehouse_dir is None:
+        start_daily_operation(models)
         load_marts(models, models.current_raw_tickets, run_date)
+    load_marts(models, models.current_raw_tickets, run_date)
 
     fact = models.warehouse.fact.read().select(
         "ticket_id", "created_date_key", "investor_id", "status", "priority", "resolved_at"
@@ -105,18 +101,21 @@ def full_refresh_repair(spark: SparkSession, source_dir: str, warehouse_dir: str
     """
     models = Models(spark, source_dir, warehouse_dir)
     models.pin_lookups()
-    _ensure_first_load(models)
+    if warehouse_dir is None:
+        start_daily_operation(models)
 
     def analysis_as(side: str) -> DataFrame:
         return models.warehouse.analysis.read().select(
             "ticket_id",
-            _digest(ANALYSIS_COLUMNS).alias(side),
+            digest(ANALYSIS_COLUMNS).alias(side),
             F.col("investor_lifetime_ticket_count").alias(f"{side}_ticket_count"),
             F.col("ticket_rank_for_investor").alias(f"{side}_rank"),
         )
 
-    before = analysis_as("old")
+    before = analysis_as("old") if models.warehouse.analysis.exists() else None
     refresh_marts(models, models.current_raw_tickets)
+    if before is None:
+        before = analysis_as("old").limit(0)
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
@@ -131,12 +130,14 @@ def full_refresh_repair(spark: SparkSession, source_dir: str, warehouse_dir: str
 def stale_fact_dates(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare the stored fact with the current tickets and list the creation dates that need a backfill."""
     models = Models(spark, source_dir, warehouse_dir)
-    table = models.warehouse.fact
-    fact = table.read() if table.exists() else daily_fact_load(spark, source_dir, models.warehouse.folder)
+    if warehouse_dir is None:
+        ensure_fact(models)
+        load_fact(models, models.current_raw_tickets, FIRST_RUN_DATE)
+    fact = models.warehouse.fact.read() if models.warehouse.fact.exists() else models.tickets.limit(0)
 
     def state_as(side: str, tickets: DataFrame) -> DataFrame:
         return tickets.select(
-            "ticket_id", _digest(TICKET_COLUMNS).alias(side), day_of("created_at").alias(f"{side}_date")
+            "ticket_id", digest(TICKET_COLUMNS).alias(side), day_of("created_at").alias(f"{side}_date")
         )
 
     source = state_as("source", staging.tickets(models.current_raw_tickets))
@@ -152,8 +153,3 @@ def stale_fact_dates(spark: SparkSession, source_dir: str, warehouse_dir: str |
         )
         .where(F.col("missing_rows") + F.col("stale_rows") > 0)
     )
-
-
-def _digest(columns: Sequence[str]) -> Column:
-    """Eight bytes to shuffle in place of a wide row. The hash skips nulls, so their places are added."""
-    return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.numbers import rounded_percentage
+from deskmart.models.analysis import KEY_FACT_COLUMNS
 from deskmart.models.catalog import Models
 from deskmart.operators.joins import stacked
 
@@ -53,4 +54,4 @@ def assertion_results(models: Models, fact: DataFrame, analysis: DataFrame) -> D
 def warehouse_assertions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Assert that countries and requesters resolve, both marts keep their grain and times are in order."""
     models = Models(spark, source_dir, warehouse_dir)
-    return assertion_results(models, *models.marts())
+    return assertion_results(models, *models.marts(KEY_FACT_COLUMNS))

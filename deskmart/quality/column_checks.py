@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.numbers import or_zero
 from deskmart.functions.topics import CATEGORIES
+from deskmart.models.analysis import KEY_FACT_COLUMNS
 from deskmart.models.catalog import Models
 from deskmart.models.geography import MATCH_METHODS
 from deskmart.models.identity import REQUESTER_TYPES, RESOLUTION_METHODS
@@ -121,4 +122,5 @@ def run_column_checks(models: Models, marts: Callable[[], tuple[DataFrame, DataF
 def schema_checks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run and store the column checks on the intermediate models and marts: keys, value sets and ranges."""
     models = Models(spark, source_dir, warehouse_dir)
-    return run_column_checks(models, models.marts)
+    needed = sorted({*KEY_FACT_COLUMNS, *(check.column_name for check in _FACT_CHECKS)})
+    return run_column_checks(models, lambda: models.marts(needed))

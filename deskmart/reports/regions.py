@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.numbers import or_zero, ratio
 from deskmart.models.catalog import Models
 from deskmart.operators.joins import lookup, with_totals
+from deskmart.sources.schemas import SCHEMAS
 from deskmart.storage.scratch import materialize
+from deskmart.storage.table import no_rows
 
 # A country is under-penetrated if it has less than this share of the investors that its wealth suggests,
 # and the shortfall is more than this many standard deviations of a count of that size.
@@ -93,9 +95,10 @@ def committed_capital_by_region(spark: SparkSession, source_dir: str) -> DataFra
 def market_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare each country's investors with the number that its addressable wealth suggests.
 
-    With a `country_wealth` source, investors are expected to spread in proportion to wealth. Without one,
-    the countries of a region are taken to be equally wealthy, and each is compared with the region's median
-    country; `wealth_basis` says which was used. The windows hold one row per country.
+    Investors are expected to spread over the countries in proportion to `country_wealth`; where that lists a country
+    twice, the larger figure counts. Without a positive figure there is no expectation, and `is_under_penetrated` is
+    null. `is_below_regional_peers` needs no wealth: it compares a country with its region's median country. The
+    windows hold one row per country.
     """
     models = Models(spark, source_dir)
     spellings = models.investors.groupBy("country").agg(F.count("*").alias("investors"))
@@ -104,30 +107,35 @@ def market_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(F.col("place_id").alias("cca3"))
         .agg(F.sum("investors").alias("investors"))
     )
-    countries = models.countries.join(present, "cca3", "left").fillna(0, ["investors"])
-    if "country_wealth" in models.sources:
-        figures = models.sources["country_wealth"].where(F.col("addressable_wealth") > 0)
-        wealth = figures.groupBy(F.upper(F.trim("cca3")).alias("cca3")).agg(F.max("addressable_wealth").alias("wealth"))
-        countries = countries.join(wealth, "cca3", "left")
-        measured = Window.partitionBy(F.col("wealth").isNotNull())
-        share_of_wealth = ratio("wealth", F.sum("wealth").over(measured))
-        basis, expected = "supplied", F.sum("investors").over(measured) * share_of_wealth
-    else:
-        basis, expected = "regional_peers", F.median("investors").over(Window.partitionBy("region"))
-
-    shortfall = F.col("expected_investors") - F.col("investors")
-    index = ratio("investors", "expected_investors")
-    is_low = (index < UNDER_PENETRATION_INDEX) & (
-        shortfall > UNDER_PENETRATION_DEVIATIONS * F.sqrt("expected_investors")
+    has_figures = "country_wealth" in models.sources
+    figures = models.sources["country_wealth"] if has_figures else no_rows(spark, SCHEMAS["country_wealth"])
+    wealth = (
+        figures.where(F.col("addressable_wealth") > 0)
+        .groupBy(F.upper(F.trim("cca3")).alias("cca3"))
+        .agg(F.max("addressable_wealth").alias("addressable_wealth"))
     )
-    return countries.withColumn("expected_investors", expected).select(
+    measured = Window.partitionBy(F.col("addressable_wealth").isNotNull())
+    share_of_wealth = ratio("addressable_wealth", F.sum(F.col("addressable_wealth").cast("double")).over(measured))
+    benchmarks = {
+        "expected_investors": F.sum("investors").over(measured) * share_of_wealth,
+        "regional_median": F.median("investors").over(Window.partitionBy("region")),
+    }
+
+    def falls_short_of(benchmark: str) -> Column:
+        gap = F.col(benchmark) - F.col("investors")
+        is_low = F.col("investors") < UNDER_PENETRATION_INDEX * F.col(benchmark)
+        return is_low & (gap > UNDER_PENETRATION_DEVIATIONS * F.sqrt(benchmark))
+
+    countries = models.countries.join(present, "cca3", "left").join(wealth, "cca3", "left").fillna(0, ["investors"])
+    return countries.withColumns(benchmarks).select(
         F.col("cca3").alias("place_id"),
         F.col("common_name").alias("country"),
         "region",
-        F.lit(basis).alias("wealth_basis"),
         "investors",
+        "addressable_wealth",
         "expected_investors",
-        shortfall.alias("investor_shortfall"),
-        index.alias("penetration_index"),
-        F.coalesce(is_low, F.lit(False)).alias("is_under_penetrated"),
+        (F.col("expected_investors") - F.col("investors")).alias("investor_shortfall"),
+        ratio("investors", "expected_investors").alias("penetration_index"),
+        falls_short_of("expected_investors").alias("is_under_penetrated"),
+        falls_short_of("regional_median").alias("is_below_regional_peers"),
     )

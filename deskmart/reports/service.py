@@ -16,6 +16,7 @@ from deskmart.functions.clock import (
 from deskmart.functions.numbers import ratio
 from deskmart.lifecycle.transitions import FIRST_RESPONSE_HOURS
 from deskmart.models.catalog import Models
+from deskmart.models.geography import with_geography
 from deskmart.operators.joins import with_totals
 from deskmart.operators.percentiles import distribution
 from deskmart.storage.scratch import materialize
@@ -78,33 +79,57 @@ def business_hours_resolution(spark: SparkSession, source_dir: str, warehouse_di
     )
 
 
+def _with_first_response(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add `responded_at`, `responded_by`, `wait_hours` and `is_breach` to tickets with a time-zone offset."""
+    answer = F.when(F.col("status") != "open", F.struct("changed_at", "change_id", "changed_by"))
+    histories = changes.groupBy("ticket_id").agg(F.min(answer).alias("answer")).select(
+        "ticket_id",
+        F.col("answer.changed_at").alias("responded_at"),
+        F.col("answer.changed_by").alias("responded_by"),
+        F.coalesce("answer.changed_at", changes.agg(F.max("changed_at")).scalar()).alias("waited_until"),
+    )
+    waited = business_hours_between(local_time("created_at", _OFFSET), local_time("waited_until", _OFFSET))
+    is_measurable = F.col("created_at").isNotNull() & F.col(_OFFSET).isNotNull() & F.col("waited_until").isNotNull()
+    return (
+        tickets.join(histories, "ticket_id", "left")
+        .withColumn("wait_hours", F.when(is_measurable, F.greatest(waited, F.lit(0.0))))
+        .withColumn("is_breach", F.col("wait_hours") > FIRST_RESPONSE_HOURS)
+    )
+
+
+def ticket_first_response(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store each investor ticket's first response, and whether it took over four of the investor's office hours.
+
+    A ticket is answered when it first leaves the status open. One that has not waits until the latest moment that
+    the history covers. Without a creation time, a time zone or any history, its wait is unknown.
+    """
+    models = Models(spark, source_dir, warehouse_dir)
+    stored = models.warehouse.analysis
+    tickets = stored.read() if stored.exists() else with_geography(models.investor_fact(), models.places)
+    responses = _with_first_response(tickets, models.status_changes).select(
+        *("ticket_id", "investor_id", "partner_id", "partner_name", "investor_region"),
+        *("primary_topic", "topic_category", "priority", "created_at"),
+        *("responded_at", "responded_by", "wait_hours", "is_breach"),
+    )
+    return models.warehouse.table("analytics", "ticket_first_response").replace(responses)
+
+
 def first_response_sla(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """By region, how often investors wait more than four of their office hours for a first response.
 
-    A ticket is answered when it first leaves the status open. One that has not waits until the latest
-    moment that the history covers.
+    It sums up the tickets whose wait `ticket_first_response` can measure.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    changes = models.status_changes
-    responses = changes.groupBy("ticket_id").agg(
-        F.min(F.when(F.col("status") != "open", F.col("changed_at"))).alias("responded_at")
-    )
-    tickets = (
-        models.located_tickets()
-        .dropna(subset=["created_at", _OFFSET])
-        .join(responses, "ticket_id")
-        .withColumn("waited_until", F.coalesce("responded_at", changes.agg(F.max("changed_at")).scalar()))
-    )
-    waited = business_hours_between(local_time("created_at", _OFFSET), local_time("waited_until", _OFFSET))
-    breaches = F.count_if(F.col("wait") > FIRST_RESPONSE_HOURS)
+    breaches = F.count_if("is_breach")
     return (
-        tickets.withColumn("wait", F.greatest(waited, F.lit(0.0)))
+        _with_first_response(models.located_tickets(), models.status_changes)
+        .dropna(subset=["created_at", _OFFSET, "waited_until"])
         .groupBy("investor_region")
         .agg(
             F.count("*").alias("tickets"),
             F.count_if(F.col("responded_at").isNull()).alias("unanswered"),
             breaches.alias("breaches"),
             ratio(breaches, F.count("*")).alias("breach_rate"),
-            F.avg("wait").alias("mean_wait_hours"),
+            F.avg("wait_hours").alias("mean_wait_hours"),
         )
     )

@@ -1,26 +1,5 @@
--- uses: local_tickets, status_transitions
-with spans as (
-    select
-        ticket_id, investor_region, responded_at, created_at + shift as began,
-        greatest(created_at, coalesce(responded_at, (select max(changed_at) from ticket_status_history))) + shift
-            as ended
-    from local_tickets
-    join (
-        select ticket_id, min(changed_at) filter (to_status <> 'open') as responded_at
-        from status_transitions group by 1
-    ) using (ticket_id)
-    where created_at is not null
-),
-waits as (
-    select
-        ticket_id, investor_region, responded_at,
-        sum(if(isodow(day) > 5, 0, greatest(0, date_diff(
-            'microsecond', greatest(began, day + interval 9 hours), least(ended, day + interval 18 hours)
-        )))) / 3.6e9 as wait
-    from (select *, unnest(generate_series(began::date, ended::date, interval 1 day)) as day from spans)
-    group by all
-)
+-- uses: ticket_first_response
 select
     investor_region, count(*) as tickets, count(*) - count(responded_at) as unanswered,
-    count(*) filter (wait > 4) as breaches, breaches / count(*) as breach_rate, avg(wait) as mean_wait_hours
-from waits group by investor_region
+    count(*) filter (is_breach) as breaches, breaches / count(*) as breach_rate, avg(wait_hours) as mean_wait_hours
+from ticket_first_response where wait_hours is not null group by investor_region

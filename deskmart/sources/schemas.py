@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DataType,
     DateType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -14,7 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+TEXT, INT, BIGINT = StringType(), IntegerType(), LongType()
 DATE, TIMESTAMP = DateType(), TimestampNTZType()
 
 # Ticket statuses in life-cycle order, ticket priorities from low to high, and legal forms of entities.
@@ -93,5 +92,5 @@ SCHEMAS = {
         primary_timezone=TEXT,
     ),
     "country_aliases": _schema(rule_id=BIGINT, match_kind=TEXT, match_text=TEXT, cca3=TEXT),
-    "country_wealth": _schema(cca3=TEXT, addressable_wealth=DOUBLE),
+    "country_wealth": _schema(cca3=TEXT, addressable_wealth=BIGINT),
 }

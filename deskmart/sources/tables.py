@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ class Sources:
         self.spark = spark
         self.folder = Folder(spark, str(folder).rstrip("/"))
         self._tables: dict[str, DataFrame] = {}
+        self._verified: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -41,9 +43,15 @@ class Sources:
 
     def verify(self, names: Sequence[str]) -> None:
         """Compare the files with the declared schemas; Spark alone would read a missing column as nulls."""
-        reports = run_together(self.spark, *(partial(list, self._problems(name)) for name in names))
-        if problems := [problem for report in reports for problem in report]:
-            raise SchemaError("; ".join(problems))
+        if pending := [name for name in names if name not in self._verified]:
+            reports = run_together(self.spark, *(partial(list, self._problems(name)) for name in pending))
+            if problems := [problem for report in reports for problem in report]:
+                raise SchemaError("; ".join(problems))
+            self._verified.update(pending)
+
+    def verify_opened(self) -> None:
+        """Verify every table that has been handed out."""
+        self.verify(list(self._tables))
 
     def fingerprint(self, names: Sequence[str]) -> str:
         """A digest of the tables' file names, sizes and change times. No file content is read."""
@@ -71,7 +79,13 @@ class Sources:
         raise FileNotFoundError(f"the source table {self._path(name)} is missing")
 
     def _problems(self, name: str) -> Iterator[str]:
-        found = (self.spark.read.parquet(self._path(name)) if self._is_parquet(name) else self[name]).schema
+        try:
+            found = (self.spark.read.parquet(self._path(name)) if self._is_parquet(name) else self[name]).schema
+        except AnalysisException as error:
+            # A feed's folder may not have received a file yet.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
         for expected in SCHEMAS[name]:
             if expected.name not in found.names:
                 yield f"{name}.{expected.name} is missing"

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskmart.operators.joins import lookup
+from deskmart.operators.joins import lookup, with_totals
 from deskmart.session import SPLIT_HOT_KEYS, defaulted
 from deskmart.storage.files import Folder
 from deskmart.storage.scratch import materialize
@@ -74,10 +74,18 @@ def _date_of(folder: str) -> date | None:
 class StoredTable:
     """A published table, optionally partitioned by one date column."""
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None, manifests: str = "_manifests"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        date_column: str | None = None,
+        manifests: str = "_manifests",
+        before_write: Callable[[], None] = lambda: None,
+    ):
         self.spark = spark
         self.path = path
         self.date_column = date_column
+        self._before_write = before_write
         self._manifests = Folder(spark, f"{path}/{manifests}")
         self._listed: dict[int, DataFrame] = {}
 
@@ -107,10 +115,14 @@ class StoredTable:
     def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share their key with any of `rows`.
 
-        Ids rise with time, so the range of the first key column lets the scan skip most old files.
+        The first key column is a number that rises with time, so its ranges let the scan skip most files. There is
+        one range per power of two of the distance from the newest key, so a few old keys do not make it read all.
         """
-        low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        in_range = self.read().where(F.col(key[0]).between(low, high))
+        aged = with_totals(rows.select(key[0]).dropna(), newest=F.max(key[0]))
+        magnitude = F.floor(F.log2(F.col("newest").cast("double") - F.col(key[0]) + 1))
+        ranges = aged.groupBy(magnitude).agg(F.min(key[0]), F.max(key[0])).collect()
+        clauses = [f"{key[0]} between {low} and {high}" for _, low, high in ranges]
+        in_range = self.read().where(" or ".join(clauses) or "false")
         return lookup(in_range, rows.select(*key).distinct(), key, "left_semi")
 
     def dates(self) -> list[date]:
@@ -187,24 +199,40 @@ class StoredTable:
 
     def candidate(self) -> StoredTable:
         """A place to store and inspect new content that this table's readers don't see."""
-        return StoredTable(self.spark, self.path, self.date_column, "_candidates")
+        return StoredTable(self.spark, self.path, self.date_column, "_candidates", self._before_write)
 
     def release_candidate(self) -> None:
         """Make the candidate's content this table's, without copying it."""
         staged = self.candidate().manifest()
         self._publish(Manifest(self.manifest().version + 1, staged.schema, staged.folders, staged.built_from))
 
-    def superseded_loads(self) -> list[str]:
-        """Load folders that neither the table nor its candidate uses now, for a retention job to expire."""
-        live = {folder.partition("/")[0] for table in (self, self.candidate()) for folder in table.manifest().folders}
-        loads = Folder(self.spark, self.path).names("load=*")
-        return [f"{self.path}/{load}" for load in loads if load not in live]
+    def superseded_folders(self) -> DataFrame:
+        """Each data `folder` that neither the table nor its candidate uses, with its `files` and `bytes`.
+
+        These are the dates that later loads replaced and the leftovers of stopped loads. Whatever was written after
+        the last publication may belong to a load in progress, and is not listed.
+        """
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        live = [folder for table in (self, self.candidate()) for folder in table.manifest().folders]
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        files = listing.withColumn("folder", F.regexp_extract("path", r"/(load=x[0-9a-f]{32}(/[^/]+)?)/[^/]+$", 1))
+        published_at = F.timestamp_millis(F.lit(self._manifests.changed_at(self._manifests.last_name("*.json"))))
+        return (
+            files.where(~F.col("folder").isin("", *live))
+            .groupBy(F.concat(F.lit(f"{self.path}/"), "folder").alias("folder"))
+            .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("last"))
+            .where(F.col("last") < published_at)
+            .drop("last")
+        )
 
     def _write(self, rows: DataFrame) -> list[str]:
+        self._before_write()
         # The letter keeps Spark from reading an id such as 1234e567 as a number.
         load = f"load=x{uuid4().hex}"
         if self.date_column is None:
-            rows.write.parquet(f"{self.path}/{load}")
+            with defaulted(self.spark, SPLIT_HOT_KEYS):
+                rows.write.parquet(f"{self.path}/{load}")
             return [load]
         # Rebalancing gives an ordinary date one file and spreads a huge one over many tasks.
         balanced = rows.hint("rebalance", self.date_column)

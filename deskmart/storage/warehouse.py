@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 from uuid import uuid4
 
@@ -16,15 +17,19 @@ PAGE, NOTIFY, LOG = "P1", "P2", "P3"
 
 
 class Warehouse:
-    """The stored tables under one folder. Without a folder, a new one is made in the shared folder."""
+    """The stored tables under one folder. Without a folder, a new one is made in the shared folder.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    `before_write` is called ahead of every write, and stops it by raising.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, before_write: Callable[[], None] = lambda: None):
         self.spark = spark
+        self.before_write = before_write
         self.folder = folder.rstrip("/") if folder else f"{shared_folder(spark)}/warehouse-{uuid4().hex}"
 
     def table(self, layer: str, name: str, date_column: str | None = None) -> StoredTable:
         """The table of that name in a layer such as raw, analytics or quality."""
-        return StoredTable(self.spark, f"{self.folder}/{layer}/{name}", date_column)
+        return StoredTable(self.spark, f"{self.folder}/{layer}/{name}", date_column, before_write=self.before_write)
 
     @cached_property
     def fact(self) -> StoredTable:

@@ -1,7 +1,7 @@
 """Live tables and alerts from the help desk's two feeds, with Structured Streaming.
 
 Rows arrive up to days late and more than once, and none may be dropped, so no job relies on a watermark.
-Most keep what they must remember in date-partitioned tables of the warehouse. Applying a micro-batch twice
+They keep what they must remember in date-partitioned tables of the warehouse. Applying a micro-batch twice
 equals applying it once, so a job stopped at any point resumes from its checkpoint with the same result.
 
 Each job works through the files that its feed holds and returns; run it again to take in new ones.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,23 +16,24 @@ from deskmart.storage.files import Folder
 from deskmart.storage.scratch import materialize, scratch_scope
 from deskmart.storage.table import no_rows
 
-FILES_PER_BATCH_SETTING = "spark.deskmart.filesPerBatch"
+BATCH_BYTES_SETTING = "spark.deskmart.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 4 << 30
 
-# Unless that setting is given, a feed's files are worked through in about this many micro-batches.
+# Even a small feed is worked through in this many micro-batches, so that its tables are updated along the way.
 _BATCHES = 3
 
 
 def read_feed(models: Models, name: str) -> DataFrame:
-    """A source table as a stream of the files that are dropped into its folder."""
+    """A source table as a stream of the files that are dropped into its folder, in micro-batches of bounded size."""
     spark, sources = models.spark, models.sources
+    sources.verify([name])
     if sources.folder.holds_folder(f"{name}.parquet"):
         folder = Folder(spark, f"{sources.folder.path}/{name}.parquet")
     else:
         folder = _replayed(models, name)
-    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, None) or max(
-        math.ceil(len(folder.names("[^_.]*")) / _BATCHES), 1
-    )
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    batch_bytes = min(limit, folder.size() // _BATCHES + 1)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(folder.path)
 
 
 def _replayed(models: Models, name: str) -> Folder:
@@ -54,9 +54,7 @@ def _replayed(models: Models, name: str) -> Folder:
     return landing
 
 
-def run_stream(
-    models: Models, job: str, stream: DataFrame, apply: Callable[[DataFrame], None], output_mode: str = "append"
-) -> None:
+def run_stream(models: Models, job: str, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
     """Call `apply` on each outstanding micro-batch, then return.
 
     A batch is computed once and handed over as an ordinary frame of the job's session. A first run that
@@ -70,8 +68,7 @@ def run_stream(
             apply(materialize(batch, spark))
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint.path)
+        stream.writeStream.option("checkpointLocation", checkpoint.path)
         .foreachBatch(process)
         .trigger(availableNow=True)
         .start()

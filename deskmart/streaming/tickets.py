@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +14,12 @@ from deskmart.models.versions import latest_versions
 from deskmart.operators.joins import first_per_key
 from deskmart.quality.assertions import MIN_MATCHED_PERCENT
 from deskmart.quality.monitors import match_rates
-from deskmart.session import defaulted, run_together
+from deskmart.session import run_together
 from deskmart.storage.warehouse import NOTIFY
 from deskmart.streaming.feeds import read_feed, run_stream
 
 SPAN, SPAN_STEP = "1 hour", "15 minutes"
 
-# Large state is kept on the executors' disks, and checkpointed as changes only.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_ticket_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a live fact table at the latest version of every ticket in the feed."""
@@ -44,32 +36,33 @@ def stream_ticket_fact(spark: SparkSession, source_dir: str, warehouse_dir: str
     return fact.read()
 
 
-def stream_topic_activity(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, max_delay_days: int | None = None
-) -> DataFrame:
+def stream_topic_activity(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep live counts of ticket updates per topic category, over one-hour spans every quarter hour.
 
-    No update is ever too late to count, so the state grows with the feed. If the feed guarantees a greatest
-    delay, `max_delay_days` sets a watermark that lets older state go.
+    No update is ever too late to count. Versions are logged once each by their date, and a batch recounts only the
+    days that it touches, so the stream itself holds no state.
     """
     models = Models(spark, source_dir, warehouse_dir)
+    log = models.warehouse.table("state", "topic_versions", "made_on")
     activity = models.warehouse.table("live", "topic_activity", "span_date")
-    key = ["span_start", "topic_category", "span_date"]
     versions = staging.tickets(read_feed(models, "ticket_updates")).select(
-        "ticket_id", as_instant("updated_at").alias("made_at"), "topic_category", "priority"
-    )
-    if max_delay_days is not None:
-        versions = versions.withWatermark("made_at", f"{max_delay_days} days")
-    counts = (
-        versions.dropDuplicates(["ticket_id", "made_at"])
-        .groupBy(F.window("made_at", SPAN, SPAN_STEP), "topic_category")
-        .agg(F.count("*").alias("updates"), F.count_if(F.col("priority") == "urgent").alias("urgent_updates"))
-        .withColumn("span_start", from_instant("window.start"))
-        .withColumn("span_date", day_of("span_start"))
-        .select(*key, "updates", "urgent_updates")
+        "ticket_id", "updated_at", "topic_category", "priority", day_of("updated_at").alias("made_on")
     )
-    with defaulted(spark, _STATE_ON_DISK):
-        run_stream(models, "topic_activity", counts, lambda changed: activity.upsert(changed, key), "update")
+
+    def apply(batch: DataFrame) -> None:
+        log.append_new(batch, ["ticket_id", "updated_at"])
+        # A span can begin on the evening before a version, and so reach into the morning after its own day.
+        span_days = {day - timedelta(back) for day in log.dates_in(batch) for back in (0, 1)}
+        counts = (
+            log.read({day + timedelta(ahead) for day in span_days for ahead in (0, 1)})
+            .groupBy(F.window(as_instant("updated_at"), SPAN, SPAN_STEP), "topic_category")
+            .agg(F.count("*").alias("updates"), F.count_if(F.col("priority") == "urgent").alias("urgent_updates"))
+            .select(from_instant("window.start").alias("span_start"), "topic_category", "updates", "urgent_updates")
+            .withColumn("span_date", day_of("span_start"))
+        )
+        activity.replace_dates(counts.where(F.col("span_date").isin(sorted(span_days))), span_days)
+
+    run_stream(models, "topic_versions", versions, apply)
     return activity.read().drop("span_date")
 
 

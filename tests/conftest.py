@@ -15,7 +15,7 @@ from deskmart.jobs import all_jobs
 from deskmart.operators.ordered import MAX_GROUP_ROWS_SETTING
 from deskmart.session import local_session
 from deskmart.storage.table import StoredTable
-from tests.made_up import awkward_tables, write_sources
+from tests.made_up import awkward_tables, worked_tables, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +49,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_sources(tmp_path_factory.mktemp("worked"), **worked_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))

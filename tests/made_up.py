@@ -42,6 +42,53 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
+def worked_tables() -> dict[str, Rows]:
+    """A platform small enough to work every result out by hand. June 2 is a Monday."""
+    tickets = [
+        (1, "ada@x.example", "Ada", "", "resolved", "high", "06-02 10:00", "06-02 12:00", "kyc,payment", None),
+        (2, "ada@x.example", "Ada", "", "closed", "low", "06-03 10:00", "06-03 16:00", "payment,kyc", None),
+        (3, "desk@elm.example", "Sam", "About Ada Lorn", "open", "low", "06-02 12:00", None, "kyc", None),
+        (4, "other@y.example", "Mr Bo Vale", "", "resolved", "low", "06-04 04:00", "06-04 08:00", "portal", None),
+        (5, "lorn@x.example", "Ada Lörm", "", " Open", "low", "06-04 10:00", "06-04 09:00", "misc", "oak"),
+    ]
+    changes = [
+        (1, 1, "open", "06-02 10:00"),
+        *[(2, 1, "pending", "06-02 11:00")] * 2,
+        (3, 1, "Pending", "06-02 11:30"),
+        (4, 1, "resolved", "06-02 12:00"),
+        (5, 1, "open", "06-02 14:00"),
+        (6, 3, "open", "06-02 12:00"),
+        (7, 2, "open", "06-03 10:00"),
+        (8, 2, "closed", "06-03 16:00"),
+    ]
+    tables = {
+        "countries": [
+            ("NOR", "Norland", None, "NO", "North", "Upper", "UTC"),
+            ("sud", "Sudmark", None, "SU", "South", "Lower", "UTC+05:30"),
+        ],
+        "partners": [("p1", " Oak Wealth", "Wealth_Manager"), ("p2", "Elm Capital", "family_office")],
+        "entities": [("e1", "Lorn Trust", "p1", "Trust", "approved"), ("e2", "Orrin", "p2", "individual", "FAILED ")],
+        "relationship_managers": [("m1", "p2", " Sam", "Desk@elm.example")],
+        "investors": [
+            ("ada", "u1", " Ada@x.example", "Ada Lorn", "e1", "Norland", at("01-01 00:00"), "m1"),
+            ("bo", "u2", "bo@y.example", "Bo Vale", "e1", "Sudmark", at("06-03 00:00"), "m1"),
+            ("cy", "u1", "cy@x.example", "Cy Orrin", "e2", "Atlantis", at("01-01 00:00"), " "),
+        ],
+        "fund_closes": [
+            ("c1", "f1", "First", "p1", 1, date(2025, 6, 5), "Completed", 100),
+            ("c2", "f1", "First", "p1", 2, date(2025, 9, 1), "upcoming", 300),
+            ("c3", "f2", "Second", "p2", 1, date(2025, 9, 1), " cancelled", 50),
+        ],
+        "commitments": [
+            *[(1, "ada", "c1", 10), (2, "ada", "c2", 10), (2, "ada", "c2", 10)],
+            *[(3, "bo", "c1", 5), (4, "bo", "c2", 5), (5, "bo", "c3", 5), (6, "cy", "c2", 0), (7, "cy", "c3", None)],
+        ],
+        "tickets": [(*row[:6], at(row[6]), row[7] and at(row[7]), *row[8:]) for row in tickets],
+        "ticket_status_history": [(*row[:3], at(row[3]), f"agent {row[0]}", at(row[3])) for row in changes],
+    }
+    return {name: [dict(zip(SCHEMAS[name].names, row)) for row in rows] for name, rows in tables.items()}
+
+
 # Values chosen to tie, overlap and sit on boundaries. The text is deliberately untidy.
 _DAYS = [
     date(2025, month, day)
@@ -195,6 +242,7 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         ),
         "countries": _COUNTRIES,
         "country_aliases": _ALIASES,
+        "country_wealth": [("NOR", 5), (" nor", 2**33), ("SUD", 2**40), ("EAS", 0), ("WES", None), ("ZZZ", 7)],
         "ticket_export_lines": [(number, "export.csv", line) for number, line in enumerate(export_lines(chance))],
     }
     return {name: rows(name, values) for name, values in tables.items()}

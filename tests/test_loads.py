@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from deskmart.cli import main
-from deskmart.lifecycle.history import merge_status_periods
+from deskmart.lifecycle.history import merge_status_periods, status_periods
 from deskmart.models.catalog import Models
 from deskmart.plans import build, catch_up, change_feed, incremental, marts
 from deskmart.sql_definitions import sql_definition
@@ -54,6 +54,7 @@ def test_daily_loads_go_stale_and_a_backfill_and_a_refresh_repair_them(
     spark, source_dir, warehouse, stop_before_publishing
 ):
     folders = (source_dir, warehouse.folder)
+    marts.build_ticket_analysis(spark, *folders)
     analysis = incremental.daily_analysis_load(spark, *folders)
     assert as_dict(analysis, "ticket_id", "investor_lifetime_ticket_count", "ticket_rank_for_investor") == {
         1: (4, 1),
@@ -67,7 +68,7 @@ def test_daily_loads_go_stale_and_a_backfill_and_a_refresh_repair_them(
     stop_before_publishing("ticket_analysis")
     with pytest.raises(InterruptedError):
         incremental.backfill_run_date(spark, *folders, MARCH_1)
-    backfilled = incremental.backfill_run_date(spark, *folders, MARCH_1, replays=0)
+    backfilled = incremental.backfill_run_date(spark, *folders, MARCH_1)
     assert as_dict(backfilled, "ticket_id", "status", "investor_lifetime_ticket_count")[1] == ("closed", 3)
 
     repaired = incremental.full_refresh_repair(spark, *folders)
@@ -82,13 +83,29 @@ def test_daily_loads_go_stale_and_a_backfill_and_a_refresh_repair_them(
 
 
 def test_without_a_stored_fact_a_daily_load_takes_all_tickets(spark, source_dir, warehouse):
-    models = Models(spark, source_dir, warehouse.folder)
-    marts.load_fact(models, models.current_raw_tickets, JUNE_15)
-    assert warehouse.fact.read().count() == 5
-    marts.load_fact(models, models.current_raw_tickets, date(2020, 1, 1))
+    fact = incremental.daily_fact_load(spark, source_dir, warehouse.folder, JUNE_15)
+    assert as_dict(fact, "ticket_id", "status") == {1: "closed", 2: "open", 3: "open", 4: "open", 5: "open"}
+    incremental.daily_fact_load(spark, source_dir, warehouse.folder, date(2020, 1, 1))
     assert warehouse.fact.manifest().version == 1
 
 
+def test_an_empty_warehouse_lacks_every_date_and_a_refresh_adds_every_row(spark, source_dir, warehouse):
+    stale = incremental.stale_fact_dates(spark, source_dir, warehouse.folder)
+    assert sum(row.missing_rows for row in stale.collect()) == 5 and not warehouse.fact.exists()
+    repaired = incremental.full_refresh_repair(spark, source_dir, warehouse.folder)
+    assert as_dict(repaired, "ticket_id", "change_type") == dict.fromkeys([1, 2, 3, 5], "added")
+
+
+def test_a_backfill_changes_only_its_own_date_and_loads_it_once(spark, source_dir, warehouse):
+    marts.build_ticket_analysis(spark, source_dir, warehouse.folder)
+    others = [table.read().where("ticket_id != 1") for table in (warehouse.fact, warehouse.analysis)]
+    backfilled = incremental.backfill_run_date(spark, source_dir, warehouse.folder, MARCH_1)
+    assert as_dict(backfilled, "ticket_id", "status")[1] == "closed"
+    for table, before in zip((warehouse.fact, warehouse.analysis), others):
+        assert table.manifest().version == 2
+        assert_same_rows(table.read().where("ticket_id != 1"), before)
+
+
 def test_a_daily_load_into_a_standing_warehouse_matches_as_a_full_build_would(spark, awkward_dir, warehouse):
     marts.build_ticket_fact(spark, awkward_dir, warehouse.folder)
     loaded = incremental.daily_fact_load(spark, awkward_dir, warehouse.folder)
@@ -164,6 +181,33 @@ def test_an_unresolved_country_blocks_the_release_and_keeps_the_earlier_one(spar
     assert as_tuples(warehouse.analysis.read().groupBy("place_id").count()) == [("NOR", 4)]
 
 
+def test_the_gate_judges_the_table_that_it_releases_whatever_fact_is_stored(spark, tmp_path, source_dir, warehouse):
+    moved = [TABLES["investors"][0] | {"country": "Atlantis"}]
+    blocked_dir = write_sources(tmp_path / "blocked", **TABLES | {"investors": moved})
+    marts.build_ticket_fact(spark, source_dir, warehouse.folder)
+    assert as_tuples(build.country_coverage_gate(spark, blocked_dir, warehouse.folder)) == [("Atlantis", 1, 4)]
+    assert not warehouse.analysis.exists()
+
+    marts.build_ticket_fact(spark, blocked_dir, warehouse.folder)
+    assert build.country_coverage_gate(spark, source_dir, warehouse.folder).isEmpty()
+    assert as_tuples(warehouse.analysis.read().groupBy("place_id").count()) == [("NOR", 4)]
+
+
+def test_status_periods_merge_only_new_deliveries(spark, tmp_path, warehouse):
+    moments = [at("06-10 10:00"), at("06-20 10:00")]
+    history = [
+        {"change_id": number, "ticket_id": number, "status": "open", "changed_at": moment, "received_at": moment}
+        for number, moment in enumerate(moments)
+    ]
+    periods = warehouse.table("analytics", "status_periods")
+    for _ in range(2):
+        status_periods(spark, write_sources(tmp_path / "part", ticket_status_history=history[1:]), warehouse.folder)
+    first = periods.manifest()
+    whole_dir = write_sources(tmp_path / "whole", ticket_status_history=history)
+    assert first.version == 1 and status_periods(spark, whole_dir, warehouse.folder).count() == 2
+    assert set(first.folders) < set(periods.manifest().folders)
+
+
 def test_a_late_change_revives_one_that_had_looked_like_a_repeat(spark, tmp_path, warehouse):
     history = [
         {"change_id": number, "ticket_id": 1, "status": status, "changed_at": at(f"06-1{number} 10:00")}

@@ -5,20 +5,42 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from deskmart.jobs import all_jobs
 from deskmart.models.views import resolve_requesters
+from deskmart.operators.joins import tiled_join
 from tests.comparison import final_plan
 from tests.made_up import write_sources
 
 
 @pytest.mark.parametrize(
     "name",
-    ["match_partner_labels", "ticket_geography", "nearest_fund_close", "close_support_load", "co_investor_pairs"],
+    ["match_partner_labels", "ticket_geography", "nearest_fund_close", "close_support_load", "co_investor_pairs"]
+    + ["build_ticket_analysis", "similar_name_candidates", "entity_address_pairs"],
 )
-def test_only_equi_joins_are_used_and_no_broadcast_is_forced(skew_spark, awkward_dir, name):
-    plan = final_plan(all_jobs()[name](skew_spark, awkward_dir))
-    assert "Join" in plan and not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
+def test_every_step_uses_only_equi_joins_and_forces_no_broadcast(skew_spark, awkward_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments) -> None:
+        if writer._df.sparkSession is skew_spark:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    plans.append(final_plan(all_jobs()[name](skew_spark, awkward_dir)))
+    assert "Join" in "".join(plans) and not re.search("Cartesian|NestedLoop|Broadcast|Python", "".join(plans))
+
+
+@pytest.mark.parametrize("left_rows, right_rows", [(20, 100_000), (100_000, 20), (4000, 4000)])
+def test_no_task_makes_much_of_a_hot_keys_output(skew_spark, left_rows, right_rows):
+    left, right = (
+        skew_spark.range(count).selectExpr("string(id < 0) as key", f"id as {name}")
+        for name, count in (("one", left_rows), ("other", right_rows))
+    )
+    joined = tiled_join(left, right, ["key"]).selectExpr("spark_partition_id() as task")
+    per_task = [row["count"] for row in joined.groupBy("task").count().collect()]
+    assert sum(per_task) == left_rows * right_rows and max(per_task) < sum(per_task) / 5
 
 
 def test_a_shared_mailbox_is_split_over_tasks_and_only_three_columns_are_read(skew_spark, tmp_path):

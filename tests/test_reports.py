@@ -92,12 +92,12 @@ def test_supplied_wealth_sets_the_expected_investors(spark, tmp_path):
         tmp_path,
         countries=[{"cca3": code, "common_name": code} for code in ("RIC", "POO", "UNK")],
         investors=[{"investor_id": str(n), "country": code} for n, code in enumerate(homes)],
-        country_wealth=[{"cca3": "ric", "addressable_wealth": 3e9}, {"cca3": "POO", "addressable_wealth": 1e9}],
+        country_wealth=[{"cca3": code, "addressable_wealth": n * 10**9} for code, n in (("ric", 3), ("POO", 1))],
     )
     assert as_dict(market_penetration(spark, folder), "place_id", "expected_investors", "is_under_penetrated") == {
         "RIC": (75.0, True),
         "POO": (25.0, False),
-        "UNK": (None, False),
+        "UNK": (None, None),
     }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskmart.operators.joins import last_per_key
 from deskmart.session import defaulted
-from deskmart.storage.scratch import materialize, materialize_all, scratch_scope, shared_folder
+from deskmart.storage.scratch import LoopState, materialize, materialize_all, scratch_scope, shared_folder
 from deskmart.storage.table import Manifest, RowCountError, StoredTable
 from tests.comparison import as_dict
 from tests.made_up import frame
@@ -89,7 +89,26 @@ def test_readers_keep_their_version_through_a_replacement(spark, table):
     table.replace(rows(spark, {9: (MON, "only")}))
     assert as_dict(reading, "id", "day", "value") == START
     assert content(table) == {9: (MON, "only")}
-    assert [Path(load).is_dir() for load in table.superseded_loads()] == [True]
+
+
+def test_replaced_dates_are_superseded_but_a_load_in_progress_is_not(spark, table):
+    table.upsert(rows(spark, {1: (MON, "new")}), ["id"])
+    table._write(rows(spark, {2: (TUE, "unpublished")}))
+    (superseded,) = table.superseded_folders().collect()
+    assert Path(superseded.folder).name == f"day={MON}" and spark.read.parquet(superseded.folder).first().value == "a"
+
+
+def test_one_old_key_does_not_widen_the_search_for_recent_ones(spark, table):
+    matching = table.read_matching(frame(spark, "id", [(1,), (1000,), (1001,), (1002,)]), ["id"])
+    assert as_dict(matching, "id", "value") == {1: "a"}
+    assert "<= 1)" in matching._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first = state.advance(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert state.advance(first.union(first)).count() == 6 and not file.exists()
 
 
 def test_a_wrong_row_count_is_not_published(spark, table):
@@ -139,3 +158,13 @@ def test_defaults_yield_to_the_session_and_are_taken_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_default_lasts_until_the_last_overlapping_block_ends(spark):
+    name = "spark.deskmart.example"
+    first, second = (defaulted(spark, {name: "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "on"
+    assert spark.conf.get(name, None) is None

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deskmart.jobs import all_jobs
+from deskmart.models.catalog import Models
 from deskmart.sql_definitions import sql_definition
 from deskmart.storage.warehouse import Warehouse
+from deskmart.streaming.feeds import BATCH_BYTES_SETTING, read_feed, run_stream
 from deskmart.streaming.statuses import stream_sla_alerts
 from deskmart.streaming.tickets import stream_coverage_alerts, stream_topic_activity
 from tests.comparison import as_dict, as_tuples, assert_same_rows, run_sql
@@ -53,9 +55,24 @@ def test_a_stopped_stream_of_shuffled_rows_resumes_to_the_batch_answer(
     assert_same_rows(all_jobs()[name](spark, source_dir, warehouse_dir), run_sql(sql_definition(name), source_dir))
 
 
-def test_a_watermark_beyond_the_greatest_delay_loses_nothing(harsh_spark, awkward_dir):
-    counts = stream_topic_activity(harsh_spark, awkward_dir, max_delay_days=3)
-    assert_same_rows(counts, run_sql(sql_definition("stream_topic_activity"), awkward_dir))
+def test_a_version_twelve_days_late_is_counted_without_any_state_store(spark, tmp_path, warehouse_dir):
+    source_dir = write_sources(tmp_path / "sources", **dict.fromkeys(FEEDS))
+    for moment in ("06-28 10:00", "06-15 23:50", "06-16 00:10", "06-28 10:00"):
+        deliver(source_dir, "ticket_updates", [{"ticket_id": 1, "updated_at": at(moment)}])
+        counts = as_dict(stream_topic_activity(spark, source_dir, warehouse_dir), "span_start", "updates")
+    assert sum(counts.values()) == 12 and counts[at("06-15 23:15")] == 2
+    assert not list(Path(warehouse_dir).glob("checkpoints/*/state"))
+
+
+def test_micro_batches_are_bounded_by_their_bytes(spark, tmp_path, warehouse_dir):
+    source_dir = write_sources(tmp_path / "sources", **dict.fromkeys(FEEDS))
+    for ticket_id in range(9):
+        deliver(source_dir, "ticket_updates", [{"ticket_id": ticket_id}])
+    session, sizes = spark.newSession(), []
+    session.conf.set(BATCH_BYTES_SETTING, "100")
+    models = Models(session, source_dir, warehouse_dir)
+    run_stream(models, "sizes", read_feed(models, "ticket_updates"), lambda batch: sizes.append(batch.count()))
+    assert sizes == [1] * 9
 
 
 def test_a_silent_ticket_is_paged_and_a_late_timely_response_withdraws_the_page(spark, tmp_path, warehouse_dir):
