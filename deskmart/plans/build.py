@@ -108,6 +108,6 @@ def decide_release(models: Models) -> DataFrame:
     if released:
         warehouse.analysis.release_candidate()
     # The decision is stored with each blocking name; a release is one row without a name.
-    names = spark.range(1).drop("id").unionByName(blocking, allowMissingColumns=True) if released else blocking
+    names = models.spark.range(1).drop("id").unionByName(blocking, allowMissingColumns=True) if released else blocking
     warehouse.table("quality", "country_gate").replace(names.withColumn("released", F.lit(released)))
     return blocking
