@@ -13,12 +13,12 @@ import numpy as np
 from deskmart.llm.workers import bounded_slices, offsets_of
 
 _LANES = 64
-_PLANES_PER_ROUND = 8
+_PLANES_PER_SWEEP = 8
 _BLOCKS_AT_ONCE = 1 << 14
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(_LANES + 1)], np.uint64)
 
-# Candidates agree on a stretch of neighbouring bits, so each round takes its planes from all over the fingerprint.
-_ROUNDS = np.arange(64).reshape(_PLANES_PER_ROUND, -1).T.tolist()
+# Candidates agree on a stretch of neighbouring bits, so each sweep takes its planes from all over the fingerprint.
+_SWEEPS = np.arange(64).reshape(_PLANES_PER_SWEEP, -1).T.tolist()
 
 
 def bits_of(words: np.ndarray) -> np.ndarray:
@@ -59,7 +59,7 @@ def _lanes_within(
     head_start = (1 << digits) - 1 - radius
     counters = [np.full(len(alive), _LOW_BITS[_LANES * (head_start >> digit & 1)]) for digit in range(digits)]
     running = np.arange(len(alive))
-    for chosen in _ROUNDS:
+    for chosen in _SWEEPS:
         differences = (planes[plane][blocks] ^ -(queries >> np.uint64(plane) & np.uint64(1)) for plane in chosen)
         for first, second in zip(differences, differences):
             # A carry-save adder takes two planes into the lowest digit and leaves a single carry.
@@ -69,6 +69,7 @@ def _lanes_within(
             for digit in range(1, digits):
                 counters[digit], carry = counters[digit] ^ carry, counters[digit] & carry
             alive = alive & ~carry
+        # A block is abandoned once all its distances exceed the radius.
         left = np.flatnonzero(alive)
         running, queries, blocks, alive = running[left], queries[left], blocks[left], alive[left]
         counters = [counter[left] for counter in counters]
