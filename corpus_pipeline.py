@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes `(spark, docs, sf_dir)`: the documents that the stage before kept, and the folder of the corpus
-tables. All but the last return the columns that they were given. Their operators define what happens to null, empty,
-very long and repeated rows, and no documents give no rows.
+tables. All but the last return the columns that they were given, whatever their names. Every stage reads texts of any
+length whole, accepts null ids, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -28,33 +28,50 @@ from deskmart.storage.scratch import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is not clear, and give unlabelled ones the language predicted."""
+    """Drop the documents whose language is not clear, and give unlabelled ones the language predicted.
+
+    Null, empty and letterless texts go, and so does a tie between languages. Repeated rows stay or go together. The
+    languages are learned from the labelled documents, so without any label nothing is kept.
+    """
     carrier = Carrier(docs, text="text", lang="lang")
     identified = identify_languages(carrier.rows, train_dictionaries(docs)).where(~F.col("rejected"))
     return carrier.restore(identified, {"lang": F.coalesce("lang", "lang_pred")})
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its documents, and bring `n_chars` up to date."""
+    """Take each source's boilerplate lines out of its documents, and bring `n_chars` up to date.
+
+    No document goes, though one may be left empty. Null and empty texts and those without a source stay as they are,
+    as does a line exactly at the ratio. Repeated rows count as a page each.
+    """
     carrier = Carrier(docs, text="text", source="source")
     cleaned = drop_boilerplate_lines(carrier.rows)
     return carrier.restore(cleaned, {"text": "text", "n_chars": F.length("text").cast("long")})
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near copies."""
+    """Keep the document with the smallest id of each group of SimHash near copies.
+
+    Null and empty texts form one group. Null ids come last, and of repeated rows or equal ids exactly one stays.
+    """
     return drop_near_copies(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or with other numbers, names and units."""
+    """Drop the documents that hold a benchmark item, verbatim or with other numbers, names and units.
+
+    Null and empty texts stay. Each row is judged by its own text, even if it shares its id with others.
+    """
     carrier = Carrier(docs, doc_id="doc_id", text="text")
     flagged = flag_contamination(carrier.rows, read_table(spark, sf_dir, "benchmark"))
     return carrier.restore(flagged.where(~F.col("contaminated")), {})
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and return each piece with its ids and its place in a training sequence."""
+    """Tokenize the documents, and return each piece with its ids and its place in a training sequence.
+
+    A null or empty text is the end id alone, repeated rows are packed each, and a hash orders pieces of equal length.
+    """
     pieces = cut_into_pieces(docs, vocabulary_path(PACKING_VOCABULARY), SEQUENCE_TOKENS)
     packed = pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
