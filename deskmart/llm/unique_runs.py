@@ -37,6 +37,9 @@ def unique_runs(blocks: Sequence[Block], recurrence: np.ndarray, host_pages: int
     in_template = _template_tokens([blocks[i] for i in scope], recurrence, host_pages, bool(declared))
     template, repeated = _covered(blocks, in_template), _covered(blocks, recurrence > 0)
     article, place = (declared, None) if declared else _main_box(blocks, scope - template, repeated)
+    # Where one element holds both a headline and the bulk of the text, the article ends with it.
+    if not declared and article and article <= (headed := _under_headlines(blocks, scope - template)):
+        scope &= headed
 
     removed = template | {i for i in repeated if i not in article or not _is_running_text(blocks[i], len(article))}
     left = {i for i in scope - removed if i in article or not blocks[i].traits & LINKS}
@@ -98,6 +101,11 @@ def _main_box(blocks: Sequence[Block], candidates: set[int], repeated: set[int])
     return set(range(box_start, box_stop)), place
 
 
+def _under_headlines(blocks: Sequence[Block], candidates: set[int]) -> set[int]:
+    boxes = {(blocks[i].box_start, blocks[i].box_stop) for i in candidates if blocks[i].traits & HEADLINE}
+    return {i for box in boxes for i in range(*box)}
+
+
 def _outside_template(block: Block, in_template: np.ndarray, window: int) -> list[tuple[int, int]]:
     """The block's spans that remain when stretches of at least `window` template words are cut out of it."""
     covered = in_template[block.start : block.stop]

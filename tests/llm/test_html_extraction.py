@@ -104,9 +104,10 @@ def test_a_host_split_over_many_shards_has_exact_counts(spark):
         ("<article><table><tr><td>1<td>2<tr><td>3</table><p><a>Source</a></article>", "1 2 3 Source"),
         ("<div class=header><h1>Site</h1></div><div class=post-header><h1>Top</h1></div><p>A tale", "Top A tale"),
         ("<nav>One two three four</nav><article class=has-comments><h1>Top</h1>Short</article>", "Top Short"),
+        ("<div>Notice</div><div><h1>Top</h1><p>The whole story</p></div><div><p>A reply", "Top The whole story"),
         ("<![odd]><p>1 < 2</div></span><svg/> end &#" + "9" * 5000 + ";", "1 < 2 end \ufffd"),
     ],
-    ids=["text", "header", "comments", "nested", "wrapper", "links", "table", "site", "short", "broken"],
+    ids=["text", "header", "comments", "nested", "wrapper", "links", "table", "site", "short", "unnamed", "broken"],
 )
 def test_markup_decides_where_nothing_repeats(page, text):
     assert on_its_own(page) == text
