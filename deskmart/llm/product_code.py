@@ -6,9 +6,9 @@ from math import ceil, log, sqrt
 
 import numpy as np
 
-_MAX_WORDS = 512
-_MAX_FILTERS_PER_VECTOR = 1024
-_VECTORS_AT_ONCE = 128
+_MAX_WORDS = 2048
+_MAX_FILTERS_PER_VECTOR = 4096
+_VECTORS_AT_ONCE = 64
 _TRIAL_PAIRS = 3000
 _MAX_TRIAL_DIMENSION = 512
 
@@ -24,8 +24,9 @@ class ProductCode:
         random = np.random.default_rng([seed, dimension])
         blocks = max(2, ceil(log(size, _MAX_WORDS)))
         width = max(ceil(dimension / blocks), 4)
-        words = random.normal(size=(blocks, width, ceil(size ** (1 / blocks))))
-        self.words = words / np.linalg.norm(words, axis=1, keepdims=True) / sqrt(blocks)
+        count = ceil(size ** (1 / blocks))
+        self.words = np.stack([_even_words(random, width, count) for _ in range(blocks)]) / sqrt(blocks)
+        self.min_filters = ceil(size * cap_share)
         self.height = _cap_height(blocks * width, cap_share)
         self._signs = random.choice([-1.0, 1.0], size=(3, blocks * width))
 
@@ -41,16 +42,18 @@ class ProductCode:
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (vector, filter) where the vector lies in the filter's cap, sorted.
 
-        A vector in no cap gets its nearest direction. Words are chosen block by block, and a choice is followed up
-        only if the best words of the later blocks would lift it into the cap, so the work grows with the output.
+        Words are chosen block by block, and a choice is followed up only if the best words of the later blocks would
+        lift it into the cap, so the work grows with the output. Missed pairs come mostly from vectors that lie in
+        few caps, so for these the caps are widened until they are in `min_filters`, the average number.
         """
         found = [np.empty((2, 0), np.int64)]
         for start in range(0, len(units), _VECTORS_AT_ONCE):
             scores = self.block_scores(units[start : start + _VECTORS_AT_ONCE])
             best = scores.max(axis=2, keepdims=True)
-            slack = np.maximum(best.sum(axis=0)[:, 0] - self.height, 0)
+            shortfalls = best - scores
+            slack = np.maximum(best.sum(axis=0)[:, 0] - self.height, _nth_smallest_sum(shortfalls, self.min_filters))
             vector, code = np.arange(len(slack)), np.zeros(len(slack), np.int64)
-            for shortfall in best - scores:
+            for shortfall in shortfalls:
                 choice, word = np.nonzero(shortfall[vector] <= slack[:, None])
                 vector, code = vector[choice], code[choice] * shortfall.shape[1] + word
                 slack = slack[choice] - shortfall[vector, word]
@@ -86,6 +89,25 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _even_words(random: np.random.Generator, width: int, count: int) -> np.ndarray:
+    """Unit columns from random orthonormal bases, each beside its opposite. Independent ones would leave gaps."""
+    axes = ceil(count / 2)
+    bases = np.linalg.qr(random.normal(size=(ceil(axes / width), width, min(axes, width))))[0]
+    columns = np.concatenate(bases, axis=1)
+    return np.stack([columns, -columns], axis=2).reshape(width, -1)[:, :count]
+
+
+def _nth_smallest_sum(terms: np.ndarray, n: int) -> np.ndarray:
+    """For each vector, just above the nth smallest sum of one term from every block."""
+    # The ith smallest of one list and the jth of another can be among the n smallest sums only if i * j <= n.
+    first, second = np.nonzero(np.outer(np.arange(1, n + 1), np.arange(1, n + 1)) <= n)
+    sums = np.zeros((terms.shape[1], 1))
+    for block in np.sort(terms, axis=2):
+        exist = (first < sums.shape[1]) & (second < block.shape[1])
+        sums = np.sort(sums[:, first[exist]] + block[:, second[exist]], axis=1)[:, :n]
+    return sums[:, -1] + 1e-12
+
+
 def _cap_height(dimension: int, share: float) -> float:
     """The inner product with a fixed direction that this share of all unit vectors exceeds."""
     angles = np.linspace(0, np.pi, 20_001)

@@ -37,7 +37,8 @@ def test_list_decoding_finds_exactly_the_caps_that_a_scan_of_all_directions_find
     vectors, filters = code.decode(units)
     for number, blocks in enumerate(code.block_scores(units).swapaxes(0, 1)):
         scores = reduce(np.add.outer, blocks).ravel()
-        assert filters[vectors == number].tolist() == np.flatnonzero(scores >= min(code.height, scores.max())).tolist()
+        height = min(code.height, np.sort(scores)[-code.min_filters])
+        assert filters[vectors == number].tolist() == np.flatnonzero(scores >= height).tolist()
 
 
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_links(spark):
