@@ -26,5 +26,6 @@ def test_query_equals_its_definition(request, query_result, name, folder):
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_other_queries_give_finite_numbers_on_awkward_and_empty_tables(query_result, name, folder):
     rows = query_result().to_pylist()
-    assert bool(rows) == (folder == "awkward_dir")
+    # A build without any ticket fails its coverage assertion, which pages.
+    assert bool(rows) == (folder == "awkward_dir" or name == "build_failure_alerts")
     assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
