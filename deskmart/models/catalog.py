@@ -188,6 +188,7 @@ class Models:
         if self._pinned:
             return self.fact_of(batch)
         narrowed = Models(self.spark, self.sources.folder.path)
+        narrowed.sources = self.sources
         narrowed.managed_investors = materialize(possible_requesters(self.managed_investors, staging.tickets(batch)))
         narrowed.investors = narrowed.managed_investors.select(*self.investors.columns)
         return narrowed.fact_of(batch)

@@ -123,7 +123,8 @@ def first_response_sla(spark: SparkSession, source_dir: str, warehouse_dir: str
     breaches = F.count_if("is_breach")
     return (
         _with_first_response(models.located_tickets(), models.status_changes)
-        .dropna(subset=["created_at", _OFFSET, "waited_until"])
+        .where(F.col("waited_until").isNotNull())
+        .dropna(subset=["created_at", _OFFSET])
         .groupBy("investor_region")
         .agg(
             F.count("*").alias("tickets"),

@@ -10,7 +10,8 @@ import pytest
 
 from deskmart.jobs import all_jobs
 from deskmart.plans.build_alerts import build_failure_alerts
-from deskmart.plans.marts import build_ticket_analysis
+from deskmart.plans.incremental import daily_fact_load
+from deskmart.plans.marts import build_ticket_analysis, build_ticket_fact
 from deskmart.plans.relink import relink_late_investors
 from deskmart.plans.retention import expirable_mart_folders
 from deskmart.sources.tables import SchemaError
@@ -45,6 +46,15 @@ def test_a_missing_source_column_stops_a_job_before_it_publishes(spark, tmp_path
     assert not list(Path(warehouse_dir).rglob("*.json"))
 
 
+def test_a_standing_fact_is_not_loaded_from_a_source_that_lost_a_column(spark, tmp_path, worked_dir, warehouse_dir):
+    build_ticket_fact(spark, worked_dir, warehouse_dir)
+    for table, column in (("investors", "email"), ("entities", "partner_id")):
+        source_dir = without_column(write_sources(tmp_path / table, **worked_tables()), table, column)
+        with pytest.raises(SchemaError, match=f"{table}.{column} is missing"):
+            daily_fact_load(spark, source_dir, warehouse_dir, date(2025, 6, 2))
+    assert Warehouse(spark, warehouse_dir).fact.manifest().version == 1
+
+
 def test_a_broken_build_pages_and_a_rerun_replaces_only_its_own_dates_alerts(spark, tmp_path, warehouse_dir):
     tables = worked_tables()
     sound = tables | {"tickets": tables["tickets"][:4], "investors": tables["investors"][:2]}
