@@ -6,7 +6,8 @@ Token ids are stored as little-endian unsigned 32-bit numbers in a binary column
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from math import ceil
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from deskmart.llm.vocabulary import shared_encoder
 from deskmart.storage.scratch import materialize
 
 _ID_BYTES = 4
+_DOCS_PER_BATCH = 256
 _LANE_ROWS = 100_000
 _MIN_LANES = 64
 
@@ -43,16 +45,20 @@ def cut_into_pieces(
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     end = end_id.to_bytes(_ID_BYTES, "little")
+    rows = picked(docs, id=id_col, text=text_col).withColumn("text", valid_text("text"))
 
-    @F.arrow_udf("binary")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        return pa.array((ids.astype("<u4").tobytes() + end for ids in encoder().encode(texts)), pa.binary())
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = (ids.astype("<u4").tobytes() + end for ids in encoder().encode(batch["text"]))
+            # Ids outweigh their text, so they are handed on in small portions.
+            for start in range(0, len(batch), _DOCS_PER_BATCH):
+                doc_ids = batch["id"][start : start + _DOCS_PER_BATCH]
+                yield pa.record_batch({"id": doc_ids, "ids": list(islice(encoded, len(doc_ids)))})
 
     starts = F.sequence(F.lit(0), (F.length("ids") / _ID_BYTES).cast("int") - 1, F.lit(capacity))
     token_ids = F.col("ids").substr(F.col("start") * _ID_BYTES + 1, F.lit(capacity * _ID_BYTES))
     return (
-        picked(docs, id=id_col, text=text_col)
-        .select("id", tokenize(valid_text("text")).alias("ids"))
+        rows.mapInArrow(tokenize, rows.select("id").schema.toNullable().add("ids", "binary"))
         .select("id", "ids", F.posexplode(starts).alias("piece", "start"))
         .select(
             F.col("id").alias(id_col),

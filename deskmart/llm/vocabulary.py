@@ -25,9 +25,9 @@ _SPACE_MARK = "▁"
 _BLANKS = [char.encode() for char in map(chr, range(0x3001)) if char.isspace() or char in (_SPACE_MARK, "\u180e")]
 _IDS = pa.large_list(pa.uint32())
 
-_SLICE_BYTES = 8 << 20
-_MERGE_BATCH = 10_000
-_MEMO_BYTES = 48 << 20
+_SLICE_BYTES = 2 << 20
+_MERGE_BATCH = 2000
+_MEMO_BYTES = 32 << 20
 
 _PROBE_TEXTS = ["It's 12 o'clock , and  then\n more. ", "  of the \t x\u00a0 ▁ y\r\n\n z  ", " ", "é 字 <s> !"]
 
@@ -152,6 +152,7 @@ class ShortcutEncoder:
             pre_tokens = split_pre_tokens(texts[part], self._vocabulary.prefix)
             coded = pre_tokens.values.dictionary_encode()
             yield self._enter(coded.dictionary)[coded.indices.to_numpy()], pre_tokens.offsets.to_numpy()
+            pa.default_memory_pool().release_unused()
 
     def _enter(self, distinct: pa.Array) -> np.ndarray:
         """The table rows of these pre-tokens, after merging those that it lacks."""
