@@ -158,6 +158,7 @@ def _verified(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
 
 
 def _verify(group: pa.Table, threshold: float) -> pa.Table:
+    """Compare two tiles of a filter in one matrix product. Pairs within a clique are counted elsewhere."""
     left, right = sides(group)
     both, shift = (left, 0) if left is right else (pa.concat_tables([left, right]), len(left))
     units = _units(both["vector"], len(group["vector"][0]))
@@ -191,10 +192,11 @@ def _meeting_first(one: np.ndarray, other: np.ndarray, earlier: pa.ListArray) ->
 def _summary(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     """Each distinct vector's digest with its `n_links` and `component_id`."""
     slim = nodes.select(*_DIGEST, "node", "first_id", "copies", "clique", F.size("vector").alias("length"))
-    cliques = slim.where(F.col("clique") != NO_CLIQUE).groupBy("length", "clique").agg(F.sum("copies").alias("crowd"))
-    compared = verified.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-    n_links = F.coalesce("crowd", "copies") - 1 + F.coalesce("links", F.lit(0))
-    counted = lookup(slim, cliques, ["length", "clique"]).join(compared, "node", "left")
-    counted = counted.select(*_DIGEST, "node", "first_id", n_links.alias("n_links"))
-    grouped = materialize(with_components(counted, verified.select("src", "dst")))
+    in_clique = slim.where(F.col("clique") != NO_CLIQUE)
+    crowds = with_totals(in_clique, ["length", "clique"], hub=F.min("node"), crowd=F.sum("copies"))
+    found = verified.unionByName(crowds.selectExpr("node as src", "hub as dst", "crowd - copies as links"))
+    totals = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    counted = slim.join(totals, "node", "left").select(*_DIGEST, "node", "first_id", n_links.alias("n_links"))
+    grouped = materialize(with_components(counted, found.select("src", "dst")))
     return with_totals(grouped, ["component"], component_id=F.min("first_id")).drop("node", "first_id", "component")

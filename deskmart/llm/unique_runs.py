@@ -62,6 +62,7 @@ def _words(blocks: Sequence[Block]) -> int:
 
 
 def _is_running_text(block: Block, article_blocks: int) -> bool:
+    """Whether a block belongs to the article's flow, rather than standing in a box of its own as an inset does."""
     return bool(block.traits & PROSE) or block.box_stop - block.box_start >= min(article_blocks, 2)
 
 

@@ -55,7 +55,8 @@ def test_copies_crowds_and_chains_are_counted_exactly_across_tiles(spark):
     crowd = at_cosine(np.tile(centre, (200, 1)), random.uniform(0.94, 1, (200, 1)), random)
     for _ in range(20):
         chain.extend(at_cosine(chain[-1][None], 0.95, random))
-    vectors = np.concatenate([random.normal(size=(100, 32)), crowd, np.tile(crowd[0], (100, 1)), chain])
+    isolated = random.normal(size=32) + random.normal(size=(50, 32)) / 100
+    vectors = np.concatenate([random.normal(size=(100, 32)), crowd, np.tile(crowd[0], (100, 1)), chain, isolated])
     found, truth = found_and_true(spark, random.permutation(vectors), tile_rows=40, recall=1.0)
     assert found.tolist() == truth.tolist()
 
