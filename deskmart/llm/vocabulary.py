@@ -10,6 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,10 @@ _SLICE_BYTES = 2 << 20
 _MERGE_BATCH = 2000
 _MEMO_BYTES = 32 << 20
 
+# Common shapes of pre-tokens, by the fewest words that they are: Latin or Cyrillic letters, and those before a stop.
+_WORD = " [A-Za-zÀ-ÖØ-öø-ɏА-я]+"
+_SHAPES = {1: re.compile(_WORD), 2: re.compile(f"{_WORD}[.,;:!?]")}
+
 _PROBE_TEXTS = ["It's 12 o'clock , and  then\n more. ", "  of the \t x\u00a0 ▁ y\r\n\n z  ", " ", "é 字 <s> !"]
 
 
@@ -67,6 +72,11 @@ class JsonVocabulary:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        listed = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(listed.values()) + 1, bool)
+        if self._suffix:
+            self._ends_word[[token for string, token in listed.items() if string.endswith(self._suffix)]] = True
 
     def strings(self) -> list[str]:
         """The text that each token stands for. A token that ends a word is given as that word after a space."""
@@ -75,15 +85,30 @@ class JsonVocabulary:
         if "ByteLevel" in json.dumps(settings["pre_tokenizer"]):
             decoder = tokenizers.decoders.ByteLevel()
             strings = [decoder.decode([string]) for string in strings]
-        if suffix := settings["model"].get("end_of_word_suffix"):
-            return [f" {string.removesuffix(suffix)}" for string in strings if string.endswith(suffix)]
+        if self._suffix:
+            return [f" {string.removesuffix(self._suffix)}" for string in strings if string.endswith(self._suffix)]
         return [string.replace(_SPACE_MARK, " ") for string in strings]
 
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
         """The library's ids for whole texts."""
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    merge = encode_texts
+    def merge(self, pre_tokens: list[str]) -> list[list[int]]:
+        """The ids of each pre-token.
+
+        One long text takes the library half the time of many short ones. So where tokens mark the ends of words,
+        pre-tokens of one shape are encoded together and parted at these marks, provided that none has an extra one.
+        """
+        merged = {}
+        for words, shape in _SHAPES.items() if self._suffix else ():
+            alike = list(filter(shape.fullmatch, pre_tokens))
+            (ids,) = self.encode_texts(["".join(alike)])
+            ends = [0, *(np.flatnonzero(self._ends_word[ids]) + 1).tolist()]
+            if len(ends) == words * len(alike) + 1 and ends[-1] == len(ids):
+                merged.update(zip(alike, (ids[start:stop] for start, stop in pairwise(ends[::words]))))
+        others = [pre_token for pre_token in pre_tokens if pre_token not in merged]
+        merged.update(zip(others, self.encode_texts(others)))
+        return [merged[pre_token] for pre_token in pre_tokens]
 
 
 Vocabulary = PieceVocabulary | JsonVocabulary

@@ -20,6 +20,7 @@ from tests.llm.samples import kept_clashing_columns, prose, texts, with_clashing
 FRAGMENTS = [
     *(" ", " ", "  ", "\n", "\t", "\r", "\u00a0", "\u2003", "\u3000", "\u0085", "\x1c", "▁", "\u0301", "\0"),
     *("the", "The", "'s", "'", "12", ".", "à", "Σ", "İ", "字", "🙂", "<s>", "<0x0A>", "<|endoftext|>", "</w>"),
+    *(" karitu", " Çãozza,", " жакоми.", " aİb", " aİb!"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), max_size=8)
 
