@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions import ColumnOrName, column
+from deskmart.operators.joins import lookup, task_count
+from deskmart.storage.scratch import materialize
 
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
@@ -96,3 +98,17 @@ def numbered(rows: DataFrame, group: str, lane: Column, order: Sequence[ColumnOr
     within = F.row_number().over(Window.partitionBy(group, "_lane").orderBy(*order)) - 1
     placed = laned.join(offsets, [group, "_lane"], "left").withColumn("number", F.col("_earlier") + within)
     return placed.drop("_lane", "_earlier")
+
+
+def with_own_keys(rows: DataFrame, key: str, common: DataFrame) -> DataFrame:
+    """Give every row whose hash `key` is listed in `common` a hash of its own, without gathering a key in one task.
+
+    The new hash is that of the row's contents and its number among equal rows. Their places in stored files number
+    them, which a repeated task finds again. Equal rows are interchangeable, so the result depends on no layout.
+    """
+    listed = common.select(key)
+    stored = materialize(lookup(rows, listed, key, "left_semi").withColumn(key, row_hash(rows, rows.columns)))
+    placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    copies = numbered(placed, key, F.pmod("_place", task_count(rows)), ["_place"])
+    own = materialize(copies.withColumn(key, F.xxhash64(key, "number")).select(*rows.columns))
+    return lookup(rows, listed, key, "left_anti").unionByName(own)

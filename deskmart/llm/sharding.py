@@ -8,11 +8,12 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmart.llm.frames import Carrier, count_at_most, numbered, row_hash
+from deskmart.llm.frames import Carrier, count_at_most, numbered, row_hash, with_own_keys
 from deskmart.llm.hypergeometric import communication_matrix
 from deskmart.storage.scratch import materialize
 
 _MIN_PARTITIONS = 64
+_MAX_ROWS_PER_KEY = 64
 
 
 def shuffle_into_shards(
@@ -32,9 +33,9 @@ def shuffle_into_shards(
 
     The outcome depends on the rows and the seed, not on their order or on the cluster. `key_cols` names columns that
     identify a row, which spares reading the others twice; by default all columns count. Rows with equal keys, null
-    ones included, get a slot each but pass through one task. Contents do not matter otherwise, be they null, empty
-    or very long. With fewer rows than shards, the last shards are empty. Columns called `shard` or `slot` are
-    replaced, and no rows give no rows.
+    ones included, get a slot each, and a common key is spread over all tasks. Contents do not matter otherwise, be
+    they null, empty or very long. With fewer rows than shards, the last shards are empty. Columns called `shard` or
+    `slot` are replaced, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -44,7 +45,10 @@ def shuffle_into_shards(
     keyed = carrier.rows.select(*carrier.columns, F.xxhash64(F.lit(seed), identity).alias("key"))
 
     keys = materialize(keyed.groupBy("key").count())
-    total = keys.agg(F.sum("count")).first()[0] or 0
+    total, most = (value or 0 for value in keys.agg(F.sum("count"), F.max("count")).first())
+    if most > _MAX_ROWS_PER_KEY:
+        keyed = with_own_keys(keyed, "key", keys.where(F.col("count") > _MAX_ROWS_PER_KEY))
+        keys = materialize(keyed.groupBy("key").count())
     partitions = max(_MIN_PARTITIONS, ceil(total / partition_rows))
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
     places = (

@@ -71,6 +71,18 @@ def test_odd_rows_each_get_a_seat(spark):
         assert Counter((row.doc_id, row.text) for row in found) == Counter(docs) and kept_clashing_columns(found)
 
 
+def test_a_key_with_a_third_of_the_rows_is_spread_whatever_the_layout(skew_spark):
+    docs = skew_spark.range(6000).selectExpr("if(id < 2000, null, id) as doc_id", "string(greatest(id, 1500)) as text")
+    found, again = (
+        shuffle_into_shards(frame, 7, key_cols=["doc_id"]).withColumn("task", F.spark_partition_id()).collect()
+        for frame in (docs, docs.repartition(3))
+    )
+    assert sorted((row.shard, row.slot) for row in found) == seats(6000, 7)
+    assert Counter(row[:2] for row in found) == Counter(map(tuple, docs.collect()))
+    assert {row[:4] for row in found} == {row[:4] for row in again}
+    assert max(Counter(row.task for row in found).values()) < 200
+
+
 def test_no_rows_give_no_rows(spark):
     assert shuffle_into_shards(texts(spark, []), 1).collect() == []
 
