@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.llm.bin_slack import Pattern, minimum_slack_patterns
-from deskmart.llm.frames import Carrier, count_at_most, numbered, picked, row_hash, valid_text
+from deskmart.llm.frames import Carrier, count_at_most, numbered, picked, row_hash, valid_text, with_own_keys
 from deskmart.llm.vocabulary import shared_encoder
 from deskmart.storage.scratch import materialize
 
@@ -78,15 +78,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, length_col: str = "length")
     pattern, so their number depends on the capacity and barely on the corpus. Pieces are then numbered within their
     length, a common one over many tasks, and the number leads to a seat.
 
-    Pieces of equal length are ordered by a hash of their row, and repeated rows get a seat each. A piece whose
-    length is null or outside 1 to `capacity` gets nulls. Other columns pass through unless an output has their
-    name. No rows give no rows.
+    Pieces of equal length are ordered by a hash of their row. Repeated rows get a seat each, and very many of them are
+    spread over the tasks too. A piece whose length is null or outside 1 to `capacity` gets nulls. Other columns pass
+    through unless an output has their name. No rows give no rows.
     """
     carrier = Carrier(pieces, length=length_col)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
     rows = materialize(carrier.rows.withColumns({"length": fitting, "lot": row_hash(carrier.rows, carrier.columns)}))
     histogram = dict(rows.groupBy("length").count().collect())
     lanes = max(_MIN_LANES, ceil(max(histogram.values(), default=0) / _LANE_ROWS))
+    repeated = rows.groupBy("lot").count().where(F.col("count") > _LANE_ROWS)
+    if any(count > _LANE_ROWS for count in histogram.values()) and not repeated.isEmpty():
+        rows = with_own_keys(rows, "lot", materialize(repeated))
     histogram.pop(0, None)
     seating = pieces.sparkSession.createDataFrame(_seating(minimum_slack_patterns(histogram, capacity)))
 

@@ -77,6 +77,14 @@ def test_a_common_length_is_seated_and_impossible_lengths_are_not(spark):
     assert count_valid_sequences([p for p in packed if p.sequence_id is not None], 10) == 1000
 
 
+def test_very_many_equal_pieces_are_seated_by_several_tasks(harsh_spark, monkeypatch):
+    monkeypatch.setattr("deskmart.llm.packing._LANE_ROWS", 100)
+    pieces = harsh_spark.range(3000).selectExpr("if(id < 2000, null, id) as doc_id", "if(id < 2000, 3, 4) as length")
+    packed = pack_pieces(pieces, 10).selectExpr("*", "spark_partition_id() as task").collect()
+    assert count_valid_sequences(packed, 10) == 1000 and len(packed) == 3000
+    assert max(Counter(piece.task for piece in packed if piece.doc_id is None).values()) < 1200
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_pieces(cut_into_pieces(texts(spark, []), vocabulary_path(PACKING_VOCABULARY), 8), 8).collect() == []
 
