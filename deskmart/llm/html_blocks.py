@@ -35,6 +35,8 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSED_BY["tr"] = {"td", "th", "tr"}
 
+_BARE_TAG = re.compile("([a-z][a-z0-9]*)>")
+_BARE_BLOCK_TAG = re.compile(f"({'|'.join(sorted(_BLOCK_TAGS))})>")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d+[a-z])|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -121,6 +123,24 @@ class _Reader(HTMLParser):
             if self._link_owner:
                 self._link_chars += len("".join(data.split()))
 
+    def parse_starttag(self, i: int) -> int:
+        """Spare a block's tag without attributes, the most common kind, the general parser."""
+        if bare := _BARE_BLOCK_TAG.match(self.rawdata, i + 1):
+            self.handle_starttag(bare[1], [])
+            return bare.end()
+        return super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        """As `parse_starttag`, except in a script or style, where a tag is only text."""
+        if not self.cdata_elem and (bare := _BARE_TAG.match(self.rawdata, i + 2)):
+            self.handle_endtag(bare[1])
+            return bare.end()
+        return super().parse_endtag(i)
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Move on without counting lines and columns, which nothing reads."""
+        return j
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![` as browsers do; the base class raises on a keyword that it does not know."""
         return self.parse_bogus_comment(i, report)

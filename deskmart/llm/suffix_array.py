@@ -50,7 +50,8 @@ class Concatenation:
         buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(self._pages), buffers).dictionary_encode()
         self._symbols = coded.indices.to_numpy().copy()
-        token_hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        token_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         self._token_hashes = np.pad(token_hashes[self._symbols], (0, window))
         # Each page ends in a symbol of its own, so that no repeat runs on into the next.
         self._symbols[self.page_starts[1:] - 1] = len(coded.dictionary) + np.arange(len(streams))

@@ -73,11 +73,9 @@ def _declared(blocks: Sequence[Block], trait: int) -> set[int]:
 
 
 def _covered(blocks: Sequence[Block], tokens: np.ndarray) -> set[int]:
-    return {
-        i
-        for i, (start, stop, *_) in enumerate(blocks)
-        if np.count_nonzero(tokens[start:stop]) >= _COVERED * (stop - start)
-    }
+    """The blocks whose words are mostly true in the boolean `tokens`. Short stretches count fastest as bytes."""
+    count = tokens.tobytes().count
+    return {i for i, (start, stop, *_) in enumerate(blocks) if count(1, start, stop) >= _COVERED * (stop - start)}
 
 
 def _template_tokens(scope: Sequence[Block], recurrence: np.ndarray, host_pages: int, declared: bool) -> np.ndarray:

@@ -119,6 +119,13 @@ def test_any_markup_can_be_read(parts):
     assert "  " not in on_its_own("".join(parts))
 
 
+@QUICK
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <svg> </svg> <script> </script> 1 2".split())))
+def test_tags_mean_the_same_in_either_case(parts):
+    page = " ".join(parts)
+    assert read_page(page) == read_page(page.upper())
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose("long", 150_000)
     pages = [(1, "http://a.example", None), (2, "http://a.example", ""), (3, "junk", "<div>" * 5000 + long)]
