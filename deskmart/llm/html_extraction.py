@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from deskmart.llm.frames import picked, valid_text
+from deskmart.llm.frames import picked, valid_text, with_own_keys
 from deskmart.llm.html_blocks import Block, read_page
 from deskmart.llm.suffix_array import Concatenation
 from deskmart.llm.unique_runs import unique_runs
@@ -50,17 +50,23 @@ def extract_main_text(
 
     Pages of any length are read whole, and null or empty html gives an empty text. Without a host, or on a host whose
     pages are all the same, nothing counts as a repeat and the markup alone decides. Each row is a page, whether its
-    id is null or repeated. Of equally good boxes the first is the article. Other columns are left out, and no rows
-    give no rows.
+    id is null or repeated, and very many equal rows are dealt over the shards like others. Of equally good boxes the
+    first is the article. Other columns are left out, and no rows give no rows.
     """
     if not 0 < min_share <= 0.5 or min_tokens < 1:
         raise ValueError("min_share must lie above 0 and be at most 0.5, and min_tokens must be positive")
     rows = picked(pages, id=id_col, url=url_col, html=html_col).withColumn("url", F.col("url").cast("string"))
     rows = rows.withColumns({"host": url_host(valid_text("url")), "content": F.xxhash64("html")})
+    rows = rows.withColumn("lot", F.xxhash64("id", "url", "content"))
+    lots = materialize(rows.groupBy("host", "content", "lot").count())
+    shard_pages = ceil(_REPEATS_PER_SHARD / min_share)
+    repeated_rows = lots.where(F.col("count") > shard_pages)
+    if not repeated_rows.isEmpty():
+        rows = with_own_keys(rows, "lot", repeated_rows)
     hosts = materialize(
-        rows.groupBy("host").agg(
-            F.count("*").alias("pages"),
-            F.ceil(F.count("*") / ceil(_REPEATS_PER_SHARD / min_share)).alias("shards"),
+        lots.groupBy("host").agg(
+            F.sum("count").alias("pages"),
+            F.ceil(F.sum("count") / shard_pages).alias("shards"),
             ((F.min("content") != F.max("content")) & (F.col("host") != "")).alias("is_site"),
         )
     )
@@ -95,8 +101,7 @@ def _shards(rows: DataFrame, hosts: DataFrame) -> GroupedData:
         ]
         return pa.array(parsed, pa.struct([("stream", pa.binary()), ("layout", pa.binary())]))
 
-    lot = F.xxhash64("id", "url", "content").alias("lot")
-    parsed = rows.select("id", "url", "host", lot, "html").select("*", fields_once(parse(valid_text("html"))))
+    parsed = rows.select("id", "url", "host", "lot", "html").select("*", fields_once(parse(valid_text("html"))))
     dealt = lookup(parsed.drop("html"), hosts.where("shards > 1").select("host", "shards"), "host")
     shard = F.pmod("lot", F.coalesce("shards", F.lit(1)))
     return dealt.withColumn("shard", shard).drop("lot", "shards").groupBy("host", "shard")

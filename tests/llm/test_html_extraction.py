@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from deskmart.llm import html_extraction
 from deskmart.llm.html_blocks import read_page
 from deskmart.llm.html_extraction import extract_main_text
 from deskmart.llm.queries import page_texts, read_table
@@ -92,6 +93,21 @@ def test_a_host_split_over_many_shards_has_exact_counts(spark):
     assert extracted(spark, {"large": pages}, min_share=0.1) == {"large": expected}
 
 
+def test_a_row_repeated_very_often_fills_no_shard(spark, monkeypatch):
+    dealt, deal = [], html_extraction._shards
+
+    def recorded(*arguments):
+        dealt.append(deal(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(html_extraction, "_shards", recorded)
+    ids = [0] * 300 + list(range(1, 601))
+    pages = [(n, "https://hot.example/", f"<div>{MENU}</div><article><p>{prose(n, 20)}</article>") for n in ids]
+    found = extract_main_text(rows(spark, PAGES, pages), min_share=0.1).collect()
+    assert Counter((row.page_id, row.text) for row in found) == Counter((n, prose(n, 20)) for n in ids)
+    assert max(shard["count"] for shard in dealt[0].count().collect()) < 80
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
