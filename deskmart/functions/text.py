@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +14,12 @@ from deskmart.functions import ColumnOrName, column
 # Honorifics that requesters put before their name and that investor profiles leave out.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Miss", "Prof", "Sir", "Lady")
 
+# Unicode numbers the Hangul syllables in order of their leading consonant, vowel and optional trailing consonant.
+_FIRST_SYLLABLE, _LAST_SYLLABLE = "\uac00", "\ud7a3"
+_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+_TRAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
+
 
 def folded(text: ColumnOrName) -> Column:
     """The form in which text is compared: no outer spaces, lower case."""
@@ -34,13 +44,34 @@ def email_domain(email: ColumnOrName) -> Column:
 def without_accents(text: ColumnOrName) -> Column:
     """Text in canonical decomposition with its combining marks removed.
 
-    Spark has no function for Unicode normalisation, but it ships the ICU library. Calling that keeps
-    the work in the JVM, and plain ASCII text skips the call.
+    Spark has no function for Unicode normalisation. But without its marks a character is at most one other,
+    which `translate` looks up; only Hangul syllables fall into several. Plain ASCII text skips all of this.
     """
     text = column(text)
-    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
-    is_beyond_ascii = F.octet_length(text) > F.length(text)
-    return F.when(is_beyond_ascii, F.regexp_replace(decomposed, r"\p{M}", "")).otherwise(text)
+    spelled_out = F.array_join(F.transform(F.split(text, ""), _hangul_letters), "")
+    letters = F.when(text.rlike(f"[{_FIRST_SYLLABLE}-{_LAST_SYLLABLE}]"), spelled_out).otherwise(text)
+    bare = F.regexp_replace(F.translate(letters, *_base_characters()), r"\p{M}", "")
+    return F.when(F.octet_length(text) > F.length(text), bare).otherwise(text)
+
+
+@cache
+def _base_characters() -> tuple[str, str]:
+    """The characters that decompose canonically, Hangul syllables aside, and the first part of each."""
+    listed = filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))
+    bases = {char: parts[0] for char in listed if (parts := unicodedata.normalize("NFD", char)) != char}
+    return "".join(bases), "".join(bases.values())
+
+
+def _hangul_letters(char: Column) -> Column:
+    """The letters of a Hangul syllable, and any other character as it is."""
+    number, endings = F.ascii(char) - ord(_FIRST_SYLLABLE), len(_TRAILS) + 1
+    opening, trail = F.floor(number / endings), number % endings
+    letters = F.concat(
+        F.substring(F.lit(_LEADS), F.floor(opening / len(_VOWELS)) + 1, 1),
+        F.substring(F.lit(_VOWELS), opening % len(_VOWELS) + 1, 1),
+        F.when(trail > 0, F.substring(F.lit(_TRAILS), trail, 1)).otherwise(""),
+    )
+    return F.when(char.between(_FIRST_SYLLABLE, _LAST_SYLLABLE), letters).otherwise(char)
 
 
 def plain_name(name: ColumnOrName) -> Column:

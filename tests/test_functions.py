@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +53,14 @@ def test_plain_names_lose_marks_and_hyphens_but_not_other_letters(check):
     )
 
 
+def test_every_character_that_decomposes_keeps_all_its_parts_but_the_marks(check):
+    composed = [char for char in map(chr, range(sys.maxunicode + 1)) if not unicodedata.is_normalized("NFD", char)]
+    samples = ["".join(composed[start::200]) for start in range(200)]
+    decomposed = (unicodedata.normalize("NFD", sample) for sample in samples)
+    bare = ("".join(char for char in parts if unicodedata.category(char)[0] != "M") for parts in decomposed)
+    check(text.without_accents, *zip(samples, bare))
+
+
 def test_email_domain_is_what_follows_the_last_at(check):
     check(text.email_domain, ("a@b@c.example", "c.example"), ("a@", ""), ("a", None))
 
