@@ -102,11 +102,12 @@ def _moved(grouping: _Grouping, boldness: float, iteration: int) -> DataFrame:
     """Apply moves that are unlikely to undo one another.
 
     Two nodes must not simply swap places. So a node always may join a heavier community, but joins a
-    lighter one only half the time, and never if it is alone. `boldness` scales both chances. The keenest
+    lighter one only half the time. Nodes that are alone do so in every other iteration: the lighter community may
+    never come to them, and they would otherwise move one per iteration. `boldness` scales all chances. The keenest
     node moves regardless: on its own it is sure to gain, so falling boldness always ends in progress.
     """
     to_heavier = F.array("best.target_volume", "best.target") > F.array("volume", "group")
-    chance = F.when(to_heavier, 1.0).when(F.col("volume") > F.col("strength"), 0.5).otherwise(0.0)
+    chance = F.when(to_heavier, 1.0).when(F.col("volume") > F.col("strength"), 0.5).otherwise(iteration % 2)
     draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(iteration)), 11) / 2.0**53
     goes = (F.col("id") == grouping.keenest) | ((F.col("gain") > 0) & (draw < chance * boldness))
     group = F.when(goes, F.col("best.target")).otherwise(F.col("group"))

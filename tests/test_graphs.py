@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deskmart.graph.co_investment import co_investment_communities
 from deskmart.operators import graphs
+from deskmart.operators import louvain as louvain_steps
 from deskmart.operators.cooccurrence import repeated_pairs
 from deskmart.operators.louvain import louvain
 from deskmart.sql_definitions import sql_definition
@@ -127,3 +128,20 @@ def test_co_investment_communities_match_sequential_louvain(spark, sample_dir):
     edges = [row[:3] for row in sorted_rows(run_sql(sql_definition("co_investor_pairs"), sample_dir))]
     found = co_investment_communities(spark, sample_dir)
     assert_good_communities(edges, as_dict(found, "investor_id", "community_id", "community_size"))
+
+
+def test_lone_nodes_join_lighter_communities_together_and_not_one_by_one(spark, monkeypatch):
+    # Each node with a loop gains by joining a lighter pair, whose members gain nothing by coming to it.
+    links = [link for n in range(0, 120, 3) for link in ((n, n, 10), (n, n + 1, 2), (n + 1, n + 2, 4))]
+    moved, iterations = louvain_steps._moved, []
+
+    def counted(grouping, boldness, iteration):
+        if grouping.moves.sparkSession is session:
+            iterations.append(iteration)
+        return moved(grouping, boldness, iteration)
+
+    session = spark.newSession()
+    monkeypatch.setattr(louvain_steps, "_moved", counted)
+    found = as_dict(louvain(graphs.both_ways(frame(session, "src dst weight", links))), "id", "group")
+    assert len(set(found.values())) == 40 and all(found[n] == found[n - n % 3] for n in range(120))
+    assert len(iterations) <= 4
