@@ -14,7 +14,7 @@ from deskmart.operators.joins import lookup, stacked
 from deskmart.plans.marts import MART_SOURCES, store_analysis, store_fact
 from deskmart.quality.assertions import assertion_results
 from deskmart.quality.column_checks import ERROR, run_column_checks
-from deskmart.storage.scratch import materialize
+from deskmart.storage.scratch import materialize, scratch_path
 from deskmart.storage.table import StoredTable
 
 
@@ -56,7 +56,7 @@ def _build_outdated_marts(models: Models, analysis: StoredTable) -> tuple[DataFr
     if fact.manifest().built_from != inputs:
         store_fact(models, models.sources["tickets"], inputs)
     if analysis.manifest().built_from != inputs:
-        store_analysis(models, fact.read(), inputs, analysis)
+        store_analysis(models, fact, inputs, analysis)
     return fact.read(), analysis.read()
 
 
@@ -85,7 +85,8 @@ def country_coverage_gate(spark: SparkSession, source_dir: str, warehouse_dir: s
     is built from the very sources that are judged, since a stored fact may hold older countries.
     """
     models = Models(spark, source_dir, warehouse_dir)
-    fact = materialize(models.fact_of(models.sources["tickets"]))
+    fact = StoredTable(spark, scratch_path(spark), "created_date_key")
+    store_fact(models, models.sources["tickets"], target=fact)
     store_analysis(models, fact, target=models.warehouse.analysis.candidate())
     return decide_release(models)
 
