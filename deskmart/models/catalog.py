@@ -15,7 +15,7 @@ from deskmart.models.closes import nearest_spans, with_nearest_close
 from deskmart.models.fact import FACT_COLUMNS
 from deskmart.models.identity import IDENTITY_COLUMNS, Directory, possible_requesters
 from deskmart.models.labels import label_partners
-from deskmart.models.versions import current_tickets
+from deskmart.models.versions import current_tickets, latest_versions
 from deskmart.operators.joins import lookup
 from deskmart.session import run_together
 from deskmart.sources.schemas import TICKET_COLUMNS
@@ -66,7 +66,7 @@ class Models:
         snapshot = self.sources["tickets"]
         if "ticket_updates" not in self.sources:
             return snapshot
-        return current_tickets(snapshot, self.sources["ticket_updates"])
+        return current_tickets(snapshot, materialize(latest_versions(self.sources["ticket_updates"])))
 
     @cached_property
     def status_changes(self) -> DataFrame:

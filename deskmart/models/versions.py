@@ -15,10 +15,10 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ["ticket_id"], ["updated_at"])
 
 
-def current_tickets(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
-    """The raw tickets as they stand after the feed. Filters on the result reach the snapshot's scan."""
-    changed = latest_versions(updates).select(*TICKET_COLUMNS)
-    return snapshot.join(updates.select("ticket_id").distinct(), "ticket_id", "left_anti").unionByName(changed)
+def current_tickets(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+    """The raw tickets with the feed's `latest_versions` applied. Filters on the result reach the snapshot's scan."""
+    changed = latest.select(*TICKET_COLUMNS)
+    return snapshot.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(changed)
 
 
 def daily_batches(snapshot: DataFrame, updates: DataFrame, run_dates: DataFrame) -> DataFrame:

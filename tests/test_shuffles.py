@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from deskmart.jobs import all_jobs
+from deskmart.models.catalog import Models
 from deskmart.storage.shards import SHARD, DateShards
 from deskmart.storage.table import StoredTable
 from tests.comparison import as_dict
@@ -74,3 +75,8 @@ def test_a_huge_date_is_split_and_keeps_its_rows_through_an_upsert(harsh_spark,
     table.upsert(batch, ["id"])
     expected = as_dict(rows, "id", "day", "value") | as_dict(batch, "id", "day", "value")
     assert as_dict(table.read(), "id", "day", "value") == expected and table.read().count() == 100
+
+
+def test_the_change_feed_is_reduced_once_however_often_the_current_tickets_are_read(spark, worked_dir):
+    files = Models(spark, worked_dir).current_raw_tickets.inputFiles()
+    assert files and not any("ticket_updates" in file for file in files)
