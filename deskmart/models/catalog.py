@@ -200,12 +200,16 @@ class Models:
     def fact_of_batch(self, raw_tickets: DataFrame) -> DataFrame:
         """Like `fact_of`, for a small part of all tickets: only the investors that it can match are prepared."""
         batch = materialize(raw_tickets)
-        if self._pinned:
-            return self.fact_of(batch)
         narrowed = Models(self.spark, self.sources.folder.path)
         narrowed.sources = self.sources
-        narrowed.managed_investors = materialize(possible_requesters(self.managed_investors, staging.tickets(batch)))
-        narrowed.investors = narrowed.managed_investors.select(*self.investors.columns)
+        tickets = staging.tickets(batch)
+        if self._pinned:
+            narrowed.directory = self.directory.asked_by(tickets).materialized()
+            matched = narrowed.directory.investor_ids()
+            narrowed.investor_context = lookup(self.investor_context, matched, "investor_id", "left_semi")
+        else:
+            narrowed.managed_investors = materialize(possible_requesters(self.managed_investors, tickets))
+            narrowed.investors = narrowed.managed_investors.select(*self.investors.columns)
         return narrowed.fact_of(batch)
 
     def analysis_of(self, fact_rows: DataFrame, day: date | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.clock import latest_first
 from deskmart.functions.text import without_title
-from deskmart.operators.joins import first_per_key, lookup
+from deskmart.operators.joins import first_per_key, lookup, stacked
 from deskmart.storage.scratch import materialize_all
 
 UNRESOLVED = "unresolved"
@@ -77,6 +77,20 @@ class Directory(NamedTuple):
         """The directory computed once, for a job that identifies several batches of tickets."""
         return Directory(*materialize_all(*self))
 
+    def asked_by(self, tickets: DataFrame) -> Directory:
+        """The entries that clean tickets look up."""
+        keys = requester_keys()
+        return Directory(
+            *(
+                lookup(entries, tickets.select(keys[method].alias("key_value")).distinct(), "key_value", "left_semi")
+                for entries, method in ((self.addresses, "email"), (self.names, "name"))
+            )
+        )
+
+    def investor_ids(self) -> DataFrame:
+        """The `investor_id` of every entry."""
+        return stacked(entries.select("investor.investor_id") for entries in self)
+
     def identify(self, tickets: DataFrame) -> DataFrame:
         """Add `investor_id`, `requester_type`, `resolution_method` and the attributes to clean tickets."""
         keys = requester_keys()

@@ -80,3 +80,9 @@ def test_a_huge_date_is_split_and_keeps_its_rows_through_an_upsert(harsh_spark,
 def test_the_change_feed_is_reduced_once_however_often_the_current_tickets_are_read(spark, worked_dir):
     files = Models(spark, worked_dir).current_raw_tickets.inputFiles()
     assert files and not any("ticket_updates" in file for file in files)
+
+
+def test_a_batch_takes_only_its_own_entries_from_the_directory(spark, worked_dir):
+    models = Models(spark, worked_dir)
+    asked = models.directory.asked_by(models.tickets.where("ticket_id = 1"))
+    assert [row.investor_id for row in asked.investor_ids().collect()] == ["ada", "ada"]
