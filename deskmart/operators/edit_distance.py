@@ -5,21 +5,34 @@ those two parts survives unchanged. Each string of the right side is filed under
 choice of two parts. Each string of the left side asks for the same remainders under every way in which two
 edits can stretch or shrink the two parts. A remainder holds five sevenths of the string, so sharing a
 first name is not enough to be compared, and the number of keys does not grow with a string's length.
+
+The keys themselves are not shuffled. Two edits leave the start, the middle or the end of a string intact, and equal
+remainders agree in that *anchor*. A string is sent once per anchor, and its keys are made where it arrives. Only the
+keys of anchors that are too common for one task are dealt one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable
 from itertools import combinations, product
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.joins import spread
+from deskmart.operators.joins import spread, stacked, task_count
+from deskmart.session import JOIN_IN_PLACE, defaulted
+from deskmart.storage.scratch import materialize, materialize_all
 
 _MAX_DISTANCE = 2
 _PARTS = 7
 _EDITED_PARTS = list(combinations(range(_PARTS), 2))
+_TEXTS_PER_TASK = 200_000
+_SLOTS_PER_TASK = 16
+
+_Cut = tuple[int, int, int, int]
+_Anchors = dict[tuple[int, int, int, int], list[_Cut]]
 
 
 def _growths(first: int, second: int) -> Iterable[tuple[int, int]]:
@@ -27,46 +40,90 @@ def _growths(first: int, second: int) -> Iterable[tuple[int, int]]:
     return product(range(-2, 3), [0]) if second == first + 1 else product(range(-1, 2), repeat=2)
 
 
-_AS_FILED = [(*parts, 0, 0) for parts in _EDITED_PARTS]
-_AS_EDITED = [(*parts, *growths) for parts in _EDITED_PARTS for growths in _growths(*parts)]
+def _by_anchor(cuts: Iterable[_Cut]) -> _Anchors:
+    """The cuts under their anchor: its first part, the part after it, its shift, and the growth of the whole text."""
+    anchors = defaultdict(list)
+    for cut in cuts:
+        first, second, first_growth, second_growth = cut
+        growth = first_growth + second_growth
+        intact = (4, _PARTS, growth) if second < 4 else (0, 2, 0) if first >= 2 else (2, 4, first_growth)
+        anchors[(*intact, growth)].append(cut)
+    return anchors
+
+
+_AS_FILED = _by_anchor((*parts, 0, 0) for parts in _EDITED_PARTS)
+_AS_EDITED = _by_anchor((*parts, *growths) for parts in _EDITED_PARTS for growths in _growths(*parts))
 
 
 def similar_strings(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
-    """All distinct pairs of a left and a right text within two edits, with their `distance`.
+    """All distinct pairs of a left and a right text within two edits, with their `distance`, computed at once.
 
     The left side makes eight times as many keys per text, so it should be the smaller one.
     """
-    asked = _remainders(left, left_text, _AS_EDITED)
-    filed = _remainders(right, right_text, _AS_FILED)
-    # Both sides are far larger than Spark estimates, so neither may be broadcast.
-    pairs = asked.join(filed.hint("merge"), "remainder").select(left_text, right_text)
+    left, right = materialize_all(
+        left.select(left_text).dropna().distinct(), right.select(right_text).dropna().distinct()
+    )
+    sent = left.count() * len(_AS_EDITED) + right.count() * len(_AS_FILED)
+    tasks = max(task_count(left), ceil(sent / _TEXTS_PER_TASK))
+    sides = [_anchored(rows, anchors, tasks) for rows, anchors in ((left, _AS_EDITED), (right, _AS_FILED))]
+    sizes = stacked(side.select("slot") for side in sides).groupBy("slot").count()
+    # A crowded slot holds more than one task's share, so there are fewer of them than tasks.
+    crowded = [row.slot for row in sizes.where(F.col("count") > _TEXTS_PER_TASK).collect()]
+    is_crowded = F.col("slot").isin(crowded)
+
+    pairs = _paired(*(side.where(~is_crowded).repartition(tasks, "slot") for side in sides))
+    if crowded:
+        pairs = pairs.union(_paired(*(side.where(is_crowded) for side in sides)))
     measured = pairs.withColumn("distance", F.levenshtein(left_text, right_text, _MAX_DISTANCE))
-    return measured.where(F.col("distance") >= 0).distinct()
+    with defaulted(left.sparkSession, JOIN_IN_PLACE):
+        return materialize(measured.where(F.col("distance") >= 0).distinct())
+
+
+def _paired(asked: DataFrame, filed: DataFrame) -> DataFrame:
+    # Both sides are far larger than Spark estimates, so neither may be broadcast.
+    key = ["slot", "remainder"]
+    return _remainders(asked, _AS_EDITED).join(_remainders(filed, _AS_FILED).hint("merge"), key).drop(*key)
 
 
-def _remainders(rows: DataFrame, text: str, cuts: Sequence[tuple[int, int, int, int]]) -> DataFrame:
-    """One key per distinct text and cut: two parts, and how much each has grown from the original's."""
-    listed = ", ".join(f"struct{cut}" for cut in cuts)
-    choices = spread(rows.select(text).dropna().distinct(), text).selectExpr(
+def _anchored(texts: DataFrame, anchors: _Anchors, tasks: int) -> DataFrame:
+    """Each text once per `anchor`, with the `slot` of what it holds there."""
+    (text,) = texts.columns
+    choices = spread(texts, text).selectExpr(text, f"posexplode({_listed(anchors)}) as (anchor, place)")
+    start, stop, shift, growth = (F.col(f"place.col{number}") for number in range(1, 5))
+    length = F.length(text) - growth
+    content = F.hash(length, start, _parts(text, length, start, stop, shift))
+    return choices.select(text, "anchor", F.pmod(content, F.lit(tasks * _SLOTS_PER_TASK)).alias("slot"))
+
+
+def _remainders(anchored: DataFrame, anchors: _Anchors) -> DataFrame:
+    """One key per text and cut of its anchor: two parts, and how much each has grown from the original's."""
+    text = anchored.columns[0]
+    cuts = ", ".join(map(_listed, anchors.values()))
+    choices = anchored.selectExpr(
         text,
+        "slot",
         f"length({text}) as length",
-        f"inline(array({listed})) as (first, second, first_growth, second_growth)",
+        f"inline(array({cuts})[anchor]) as (first, second, first_growth, second_growth)",
     )
 
     first, second = F.col("first"), F.col("second")
     growth = F.col("first_growth") + F.col("second_growth")
     original_length = F.col("length") - growth
-
-    def parts(start: Column, stop: Column, shift: Column) -> Column:
-        begin, end = ((original_length * part / _PARTS).cast("int") for part in (start, stop))
-        return F.col(text).substr(begin + shift + 1, end - begin)
-
     remainder = F.xxhash64(
         original_length,
         first,
         second,
-        parts(F.lit(0), first, F.lit(0)),
-        parts(first + 1, second, F.col("first_growth")),
-        parts(second + 1, F.lit(_PARTS), growth),
+        _parts(text, original_length, F.lit(0), first, F.lit(0)),
+        _parts(text, original_length, first + 1, second, F.col("first_growth")),
+        _parts(text, original_length, second + 1, F.lit(_PARTS), growth),
     )
-    return choices.select(text, remainder.alias("remainder"))
+    return choices.select(text, "slot", remainder.alias("remainder"))
+
+
+def _parts(text: str, original_length: Column, start: Column, stop: Column, shift: Column) -> Column:
+    begin, end = ((original_length * part / _PARTS).cast("int") for part in (start, stop))
+    return F.col(text).substr(begin + shift + 1, end - begin)
+
+
+def _listed(tuples: Iterable[tuple[int, ...]]) -> str:
+    return f"array({', '.join(f'struct{values}' for values in tuples)})"

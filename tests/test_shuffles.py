@@ -10,9 +10,12 @@ from pyspark.sql import DataFrameWriter
 
 from deskmart.jobs import all_jobs
 from deskmart.models.catalog import Models
+from deskmart.operators.edit_distance import similar_strings
+from deskmart.storage.scratch import materialize
 from deskmart.storage.shards import SHARD, DateShards
 from deskmart.storage.table import StoredTable
-from tests.comparison import as_dict
+from tests.comparison import as_dict, as_tuples
+from tests.made_up import frame
 
 
 def exchanges(plan) -> Iterator[dict[str, str]]:
@@ -86,3 +89,17 @@ def test_a_batch_takes_only_its_own_entries_from_the_directory(spark, worked_dir
     models = Models(spark, worked_dir)
     asked = models.directory.asked_by(models.tickets.where("ticket_id = 1"))
     assert [row.investor_id for row in asked.investor_ids().collect()] == ["ada", "ada"]
+
+
+def test_similar_strings_are_found_without_shuffling_their_keys(skew_spark, shuffles):
+    left, right = frame(skew_spark, "one", [("windmill",)]), frame(skew_spark, "other", [("windsills",), ("wind",)])
+    assert as_tuples(materialize(similar_strings(left, "one", right, "other"))) == [("windmill", "windsills", 2)]
+    assert shuffles and not any("remainder" in columns for columns in shuffles)
+
+
+def test_strings_with_a_very_common_start_are_dealt_by_key_and_all_found(skew_spark, shuffles, monkeypatch):
+    monkeypatch.setattr("deskmart.operators.edit_distance._TEXTS_PER_TASK", 500)
+    texts = skew_spark.range(400).selectExpr("concat(repeat('a', 20), md5(string(id))) as other")
+    found = similar_strings(texts.selectExpr("concat(other, 'xy') as one"), "one", texts, "other")
+    assert as_tuples(found) == sorted(((f"{text}xy", text, 2) for (text,) in as_tuples(texts)), key=repr)
+    assert any("remainder" in columns for columns in shuffles)
