@@ -27,7 +27,7 @@ def build_ticket_crosswalk(
     name another investor or none.
     """
     models = Models(spark, source_dir)
-    models.pin_requesters()
+    models.pin_requesters("ticket_id", "requester_email", "requester_name", "subject", "partner_label", "created_at")
     is_convincing = (F.col("confidence") >= min_confidence) & F.coalesce(F.col("margin") > 0, F.lit(True))
     named, aliased, scored, profiles, labels = run_together(
         spark,

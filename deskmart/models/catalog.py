@@ -46,9 +46,10 @@ class Models:
         """
         self._pinned = True
 
-    def pin_requesters(self) -> None:
-        """Match all tickets once, for a job that asks for `requesters` several times."""
-        self._requesters = materialize(self.requesters())
+    def pin_requesters(self, *ticket_columns: str) -> None:
+        """Match all tickets once, for a job that asks for `requesters` several times. Name columns to keep no more."""
+        rows = self.requesters()
+        self._requesters = materialize(rows.select(*ticket_columns, *IDENTITY_COLUMNS) if ticket_columns else rows)
 
     def _lookup_table(self, rows: DataFrame) -> DataFrame:
         return materialize(rows) if self._pinned else rows

@@ -103,3 +103,8 @@ def test_strings_with_a_very_common_start_are_dealt_by_key_and_all_found(skew_sp
     found = similar_strings(texts.selectExpr("concat(other, 'xy') as one"), "one", texts, "other")
     assert as_tuples(found) == sorted(((f"{text}xy", text, 2) for (text,) in as_tuples(texts)), key=repr)
     assert any("remainder" in columns for columns in shuffles)
+
+
+def test_the_crosswalk_shuffles_no_ticket_column_that_is_not_evidence(skew_spark, worked_dir, shuffles):
+    assert all_jobs()["build_ticket_crosswalk"](skew_spark, worked_dir).count() == 5
+    assert shuffles and not any({"tags", "status", "resolved_at"} & columns.keys() for columns in shuffles)
