@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.topics import ALL_TOPICS
 from deskmart.graph.co_investment import co_investments
 from deskmart.models.catalog import Models
-from deskmart.operators.graphs import both_ways
+from deskmart.operators.graphs import both_ways, relabelled
 from deskmart.operators.joins import first_per_key, lookup, with_totals
 from deskmart.operators.ordered import max_group_rows
 from deskmart.operators.similarity import alike, alike_votes
@@ -70,6 +70,8 @@ def support_pattern_communities(spark: SparkSession, source_dir: str, warehouse_
     members, pairs = run_together(
         spark, lambda: _members(models), lambda: materialize(co_investments(models.sources).select("src", "dst"))
     )
+    names = members.select("investor_id", "name")
+    members, pairs = members.drop("name"), relabelled(pairs, names, "name", "investor_id")
     links, crowd = materialize_all(_links(members, pairs), members.dropna(subset="circle"))
     network = Network(links, None if crowd.isEmpty() else Crowd(crowd))
 
@@ -77,14 +79,19 @@ def support_pattern_communities(spark: SparkSession, source_dir: str, warehouse_
     unanimous = _votes(network, members.select("investor_id", F.lit("").alias("label")))
     neighbours = materialize(unanimous.select("investor_id", (F.col("votes") - 1).alias("neighbours")))
     labels = _propagate(network, members.select("investor_id", F.col("investor_id").alias("label")))
-    communities = with_totals(labels.toDF("investor_id", "community_id"), ["community_id"], community_size=F.count("*"))
-    return neighbours.join(communities, "investor_id")
+    sized = with_totals(labels, ["label"], community_size=F.count("*"))
+    communities = lookup(sized, names.toDF("label", "community_id"), "label")
+    named = names.join(neighbours, "investor_id").join(communities, "investor_id")
+    return named.select(F.col("name").alias("investor_id"), "neighbours", "community_id", "community_size")
 
 
 def _members(models: Models) -> DataFrame:
-    """Repeat requesters with their entity, their `pattern` of tickets per topic, and their circle."""
+    """Repeat requesters with their entity, their `pattern` of tickets per topic, and their circle.
+
+    Each id is kept as `name`. `investor_id` is a number in the same order, so that votes shuffle eight bytes per id.
+    """
     pattern = F.array(*(F.count_if(F.col("primary_topic") == topic) for topic in ALL_TOPICS))
-    investors = materialize(
+    named = materialize(
         models.investor_tickets()
         .groupBy("investor_id")
         .agg(pattern.alias("pattern"), F.count("*").alias("tickets"))
@@ -92,6 +99,8 @@ def _members(models: Models) -> DataFrame:
         .join(models.investor_entities.select("investor_id", "entity_id"), "investor_id")
         .drop("tickets")
     )
+    in_order = named.withColumnRenamed("investor_id", "name").orderBy("name")
+    investors = materialize(in_order.select(F.monotonically_increasing_id().alias("investor_id"), "*"))
     # An entity is large if it has more pairs than one task should take.
     large = investors.groupBy("entity_id").count().where(F.pow("count", 2) > max_group_rows(investors))
     circles = (

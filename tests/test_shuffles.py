@@ -108,3 +108,9 @@ def test_strings_with_a_very_common_start_are_dealt_by_key_and_all_found(skew_sp
 def test_the_crosswalk_shuffles_no_ticket_column_that_is_not_evidence(skew_spark, worked_dir, shuffles):
     assert all_jobs()["build_ticket_crosswalk"](skew_spark, worked_dir).count() == 5
     assert shuffles and not any({"tags", "status", "resolved_at"} & columns.keys() for columns in shuffles)
+
+
+def test_labels_are_propagated_as_numbers(skew_spark, worked_dir, shuffles):
+    found = all_jobs()["support_pattern_communities"](skew_spark, worked_dir)
+    assert as_dict(found, "investor_id", "community_id") == {"ada": "ada", "bo": "ada"}
+    assert {columns["heard"] for columns in shuffles if "heard" in columns} == {"bigint"}
