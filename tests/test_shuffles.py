@@ -87,8 +87,8 @@ def test_the_change_feed_is_reduced_once_however_often_the_current_tickets_are_r
 
 def test_a_batch_takes_only_its_own_entries_from_the_directory(spark, worked_dir):
     models = Models(spark, worked_dir)
-    asked = models.directory.asked_by(models.tickets.where("ticket_id = 1"))
-    assert [row.investor_id for row in asked.investor_ids().collect()] == ["ada", "ada"]
+    asked = models.directory.asked_by(models.tickets.where("ticket_id in (1, 4)"))
+    assert sorted(row.investor_id for row in asked.investor_ids().collect()) == ["ada", "bo"]
 
 
 def test_similar_strings_are_found_without_shuffling_their_keys(skew_spark, shuffles):
