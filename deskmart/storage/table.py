@@ -269,7 +269,7 @@ class StoredTable:
         """
         load, name = self._start_load(), f"deskmart_load_{uuid4().hex}"
         writer = shards.rows.write.partitionBy(self.date_column).bucketBy(shards.tasks, SHARD)
-        with defaulted(self.spark, _WRITE_SETTINGS | JOIN_IN_PLACE | _PARTITIONS_FROM_FILES):
+        with defaulted(self.spark, _WRITE_SETTINGS | JOIN_IN_PLACE | _PARTITIONS_FROM_FILES | self._few_listings()):
             try:
                 writer.saveAsTable(name, format="parquet", path=Folder(self.spark, f"{self.path}/{load}").uri())
                 stored = self.spark.table(name)
@@ -291,9 +291,12 @@ class StoredTable:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        # By default Spark starts one listing task per folder, which costs more than the listing itself.
-        with defaulted(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+        with defaulted(self.spark, self._few_listings()):
             return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
+    def _few_listings(self) -> dict[str, str]:
+        # By default Spark starts one listing task per folder, which costs more than the listing itself.
+        return {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+
     def _publish(self, manifest: Manifest) -> None:
         self._manifests.create_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
