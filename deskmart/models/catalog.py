@@ -182,13 +182,13 @@ class Models:
     def sharded_fact_of(self, raw_tickets: DataFrame) -> DateShards:
         """The rows of `fact_of`, for a job that needs all their columns: each ticket is shuffled only once."""
         extra = [name for name in raw_tickets.columns if name not in TICKET_COLUMNS]
-        tickets = staging.tickets(raw_tickets).withColumn("created_date_key", day_of("created_at"))
+        self.pin_lookups()
         shards, lookups = run_together(
             self.spark,
-            lambda: DateShards.of(tickets, "created_date_key", ["ticket_id"]),
-            lambda: self._fact_lookups(tickets),
+            lambda: DateShards.of(raw_tickets, day_of("created_at"), ["ticket_id"]),
+            lambda: self._fact_lookups(staging.tickets(raw_tickets)),
         )
-        return fact.sharded_fact(shards, *lookups, extra)
+        return fact.sharded_fact(shards.prepare(staging.tickets), *lookups, extra)
 
     def _fact_lookups(self, tickets: DataFrame) -> list:
         return run_together(

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.clock import day_of
-from deskmart.models.identity import Directory
+from deskmart.functions.records import digests, packed, unpacked
+from deskmart.models.identity import Directory, match_columns, requester_keys
 from deskmart.models.labels import with_label_partner
 from deskmart.operators.joins import lookup
-from deskmart.storage.shards import SHARD, DateShards
+from deskmart.operators.key_filter import KeyFilter
+from deskmart.storage.scratch import materialize
+from deskmart.storage.shards import SHARD, DateShards, shards_by
 
 FACT_COLUMNS = (
     "ticket_id",
@@ -43,6 +46,9 @@ FACT_COLUMNS = (
     "resolution_hours",
 )
 
+_REQUESTER = ("_requester_0", "_requester_1")
+_INVESTOR = ("_investor_0", "_investor_1")
+
 
 def investor_context(profiles: DataFrame) -> DataFrame:
     """What the fact shows of each investor, from clean investors with their entity and partner."""
@@ -76,15 +82,63 @@ def ticket_fact(
 def sharded_fact(
     tickets: DateShards, directory: Directory, context: DataFrame, labels: DataFrame, keep: Sequence[str] = ()
 ) -> DateShards:
-    """The rows of `ticket_fact`, ready to be stored. Each distinct requester and label is matched once."""
-    requester = ["requester_email", "requester_name"]
+    """The rows of `ticket_fact`, ready to be stored. The `context` is read more than once, so it should be stored.
+
+    Each distinct address is matched once. Names are asked only for tickets whose address may be unknown, and labels
+    only for those that may be left without a partner.
+    """
+    unmatched = F.col("key_type").isNull()
+    half = _REQUESTER[0]
+    address, name = (_requester_digests(method)[half] for method in ("email", "name"))
+    by_address = _matches(tickets.source, "email", directory.addresses)
+    strangers = KeyFilter.of(by_address.where(unmatched).select(half)).passes(address)
+    by_name = _matches(tickets.source.where(strangers), "name", directory.names.withColumn("key_type", F.lit("name")))
+    matched = by_address.unionByName(by_name).where(~unmatched)
+
+    profiles = context.withColumns(digests("_investor", "investor_id"))
+    partnerless = KeyFilter.of(profiles.where("investor_id is null or partner_id is null").select(*_INVESTOR))
+    unplaced = matched.where(partnerless.passes(*_INVESTOR)).unionByName(by_name.where(unmatched))
+    by_label = KeyFilter.of(materialize(unplaced.select(half)))
+    needs_label = by_label.passes(address) | by_label.passes(name)
+
+    records = profiles.dropna(subset="investor_id").select(*_INVESTOR, packed(context.columns).alias("_record"))
+    answers = lookup(matched, records, _INVESTOR).drop(*_INVESTOR).withColumn(SHARD, F.explode(SHARD))
     return (
-        tickets.extend(requester, lambda rows: lookup(directory.identify(rows), context, "investor_id"))
-        .extend(["partner_label"], lambda rows: with_label_partner(rows, labels))
+        _with_first_answer(tickets, answers)
+        .extend(["partner_label"], lambda rows: with_label_partner(rows, labels), needs_label)
+        .map(lambda rows: unpacked(rows, "_record", context.dtypes).withColumns(match_columns(F.col("key_type"))))
         .map(lambda rows: _fact_rows(rows, [*keep, SHARD]))
     )
 
 
+def _requester_digests(method: str) -> dict[str, Column]:
+    return digests("_requester", F.lit(method), requester_keys()[method])
+
+
+def _matches(tickets: DataFrame, method: str, entries: DataFrame) -> DataFrame:
+    """Each distinct key of the tickets with its shards and, if the entries have it, its `key_type` and investor.
+
+    Both sides hold a key once, so none is hot and the join can stay where the keys were grouped.
+    """
+    asked = shards_by(tickets, requester_keys()[method].alias("key_value"))
+    found = asked.join(entries.withColumns(digests("_investor", "investor.investor_id")), "key_value", "left")
+    keyed = found.withColumns(digests("_requester", F.lit(method), "key_value"))
+    return materialize(keyed.select(SHARD, *_REQUESTER, "key_type", *_INVESTOR))
+
+
+def _with_first_answer(tickets: DateShards, answers: DataFrame) -> DateShards:
+    """Add the answer to each ticket's address or, without one, to its name. Both joins read the same shuffle."""
+    aside = {"key_type": "_address_type", "_record": "_address_record"}
+    name = {key: F.when(F.col("key_type").isNull(), value) for key, value in _requester_digests("name").items()}
+    return (
+        tickets.map(lambda rows: rows.withColumns(_requester_digests("email")))
+        .join(answers, _REQUESTER)
+        .map(lambda rows: rows.withColumns(name).withColumnsRenamed(aside))
+        .join(answers, _REQUESTER)
+        .map(lambda rows: rows.withColumns({second: F.coalesce(first, second) for second, first in aside.items()}))
+    )
+
+
 def _fact_rows(matched: DataFrame, keep: Sequence[str]) -> DataFrame:
     by_entity = F.col("partner_id").isNotNull()
     return matched.withColumns(

@@ -35,6 +35,14 @@ def requester_keys() -> dict[str, Column]:
     return {"email": email, "rm_email": email, "name": F.lower(without_title("requester_name"))}
 
 
+def match_columns(method: Column) -> dict[str, Column]:
+    """How a ticket shows the method that matched it, which is null if none did."""
+    return {
+        "requester_type": F.when(method.isNull(), UNRESOLVED).otherwise("investor"),
+        "resolution_method": F.coalesce(method, F.lit(UNRESOLVED)),
+    }
+
+
 def key_rows(rows: DataFrame, keys: dict[str, Column], *columns: Column | str) -> DataFrame:
     """One row per non-null key of each row: `key_type`, `key_value` and the given columns."""
     entries = (F.struct(F.lit(kind).alias("key_type"), key.alias("key_value")) for kind, key in keys.items())
@@ -101,6 +109,5 @@ class Directory(NamedTuple):
         return matched.withColumn("investor", F.coalesce("investor", "namesake")).select(
             *tickets.columns,
             "investor.*",
-            F.when(method.isNull(), UNRESOLVED).otherwise("investor").alias("requester_type"),
-            F.coalesce(method, F.lit(UNRESOLVED)).alias("resolution_method"),
+            *(value.alias(name) for name, value in match_columns(method).items()),
         )

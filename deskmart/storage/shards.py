@@ -13,7 +13,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.functions import ColumnOrName
 from deskmart.functions.numbers import or_zero
+from deskmart.functions.records import digests
 from deskmart.operators.joins import task_count
 from deskmart.operators.ordered import max_group_rows
 
@@ -23,6 +25,11 @@ SHARD = "_shard"
 _MOST_TASKS = 100_000
 
 
+def shards_by(rows: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """Each distinct value, with the list of the shards that hold it as `SHARD`."""
+    return rows.groupBy(*by).agg(F.collect_set(SHARD).alias(SHARD))
+
+
 @dataclass(frozen=True)
 class DateShards:
     """Rows dealt over `tasks` by `SHARD`: an ordinary date is one shard, and a huge one is split by the rows' key."""
@@ -35,7 +42,7 @@ class DateShards:
     tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, date_column: str, key: Sequence[str]) -> DateShards:
+    def of(cls, rows: DataFrame, date_column: ColumnOrName, key: Sequence[str]) -> DateShards:
         """Deal the rows. They are counted at once, so they should be stored or cheap to compute."""
         day, most = or_zero(F.unix_date(date_column)).cast("bigint"), max_group_rows(rows)
         sizes = rows.groupBy(day).count().collect()
@@ -50,6 +57,10 @@ class DateShards:
         """Apply a filter, or a projection that keeps `SHARD`."""
         return replace(self, rows=change(self.rows))
 
+    def prepare(self, change: Callable[[DataFrame], DataFrame]) -> DateShards:
+        """Apply a projection to the rows and their source. What it derives is not shuffled."""
+        return replace(self, rows=change(self.rows), source=change(self.source))
+
     def join(self, table: DataFrame, on: Sequence[str]) -> DateShards:
         """Join a table that names the `SHARD` of its rows and has at most one row for each row here."""
         sent = table.repartition(self.tasks, SHARD).hint("shuffle_hash")
@@ -60,15 +71,21 @@ class DateShards:
         marked = self.join(table.select(SHARD, *on, F.lit(True).alias("_matched")), on)
         return marked.map(lambda rows: rows.where(F.col("_matched").isNull()).drop("_matched"))
 
-    def extend(self, by: Sequence[str], derive: Callable[[DataFrame], DataFrame]) -> DateShards:
-        """Add the columns that `derive` adds to the source columns `by`, deriving them once per distinct value."""
-        parts = [*by, *(F.col(name).isNull() for name in by)]
-        # The answers travel under a digest of 128 bits instead of the values themselves.
-        digests = {f"_digest_{seed}": F.xxhash64(F.lit(seed), *parts) for seed in range(2)}
-        asked = self.source.groupBy(*by).agg(F.collect_set(SHARD).alias(SHARD))
-        answers = derive(asked).withColumns(digests).drop(*by).withColumn(SHARD, F.explode(SHARD))
-        joined = self.map(lambda rows: rows.withColumns(digests)).join(answers, list(digests))
-        return joined.map(lambda rows: rows.drop(*digests))
+    def extend(
+        self, by: Sequence[str], derive: Callable[[DataFrame], DataFrame], needed: Column | None = None
+    ) -> DateShards:
+        """Add the columns that `derive` adds to the source columns `by`, deriving them once per distinct value.
+
+        Rows that fail the condition `needed` may get nulls instead.
+        """
+        asked = shards_by(self.source if needed is None else self.source.where(needed), *by)
+        return self.answer(derive(asked).withColumn(SHARD, F.explode(SHARD)), by)
+
+    def answer(self, table: DataFrame, on: Sequence[str]) -> DateShards:
+        """Like `join`, but the table travels under a digest of the columns `on`, and nulls in them match."""
+        key = digests("_digest", *on)
+        joined = self.map(lambda rows: rows.withColumns(key)).join(table.withColumns(key).drop(*on), list(key))
+        return joined.map(lambda rows: rows.drop(*key))
 
     def without(self, unwanted: DataFrame) -> DateShards:
         """Drop the rows that have the date and key of an unwanted one."""
