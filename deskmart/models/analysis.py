@@ -11,6 +11,7 @@ from deskmart.functions.clock import is_weekend, month_name, weekday_name
 from deskmart.models.closes import CLOSE_COLUMNS, with_nearest_close
 from deskmart.models.geography import GEOGRAPHY_COLUMNS, with_geography, with_local_hour, with_place
 from deskmart.operators.joins import SIEVE, lookup
+from deskmart.operators.key_filter import among
 from deskmart.operators.ordered import OrderedGroups, group_size, position
 from deskmart.storage.scratch import materialize
 from deskmart.storage.shards import SHARD, DateShards
@@ -91,7 +92,7 @@ def day_with_history(fact: DataFrame, day: date) -> DataFrame:
     created = F.col("created_date_key")
     todays = of_investors(fact).where(created == day)
     counts = (
-        lookup(fact, materialize(todays.select("investor_id").distinct()), "investor_id", "left_semi")
+        among(fact, materialize(todays.select("investor_id").distinct()))
         .groupBy("investor_id")
         .agg(F.count("*").alias("all_tickets"), F.count_if(created < day).alias("earlier_tickets"))
     )

@@ -17,6 +17,7 @@ from deskmart.models.identity import IDENTITY_COLUMNS, Directory, possible_reque
 from deskmart.models.labels import label_partners
 from deskmart.models.versions import current_tickets, latest_versions
 from deskmart.operators.joins import lookup
+from deskmart.operators.key_filter import among
 from deskmart.session import run_together
 from deskmart.sources.schemas import TICKET_COLUMNS
 from deskmart.sources.tables import Sources
@@ -206,8 +207,7 @@ class Models:
         tickets = staging.tickets(batch)
         if self._pinned:
             narrowed.directory = self.directory.asked_by(tickets).materialized()
-            matched = narrowed.directory.investor_ids()
-            narrowed.investor_context = lookup(self.investor_context, matched, "investor_id", "left_semi")
+            narrowed.investor_context = materialize(among(self.investor_context, narrowed.directory.investor_ids()))
         else:
             narrowed.managed_investors = materialize(possible_requesters(self.managed_investors, tickets))
             narrowed.investors = narrowed.managed_investors.select(*self.investors.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.clock import latest_first
 from deskmart.functions.text import without_title
 from deskmart.operators.joins import first_per_key, lookup, stacked
+from deskmart.operators.key_filter import among
 from deskmart.storage.scratch import materialize_all
 
 UNRESOLVED = "unresolved"
@@ -90,7 +91,7 @@ class Directory(NamedTuple):
         keys = requester_keys()
         return Directory(
             *(
-                lookup(entries, tickets.select(keys[method].alias("key_value")).distinct(), "key_value", "left_semi")
+                among(entries, tickets.select(keys[method].alias("key_value")))
                 for entries, method in ((self.addresses, "email"), (self.names, "name"))
             )
         )

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import DataFrame
+
 from deskmart.functions.records import packed, unpacked
 from deskmart.jobs import all_jobs
 from deskmart.models.catalog import Models
+from deskmart.operators.key_filter import among
 from deskmart.storage.shards import SHARD
 from tests import test_shuffles
 from tests.comparison import as_tuples
@@ -52,3 +56,38 @@ def test_the_sharded_fact_equals_the_plain_one_with_null_and_repeated_keys(spark
     )
     stored = as_tuples(all_jobs()["build_ticket_fact"](spark, folder))
     assert len(stored) == 98 and stored == as_tuples(Models(spark, folder).fact())
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count the records that their shuffles took."""
+
+    def below(plan) -> int:
+        name, children = plan.nodeName(), plan.children()
+        if name == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_batch_leaves_most_of_the_directory_unshuffled(skew_spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        tickets=[{"ticket_id": n, "requester_email": f"{n}"} for n in range(20)],
+        investors=[{"investor_id": f"{n}", "email": f"{n}"} for n in range(3000)],
+    )
+    models = Models(skew_spark, folder)
+    models.pin_lookups()
+    asked = models.directory.asked_by(models.tickets).addresses
+    assert 20 <= shuffled_rows(asked) < 300 and asked.count() == 20
+
+
+@pytest.mark.parametrize("key_count", [0, 500])
+def test_among_is_exact_with_no_keys_and_with_too_many_for_its_filter(spark, monkeypatch, key_count):
+    monkeypatch.setattr("deskmart.operators.key_filter._MOST_WORDS", 4)
+    keys = spark.range(key_count).selectExpr("int(id * 3) as id")
+    assert sorted(row.id for row in among(spark.range(2000), keys).collect()) == list(range(0, key_count * 3, 3))
