@@ -98,12 +98,12 @@ _ANALYSIS_CHECKS = (
 def run_column_checks(models: Models, marts: Callable[[], tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Store and return the results of all declared checks. Each model goes by the name of its query.
 
-    The intermediate models are checked while `marts` is still making the fact and the analyst table.
+    The intermediate models are checked while `marts` is still making the fact and the analyst table. Requesters are
+    matched afterwards, from the sources, so that the directory which a build has stored serves them too.
     """
 
     def check_intermediate_models() -> DataFrame:
         results = [
-            check_model("resolve_requesters", models.resolved_requesters, "ticket_id", _REQUESTER_CHECKS),
             check_model("enrich_investors", models.enriched_investors, "investor_id"),
             check_model("enrich_fund_closes", models.enriched_closes, "close_id"),
             check_model("resolve_countries", models.resolved_countries, "source_country_name", _COUNTRY_CHECKS),
@@ -112,6 +112,7 @@ def run_column_checks(models: Models, marts: Callable[[], tuple[DataFrame, DataF
 
     intermediate, (fact, analysis) = run_together(models.spark, check_intermediate_models, marts)
     results = [
+        check_model("resolve_requesters", models.directory.identify(models.tickets), "ticket_id", _REQUESTER_CHECKS),
         intermediate,
         check_model("build_ticket_fact", fact, "ticket_id", _FACT_CHECKS),
         check_model("build_ticket_analysis", analysis, "ticket_id", _ANALYSIS_CHECKS),

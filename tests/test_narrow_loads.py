@@ -11,7 +11,7 @@ from deskmart.models.catalog import Models
 from deskmart.operators.key_filter import among
 from deskmart.storage.shards import SHARD
 from tests import test_shuffles
-from tests.comparison import as_tuples
+from tests.comparison import as_dict, as_tuples
 from tests.made_up import write_sources
 
 shuffles = test_shuffles.shuffles
@@ -91,3 +91,9 @@ def test_among_is_exact_with_no_keys_and_with_too_many_for_its_filter(spark, mon
     monkeypatch.setattr("deskmart.operators.key_filter._MOST_WORDS", 4)
     keys = spark.range(key_count).selectExpr("int(id * 3) as id")
     assert sorted(row.id for row in among(spark.range(2000), keys).collect()) == list(range(0, key_count * 3, 3))
+
+
+def test_a_build_and_its_checks_pick_the_winner_of_each_address_and_name_once(skew_spark, worked_dir, shuffles):
+    summary = all_jobs()["build_warehouse"](skew_spark, worked_dir)
+    assert as_dict(summary, "model", "row_count")["resolve_requesters"] == 5
+    assert sum({"key_value", "created_at"} <= columns.keys() for columns in shuffles) == 2
