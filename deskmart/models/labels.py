@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmart.operators.joins import lookup, stacked
 from deskmart.operators.substrings import occurrences
-from deskmart.storage.scratch import materialize
+from deskmart.storage.scratch import materialize_all
 
 # A shorter label is too vague to be matched by its first word alone.
 MIN_LENGTH_FOR_FIRST_WORD = 3
@@ -19,13 +19,15 @@ def label_partners(tickets: DataFrame, partners: DataFrame) -> DataFrame:
     A partner matches if its name is in the label, the label is in its name, or its name starts with the
     label's first word. The shortest name wins, being the closest fit.
     """
-    labels = materialize(tickets.select(F.lower("partner_label").alias("label")).dropna().distinct())
     rank = F.struct(F.length("partner_name").alias("length"), "partner_name", "partner_id")
-    names = _best(partners.select(F.lower("partner_name").alias("name"), rank.alias("partner")).dropna(), "name")
+    labels, names = materialize_all(
+        tickets.select(F.lower("partner_label").alias("label")).dropna().distinct(),
+        _best(partners.select(F.lower("partner_name").alias("name"), rank.alias("partner")).dropna(), "name"),
+    )
 
     matches = (
-        occurrences(labels, "label", names, "name"),
-        occurrences(names, "name", labels, "label"),
+        occurrences(labels, "label", names, "name", sift=True),
+        occurrences(names, "name", labels, "label", sift=True),
         _by_first_word(labels, names),
     )
     return _best(stacked(match.select("label", "partner") for match in matches), "label").select(

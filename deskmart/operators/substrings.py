@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.operators.joins import SIEVE, lookup, spread
+from deskmart.operators.key_filter import KeyFilter
 
 # A possibly empty run of letters and digits, with the one other character that ends it.
 _WORD = r"[\p{L}\p{Nd}]*+[^\p{L}\p{Nd}]"
 
 
-def occurrences(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
+def occurrences(texts: DataFrame, text: str, patterns: DataFrame, pattern: str, *, sift: bool = False) -> DataFrame:
     """One row per literal occurrence of a pattern in a text, with both rows' columns and its `position`.
 
     Each text is cut into all its substrings of the lengths that patterns have, and these are looked up.
-    The work per text depends on its own length and not on the number of patterns.
+    The work per text depends on its own length and not on the number of patterns. With `sift`, for stored patterns
+    that may be too many to broadcast, most substrings that are no pattern are dropped before the lookup.
     """
     widths = patterns.agg(F.collect_set(F.length(pattern))).scalar()
     last_position = F.length(text) - F.col("_width") + 1
@@ -29,6 +31,8 @@ def occurrences(texts: DataFrame, text: str, patterns: DataFrame, pattern: str)
         .withColumn("position", F.explode(F.sequence(F.lit(1), last_position)))
         .withColumn(pattern, F.col(text).substr(F.col("position"), F.col("_width")))
     )
+    if sift:
+        pieces = pieces.where(KeyFilter.of(patterns.select(pattern)).passes(pattern))
     return lookup(pieces.drop("_width"), patterns, pattern, SIEVE)
 
 

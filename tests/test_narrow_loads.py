@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from deskmart.functions.records import packed, unpacked
 from deskmart.jobs import all_jobs
 from deskmart.models.catalog import Models
+from deskmart.models.labels import label_partners
 from deskmart.operators.key_filter import among
 from deskmart.storage.shards import SHARD
 from tests import test_shuffles
@@ -97,3 +98,10 @@ def test_a_build_and_its_checks_pick_the_winner_of_each_address_and_name_once(sk
     summary = all_jobs()["build_warehouse"](skew_spark, worked_dir)
     assert as_dict(summary, "model", "row_count")["resolve_requesters"] == 5
     assert sum({"key_value", "created_at"} <= columns.keys() for columns in shuffles) == 2
+
+
+def test_few_substrings_of_labels_and_names_are_shuffled(skew_spark):
+    partners = skew_spark.range(100).selectExpr("id as partner_id", "left(md5(string(id)), 12 + id % 20) partner_name")
+    matches = label_partners(partners.selectExpr("concat('the ', partner_name, ' desk') as partner_label"), partners)
+    assert 100 <= shuffled_rows(matches) < 10_000
+    assert sorted(row.label_partner_id for row in matches.collect()) == list(range(100))
