@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.clock import is_weekend, month_name, weekday_name
+from deskmart.functions.records import digests
 from deskmart.models.closes import CLOSE_COLUMNS, with_nearest_close
 from deskmart.models.geography import GEOGRAPHY_COLUMNS, with_geography, with_local_hour, with_place
 from deskmart.operators.joins import SIEVE, lookup
@@ -74,11 +76,11 @@ def of_investors(tickets: DataFrame) -> DataFrame:
     return tickets.where(F.col("investor_id").isNotNull())
 
 
-def with_history(tickets: DataFrame) -> DataFrame:
-    """Count each investor's tickets and rank them by creation time, undated ones last."""
+def with_history(tickets: DataFrame, investor: Sequence[str] = ("investor_id",)) -> DataFrame:
+    """Count each `investor`'s tickets and rank them by creation time, undated ones last."""
     order = [F.col("created_at").isNull(), "created_at", "ticket_id"]
     return (
-        OrderedGroups.of(of_investors(tickets), ["investor_id"], order)
+        OrderedGroups.of(of_investors(tickets), investor, order)
         .with_columns(investor_lifetime_ticket_count=group_size(), ticket_rank_for_investor=position())
         .rows()
     )
@@ -110,11 +112,17 @@ def ticket_analysis(ranked_fact: DataFrame, places: DataFrame, close_spans: Data
 
 def sharded_analysis(fact: DateShards, places: DataFrame, close_spans: DataFrame) -> DateShards:
     """The analyst rows of a whole stored fact, ready to be stored. Only the columns that rank and join are moved."""
-    ranked = with_history(fact.source.select("ticket_id", "investor_id", "created_at", SHARD))
+    investor, partner = digests("_investor", "investor_id"), digests("_partner", "partner_id")
+    ranked = with_history(
+        fact.source.select("ticket_id", "investor_id", "created_at", SHARD).withColumns(investor), list(investor)
+    )
+    days = fact.source.dropna(subset=["investor_id", "partner_id"]).withColumns(partner)
+    asked = days.select(SHARD, "created_date_key", *partner).distinct()
+    closes = with_nearest_close(asked, close_spans.withColumns(partner), SIEVE, list(partner))
     return (
-        fact.map(of_investors)
-        .join(ranked.drop("investor_id", "created_at"), ["ticket_id"])
-        .extend(["partner_id", "created_date_key"], lambda days: with_nearest_close(days, close_spans, SIEVE))
+        fact.map(lambda rows: of_investors(rows).withColumns(partner))
+        .join(ranked.drop("investor_id", "created_at", *investor), ["ticket_id"])
+        .join(closes, ["created_date_key", *partner])
         .extend(["country"], lambda spellings: with_place(spellings, places))
         .map(lambda rows: _analysis_rows(with_local_hour(rows), SHARD))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,10 @@ def run_up_days() -> Column:
     return F.explode(F.transform(F.sequence(F.lit(1), F.lit(RUN_UP_DAYS)), lambda days: close_day - days))
 
 
-def with_nearest_close(tickets: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
-    """Add `close_id` and the close columns to rows with a `partner_id` and a `created_date_key`.
+def with_nearest_close(
+    tickets: DataFrame, spans: DataFrame, how: str = "left", partner: Sequence[str] = ("partner_id",)
+) -> DataFrame:
+    """Add `close_id` and the close columns to rows with a `created_date_key` and the `partner` columns of the spans.
 
     The result of `nearest_spans` gives each close the days to which it is the nearest. These spans don't
     overlap, so a ticket joins at most one row and needs no ranking, however many closes its partner has.
@@ -46,7 +50,7 @@ def with_nearest_close(tickets: DataFrame, spans: DataFrame, how: str = "left")
     linked = lookup(
         tickets,
         buckets,
-        {"partner_id": "partner_id", "bucket": _bucket("created_date_key")},
+        {name: name for name in partner} | {"bucket": _bucket("created_date_key")},
         how,
         where=day.between(F.col("first_day"), F.col("last_day")),
     )

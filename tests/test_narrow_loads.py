@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -105,3 +107,17 @@ def test_few_substrings_of_labels_and_names_are_shuffled(skew_spark):
     matches = label_partners(partners.selectExpr("concat('the ', partner_name, ' desk') as partner_label"), partners)
     assert 100 <= shuffled_rows(matches) < 10_000
     assert sorted(row.label_partner_id for row in matches.collect()) == list(range(100))
+
+
+def test_tickets_are_ranked_and_linked_to_closes_without_shuffling_their_ids(skew_spark, tmp_path, shuffles):
+    times = {1: None, 2: datetime(1970, 1, 1, 12)}
+    folder = write_sources(
+        tmp_path,
+        tickets=[{"ticket_id": n, "requester_email": "ada", "created_at": at} for n, at in times.items()],
+        investors=[{"investor_id": "a", "email": "ada", "entity_id": "e"}],
+        entities=[{"entity_id": "e", "partner_id": "p"}],
+        fund_closes=[{"close_id": "c", "partner_id": "p", "scheduled_close_date": date(1970, 1, 3)}],
+    )
+    rows = all_jobs()["build_ticket_analysis"](skew_spark, folder)
+    assert as_dict(rows, "ticket_id", "ticket_rank_for_investor", "days_to_close") == {1: (2, None), 2: (1, 2)}
+    assert not any({"investor_id", "partner_id"} & columns.keys() for columns in shuffles if SHARD in columns)
