@@ -202,6 +202,14 @@ class Models:
     def fact_of_batch(self, raw_tickets: DataFrame) -> DataFrame:
         """Like `fact_of`, for a small part of all tickets: only the investors that it can match are prepared."""
         batch = materialize(raw_tickets)
+        return self._narrowed_to(batch).fact_of(batch)
+
+    def sharded_fact_of_batch(self, raw_tickets: DataFrame) -> DateShards:
+        """Like `fact_of_batch`, for the tickets of many days: each is shuffled only once."""
+        batch = materialize(raw_tickets)
+        return self._narrowed_to(batch).sharded_fact_of(batch)
+
+    def _narrowed_to(self, batch: DataFrame) -> Models:
         narrowed = Models(self.spark, self.sources.folder.path)
         narrowed.sources = self.sources
         tickets = staging.tickets(batch)
@@ -211,7 +219,7 @@ class Models:
         else:
             narrowed.managed_investors = materialize(possible_requesters(self.managed_investors, tickets))
             narrowed.investors = narrowed.managed_investors.select(*self.investors.columns)
-        return narrowed.fact_of(batch)
+        return narrowed
 
     def analysis_of(self, fact_rows: DataFrame, day: date | None = None) -> DataFrame:
         """Analyst rows for a whole fact, or for those of its tickets that were created on one day."""

@@ -38,5 +38,5 @@ def merge_ticket_fact(spark: SparkSession, source_dir: str, warehouse_dir: str |
     models = Models(spark, source_dir, warehouse_dir)
     ensure_fact(models)
     changed = latest_versions(models.sources["ticket_updates"]).select(*TICKET_COLUMNS)
-    models.warehouse.fact.upsert(models.fact_of_batch(changed), ["ticket_id"])
+    models.warehouse.fact.upsert(models.sharded_fact_of_batch(changed), ["ticket_id"])
     return models.warehouse.fact.read()

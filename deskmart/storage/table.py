@@ -190,7 +190,7 @@ class StoredTable:
 
     def upsert(
         self,
-        batch: DataFrame,
+        batch: DataFrame | DateShards,
         key: Sequence[str],
         *,
         choose: Callable[[DataFrame], DataFrame] | None = None,
@@ -202,10 +202,12 @@ class StoredTable:
         key saves searching for them. With `choose` the batch does not simply win: that function gets the old
         and new rows of these keys and returns those to store. Batch rows that fail `keep` only delete.
         """
-        if not self.exists():
-            self.append(batch if keep is None else batch.where(keep))
-            return
-        batch = materialize(batch)
+        batch, settings = (batch.rows.drop(SHARD), JOIN_IN_PLACE) if isinstance(batch, DateShards) else (batch, {})
+        with defaulted(self.spark, settings):
+            if not self.exists():
+                self.append(batch if keep is None else batch.where(keep))
+                return
+            batch = materialize(batch)
         inserted = batch if keep is None else batch.where(keep)
         outdated = batch if self.date_column in key else self.read_matching(batch, key)
         dates = self.dates_in(outdated.unionByName(inserted))

@@ -121,3 +121,22 @@ def test_tickets_are_ranked_and_linked_to_closes_without_shuffling_their_ids(ske
     rows = all_jobs()["build_ticket_analysis"](skew_spark, folder)
     assert as_dict(rows, "ticket_id", "ticket_rank_for_investor", "days_to_close") == {1: (2, None), 2: (1, 2)}
     assert not any({"investor_id", "partner_id"} & columns.keys() for columns in shuffles if SHARD in columns)
+
+
+@pytest.fixture
+def changed_dir(tmp_path) -> str:
+    """Two tickets of strangers, of which the feed gives the second an investor's address."""
+    at = datetime(2025, 6, 15)
+    times = {"created_at": at, "updated_at": at, "received_at": at}
+    return write_sources(
+        tmp_path,
+        tickets=[{"ticket_id": n, "created_at": at} for n in (1, 2)],
+        ticket_updates=[{"ticket_id": 2, "requester_email": "ada", **times}],
+        investors=[{"investor_id": "a", "email": "ada"}],
+    )
+
+
+def test_a_merge_shuffles_text_only_to_seed_reduce_deal_and_store(skew_spark, changed_dir, shuffles):
+    fact = all_jobs()["merge_ticket_fact"](skew_spark, changed_dir)
+    assert as_dict(fact, "ticket_id", "investor_id") == {1: None, 2: "a"}
+    assert sum("subject" in columns for columns in shuffles) == 4
