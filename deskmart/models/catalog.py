@@ -62,13 +62,18 @@ class Models:
         """Clean tickets of the help-desk snapshot."""
         return staging.tickets(self.sources["tickets"])
 
+    @cached_property
+    def changed_raw_tickets(self) -> DataFrame | None:
+        """The latest version of each ticket in the change feed, if the sources include one."""
+        if "ticket_updates" not in self.sources:
+            return None
+        return materialize(latest_versions(self.sources["ticket_updates"]))
+
     @cached_property
     def current_raw_tickets(self) -> DataFrame:
         """Raw tickets of the snapshot, with the change feed applied if the sources include one."""
-        snapshot = self.sources["tickets"]
-        if "ticket_updates" not in self.sources:
-            return snapshot
-        return current_tickets(snapshot, materialize(latest_versions(self.sources["ticket_updates"])))
+        snapshot, changed = self.sources["tickets"], self.changed_raw_tickets
+        return snapshot if changed is None else current_tickets(snapshot, changed)
 
     @cached_property
     def status_changes(self) -> DataFrame:

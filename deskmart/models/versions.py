@@ -21,6 +21,15 @@ def current_tickets(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
     return snapshot.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(changed)
 
 
+def overlaid(snapshot: DataFrame, changed: DataFrame) -> DataFrame:
+    """Like `current_tickets`, for a few columns derived from each side.
+
+    Spark would move an anti-join ahead of the deriving, and shuffle every column that it rests on.
+    """
+    marked = snapshot.join(changed.select("ticket_id", F.lit(True).alias("_changed")), "ticket_id", "left")
+    return marked.where(F.col("_changed").isNull()).drop("_changed").unionByName(changed)
+
+
 def daily_batches(snapshot: DataFrame, updates: DataFrame, run_dates: DataFrame) -> DataFrame:
     """What a daily load would have picked up on each `run_date`, for all of them in one pass.
 

@@ -17,6 +17,7 @@ from deskmart.functions.numbers import digest
 from deskmart.models import staging
 from deskmart.models.analysis import ANALYSIS_COLUMNS
 from deskmart.models.catalog import Models
+from deskmart.models.versions import overlaid
 from deskmart.plans.marts import load_fact, load_marts, refresh_marts, store_fact
 from deskmart.sources.schemas import TICKET_COLUMNS
 
@@ -140,7 +141,9 @@ def stale_fact_dates(spark: SparkSession, source_dir: str, warehouse_dir: str |
             "ticket_id", digest(TICKET_COLUMNS).alias(side), day_of("created_at").alias(f"{side}_date")
         )
 
-    source = state_as("source", staging.tickets(models.current_raw_tickets))
+    source = state_as("source", models.tickets)
+    if models.changed_raw_tickets is not None:
+        source = overlaid(source, state_as("source", staging.tickets(models.changed_raw_tickets)))
     is_stale = F.col("stored") != F.col("source")
     return (
         source.join(state_as("stored", fact), "ticket_id", "left")

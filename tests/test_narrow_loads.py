@@ -140,3 +140,9 @@ def test_a_merge_shuffles_text_only_to_seed_reduce_deal_and_store(skew_spark, ch
     fact = all_jobs()["merge_ticket_fact"](skew_spark, changed_dir)
     assert as_dict(fact, "ticket_id", "investor_id") == {1: None, 2: "a"}
     assert sum("subject" in columns for columns in shuffles) == 4
+
+
+def test_stale_dates_are_found_without_shuffling_text(skew_spark, worked_dir, warehouse_dir):
+    dates = all_jobs()["stale_fact_dates"](skew_spark, worked_dir, warehouse_dir)
+    planned = list(test_shuffles.exchanges(dates._jdf.queryExecution().executedPlan()))
+    assert planned and not any("subject" in columns for columns in planned)
