@@ -69,7 +69,7 @@ def _load_run_dates(models: Models, run_dates: DataFrame) -> None:
     warehouse, sources = models.warehouse, models.sources
     batches = materialize(daily_batches(sources["tickets"], sources["ticket_updates"], run_dates))
     final_versions = last_per_key(batches, ["ticket_id"], ["run_date"]).drop("run_date")
-    warehouse.fact.upsert(models.fact_of_batch(final_versions), ["ticket_id"])
+    warehouse.fact.upsert(models.sharded_fact_of_batch(final_versions), ["ticket_id"])
 
     tickets = batch_log(warehouse)
     tickets.replace_dates(batches.select("ticket_id", "run_date"), tickets.dates_in(run_dates))

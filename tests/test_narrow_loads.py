@@ -146,3 +146,9 @@ def test_stale_dates_are_found_without_shuffling_text(skew_spark, worked_dir, wa
     dates = all_jobs()["stale_fact_dates"](skew_spark, worked_dir, warehouse_dir)
     planned = list(test_shuffles.exchanges(dates._jdf.queryExecution().executedPlan()))
     assert planned and not any("subject" in columns for columns in planned)
+
+
+def test_catching_up_does_not_take_text_through_the_lookups(skew_spark, changed_dir, shuffles):
+    fact = all_jobs()["catch_up_daily_loads"](skew_spark, changed_dir)
+    assert as_dict(fact, "ticket_id", "investor_id") == {1: None, 2: "a"}
+    assert shuffles and not any({"subject", "_our_key_value"} <= columns.keys() for columns in shuffles)
