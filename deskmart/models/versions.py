@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.clock import day_of
-from deskmart.operators.joins import last_per_key, lookup
+from deskmart.operators.joins import last_per_key, lookup, stacked
+from deskmart.operators.key_filter import KeyFilter
 from deskmart.sources.schemas import TICKET_COLUMNS
+from deskmart.storage.scratch import materialize
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -21,6 +25,14 @@ def current_tickets(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
     return snapshot.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(changed)
 
 
+def current_tickets_of(day: date, snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """The `current_tickets` created on one day. Only the versions of tickets ever dated that day are compared."""
+    on_day = day_of("created_at") == day
+    ever_dated = materialize(stacked(rows.where(on_day).select("ticket_id") for rows in (snapshot, updates)))
+    versions = updates.where(KeyFilter.of(ever_dated).passes("ticket_id"))
+    return current_tickets(snapshot, materialize(latest_versions(versions))).where(on_day)
+
+
 def overlaid(snapshot: DataFrame, changed: DataFrame) -> DataFrame:
     """Like `current_tickets`, for a few columns derived from each side.
 

@@ -17,7 +17,7 @@ from deskmart.functions.numbers import digest
 from deskmart.models import staging
 from deskmart.models.analysis import ANALYSIS_COLUMNS
 from deskmart.models.catalog import Models
-from deskmart.models.versions import overlaid
+from deskmart.models.versions import current_tickets_of, overlaid
 from deskmart.plans.marts import load_fact, load_marts, refresh_marts, store_fact
 from deskmart.sources.schemas import TICKET_COLUMNS
 
@@ -33,11 +33,19 @@ def ensure_fact(models: Models) -> None:
         store_fact(models, models.sources["tickets"])
 
 
+def tickets_to_load(models: Models, run_date: date | None) -> DataFrame:
+    """The current raw tickets, without the other days if a load of `run_date` has no use for them."""
+    sources = models.sources
+    if run_date is None or "ticket_updates" not in sources or not models.warehouse.fact.exists():
+        return models.current_raw_tickets
+    return current_tickets_of(run_date, sources["tickets"], sources["ticket_updates"])
+
+
 def start_daily_operation(models: Models, run_date: date | None = FIRST_RUN_DATE) -> None:
     """Fill a new warehouse with both marts of the snapshot, and load one date into them."""
     models.pin_lookups()
     refresh_marts(models, models.sources["tickets"])
-    load_marts(models, models.current_raw_tickets, run_date)
+    load_marts(models, tickets_to_load(models, run_date), run_date)
 
 
 def daily_fact_load(
@@ -50,7 +58,7 @@ def daily_fact_load(
     models = Models(spark, source_dir, warehouse_dir)
     if warehouse_dir is None:
         ensure_fact(models)
-    load_fact(models, models.current_raw_tickets, run_date)
+    load_fact(models, tickets_to_load(models, run_date), run_date)
     return models.warehouse.fact.read()
 
 
@@ -62,7 +70,7 @@ def daily_analysis_load(
     if warehouse_dir is None:
         start_daily_operation(models, run_date)
     else:
-        load_marts(models, models.current_raw_tickets, run_date)
+        load_marts(models, tickets_to_load(models, run_date), run_date)
     return models.warehouse.analysis.read().select(*ANALYSIS_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from deskmart.jobs import all_jobs
 from deskmart.models.catalog import Models
 from deskmart.models.labels import label_partners
 from deskmart.operators.key_filter import among
+from deskmart.plans.incremental import tickets_to_load
 from deskmart.storage.shards import SHARD
 from tests import test_shuffles
 from tests.comparison import as_dict, as_tuples
@@ -152,3 +153,20 @@ def test_catching_up_does_not_take_text_through_the_lookups(skew_spark, changed_
     fact = all_jobs()["catch_up_daily_loads"](skew_spark, changed_dir)
     assert as_dict(fact, "ticket_id", "investor_id") == {1: None, 2: "a"}
     assert shuffles and not any({"subject", "_our_key_value"} <= columns.keys() for columns in shuffles)
+
+
+def test_a_daily_load_reduces_little_of_the_feed_but_sees_tickets_that_moved(spark, tmp_path):
+    day, other = datetime(2025, 6, 15), datetime(2025, 6, 16)
+    versions = [(1, other, day), (2, day, day), (2, other, other), (3, day, other)]
+    versions += [(n, other, other) for n in range(10, 1000)]
+    folder = write_sources(
+        tmp_path,
+        tickets=[{"ticket_id": n, "created_at": at} for n, at in {1: day, 3: other, 4: day}.items()],
+        ticket_updates=[{"ticket_id": n, "created_at": at, "updated_at": made} for n, at, made in versions],
+    )
+    models = Models(spark, folder)
+    assert tickets_to_load(models, day.date()).count() == 994
+    models.warehouse.fact.replace(spark.sql("select 1L as ticket_id, date'2025-06-15' as created_date_key"))
+    tickets = tickets_to_load(models, day.date())
+    assert sorted(row.ticket_id for row in tickets.collect()) == [3, 4]
+    assert spark.read.parquet(*(file for file in tickets.inputFiles() if folder not in file)).count() < 100
