@@ -145,7 +145,7 @@ class Models:
     @cached_property
     def resolved_countries(self) -> DataFrame:
         """Each spelling of a country among the investors, with its code and how that was found."""
-        return geography.resolve(self.investors, self.countries, self.sources["country_aliases"])
+        return self._lookup_table(geography.resolve(self.investors, self.countries, self.sources["country_aliases"]))
 
     @cached_property
     def places(self) -> DataFrame:

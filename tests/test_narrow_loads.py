@@ -170,3 +170,8 @@ def test_a_daily_load_reduces_little_of_the_feed_but_sees_tickets_that_moved(spa
     tickets = tickets_to_load(models, day.date())
     assert sorted(row.ticket_id for row in tickets.collect()) == [3, 4]
     assert spark.read.parquet(*(file for file in tickets.inputFiles() if folder not in file)).count() < 100
+
+
+def test_the_gate_judges_the_countries_that_the_build_resolved(skew_spark, worked_dir, shuffles):
+    all_jobs()["country_coverage_gate"](skew_spark, worked_dir)
+    assert sum({"source_country_name", "by_0"} <= columns.keys() for columns in shuffles) == 1
